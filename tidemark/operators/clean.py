@@ -26,12 +26,12 @@ def mapped_column(raw_col: Column, t: Mapped) -> Column:
     return value
 
 
-def lineage_columns(spec: TableSpec, ctx: RunContext) -> list[Column]:
-    """The five columns stamped on every cleaned row."""
+def lineage_columns(spec: TableSpec, ctx: RunContext, batch_id: Column | None = None) -> list[Column]:
+    """The five columns stamped on every cleaned row (``batch_id`` overrides the run's id per row)."""
     return [
         F.lit(ctx.source_system).cast("string").alias("SOURCE_SYSTEM"),
         F.lit(spec.table_name).cast("string").alias("SOURCE_TABLE_NAME"),
-        F.lit(ctx.batch_id).cast("string").alias("BATCH_ID"),
+        (F.lit(ctx.batch_id) if batch_id is None else batch_id).cast("string").alias("BATCH_ID"),
         F.lit(ctx.clock).cast("timestamp").alias("PIPELINE_INSERTED_AT"),
         F.lit(ctx.load_date).cast("date").alias("PIPELINE_LOAD_DATE"),
     ]
@@ -64,11 +64,12 @@ def clean_columns(raw: DataFrame, spec: TableSpec, ctx: RunContext) -> list[Colu
     return out
 
 
-def clean(raw: DataFrame, spec: TableSpec, ctx: RunContext, lineage: bool = True) -> DataFrame:
+def clean(raw: DataFrame, spec: TableSpec, ctx: RunContext, lineage: bool = True,
+          batch_id: Column | None = None) -> DataFrame:
     """Apply ``spec``'s transforms to ``raw`` and stamp lineage; one output row per raw row."""
     cols = clean_columns(raw, spec, ctx)
     if lineage:
-        cols += lineage_columns(spec, ctx)
+        cols += lineage_columns(spec, ctx, batch_id)
     return raw.select(*cols)
 
 

@@ -15,7 +15,7 @@ roll back. Warnings never fail a run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -44,10 +44,15 @@ class RunResult:
 
 
 def run_loads(wh: Warehouse, specs: Sequence[TableSpec], ctx: RunContext,
-              tables: str | Iterable[str] | None = None) -> list[LoadResult]:
-    """Load the selected tables in spec order; a failing load stops the run after auditing it."""
+              tables: str | Iterable[str] | None = None,
+              sources: Mapping[str, DataFrame] | None = None) -> list[LoadResult]:
+    """Load the selected tables in spec order; a failing load stops the run after auditing it.
+
+    ``sources`` optionally supplies a raw DataFrame per table name instead of the raw zone.
+    """
     wh.audit.ensure()
-    return [load_table(wh, spec, ctx) for spec in select_tables(specs, tables)]
+    sources = sources or {}
+    return [load_table(wh, spec, ctx, sources.get(spec.table_name)) for spec in select_tables(specs, tables)]
 
 
 def report_frame(wh: Warehouse, specs: Sequence[TableSpec], tables=None) -> DataFrame:
