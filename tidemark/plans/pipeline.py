@@ -15,6 +15,7 @@ roll back. Warnings never fail a run.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -56,8 +57,11 @@ def run_loads(wh: Warehouse, specs: Sequence[TableSpec], ctx: RunContext,
 
 
 def report_frame(wh: Warehouse, specs: Sequence[TableSpec], tables=None) -> DataFrame:
-    """The quality report of the selected tables over the cleaned zone (lazy)."""
-    return quality_report(specs, wh.cleaned.read, tables, wh.spark)
+    """The quality report of the selected tables over the cleaned zone (lazy).
+
+    Each table is read once and shared by all checks that use it.
+    """
+    return quality_report(specs, functools.lru_cache(maxsize=None)(wh.cleaned.read), tables, wh.spark)
 
 
 def materialize_report(wh: Warehouse, report: DataFrame) -> DataFrame:

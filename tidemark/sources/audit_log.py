@@ -81,7 +81,7 @@ class AuditLog:
         self.store.create_empty(self.name, AUDIT_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self.store.read(self.name, AUDIT_SCHEMA)
 
     def import_rows(self, rows: DataFrame) -> None:
         """Seed a missing log from existing audit rows (for example an older log's export)."""
@@ -115,14 +115,16 @@ class AuditLog:
             "INVOCATION_ID",
         )
 
-    def append(self, records: LoadRecord | Iterable[LoadRecord]) -> DataFrame:
-        """Append audit rows, filling defaults; returns the appended rows as written."""
+    def append(self, records: LoadRecord | Iterable[LoadRecord]) -> list[str]:
+        """Append audit rows, filling defaults; returns their audit ids."""
         records = [records] if isinstance(records, LoadRecord) else list(records)
         self.ensure()
-        frame = self._frame(records)
-        self.store.append(self.name, frame, tag="audit")
-        ids = [r.audit_id for r in records]
-        return self.read().where(F.col("AUDIT_ID").isin(ids))
+        self.store.append(self.name, self._frame(records), tag="audit", conform=False)
+        return [r.audit_id for r in records]
+
+    def rows(self, audit_ids: Sequence[str]) -> DataFrame:
+        """The audit rows with the given ids (a short list, such as one run's)."""
+        return self.read().where(F.col("AUDIT_ID").isin(list(audit_ids)))
 
     def replace(self, rows: DataFrame) -> None:
         """Swap in a new version of the whole log (used when marking failures)."""

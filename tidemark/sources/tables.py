@@ -66,10 +66,14 @@ class TableStore:
         return sorted(n for n in names if n.startswith("seg-"))
 
     # ------------------------------------------------------------------ reads
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The committed rows of ``name``; pass ``schema`` when known to skip schema inference."""
         if not self.exists(name):
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     # ------------------------------------------------------------------ writes
     def _write_counted(self, df: DataFrame, path: str) -> int:
@@ -133,9 +137,14 @@ class TableStore:
             raise SchemaMismatch(f"{name}: types differ for {bad}")
         return df.select(*[df[have[f.name.upper()].name].alias(f.name) for f in target.fields])
 
-    def append(self, name: str, df: DataFrame, tag: str = "") -> int:
-        """Append ``df`` (matched by column name) to an existing table; returns rows appended."""
-        df = self.conform(name, df)
+    def append(self, name: str, df: DataFrame, tag: str = "", conform: bool = True) -> int:
+        """Append ``df`` (matched by column name) to an existing table; returns rows appended.
+
+        ``conform=False`` skips the schema comparison for callers that build ``df``
+        with the table's exact schema.
+        """
+        if conform:
+            df = self.conform(name, df)
         stage = f"{self.path(name)}/_staging-{_stamp()}-{uuid.uuid4().hex[:8]}"
         try:
             rows = self._write_counted(df, stage)
