@@ -28,10 +28,21 @@ class RawZone:
     def schema(self, table: str) -> StructType:
         return self.table(table).schema
 
+    def is_folder(self, table: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
     def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table's files as a stream source: each new file in the zone is new input."""
-        reader = (self.spark.readStream.schema(self.schema(table))
-                  .option("pathGlobFilter", f"{table}{self.suffix}"))
+        """The table as a stream source: every file that lands in it later is new input.
+
+        A table stored as a folder is watched as a folder; a table stored as one
+        file is picked out of the zone folder by name.
+        """
+        reader = self.spark.readStream.schema(self.schema(table))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.root)
+        if self.is_folder(table):
+            return reader.parquet(self.path(table))
+        return reader.option("pathGlobFilter", f"{table}{self.suffix}").parquet(self.root)
