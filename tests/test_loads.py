@@ -187,3 +187,22 @@ def test_cleaning_runs_without_python(spark, small):
     for spec in SPECS:
         plan = clean(zone.table(spec.source), spec, ctx())._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "*(" in plan
+
+
+def test_derived_expression_reads_the_raw_column_of_the_same_name(spark, small):
+    from tidemark.operators.clean import clean
+    from tidemark.plans.domain import INSPECTION
+
+    rows = [("I1", "P", "A", dt.date(2024, 1, 1), ts(9), "E", 89.996, 1.0, 2.0, "PASS", "n", ts(9))]
+    schema = ("INSP_ID string, PROP_ID string, INSP_TYPE string, INSP_DT date, INSP_TS timestamp_ntz, "
+              "INSPECTOR_ID string, OVERALL_SCORE double, INTERIOR_SCORE double, EXTERIOR_SCORE double, "
+              "PASS_FAIL_IND string, NOTES_TXT string, INGESTED_AT timestamp_ntz")
+    out = clean(spark.createDataFrame(rows, schema), INSPECTION, ctx()).first()
+    assert str(out.OVERALL_SCORE) == "90.00" and out.INSPECTION_GRADE == "B"
+
+
+def test_batch_ids_and_codes_with_quotes_are_plain_values(spark, wh):
+    quoted = "b'1; DROP"
+    load_table(wh, SPEC, ctx(quoted), raw(spark, [("o'k", ts(9), 1.0)]))
+    assert target(wh) == [("o'k", quoted)]
+    assert audit(wh)[0][0] == quoted

@@ -3,9 +3,10 @@
 A spec may name a cluster column. Clustering range-partitions the rows on that
 column and sorts each partition by it, so every output file covers a narrow
 slice of the column and Parquet min/max statistics let later filters skip files
-and row groups. A hash of the row is the second range key: when one cluster
-value holds a large share of the rows (one market, one busy day), the range
-partitioner can still split it over many tasks instead of sending it to one.
+and row groups. A hash of the row's id is the second range key: when one
+cluster value holds a large share of the rows (one market, one busy day), the
+range partitioner can still split it over many tasks instead of sending it to
+one (only the copies of one id stay together).
 The partition count is left to the session so adaptive execution can coalesce
 small outputs.
 """
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clustered(df: DataFrame, column: str | None) -> DataFrame:
-    """Range-partition by ``column`` (split by a row hash) and sort within partitions."""
+def clustered(df: DataFrame, column: str | None, spread_by: str | None = None) -> DataFrame:
+    """Range-partition by ``column``, split by a hash of ``spread_by``, and sort within partitions.
+
+    ``spread_by`` defaults to the first column, the table's id in every spec here.
+    """
     if not column:
         return df
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    spread = F.xxhash64(F.col(spread_by or df.columns[0]))
     return df.repartitionByRange(F.col(column).asc_nulls_first(), spread).sortWithinPartitions(
         F.col(column).asc_nulls_first())
