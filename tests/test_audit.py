@@ -36,7 +36,7 @@ def test_blockwise_rank_equals_window_rank(spark):
     rows = []
     for i in range(3000):
         # One hot group holds a third of the rows; times repeat and some are NULL.
-        g = "HOT" if i % 3 == 0 else f"g{rng.randrange(40)}"
+        g = "HOT" if i % 3 == 0 else (None if i % 97 == 0 else f"g{rng.randrange(40)}")
         t = None if rng.random() < 0.02 else T(2024, 1, 1) + dt.timedelta(minutes=rng.randrange(500))
         rows.append((i, g, t))
     df = spark.createDataFrame(rows, "id int, g string, t timestamp_ntz").repartition(6)

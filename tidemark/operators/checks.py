@@ -132,11 +132,16 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphan_key_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Distinct non-NULL child keys with no parent key, with their child row counts ``n``."""
+    """Distinct non-NULL child keys with no parent key, with their child row counts ``n``.
+
+    The join condition also tests the aggregate output ``n`` (always at least 1),
+    which keeps the optimizer from moving the anti-join below the aggregation: the
+    join then sees one row per distinct child key, however large the parent side.
+    """
     keys = (child.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("n")))
-    parents = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return keys.join(parents, "_key", "left_anti")
+    parents = parent.select(F.col(parent_column).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    return keys.join(parents, (keys["_key"] == parents["_parent"]) & (keys["n"] > 0), "left_anti")
 
 
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,17 @@ from tidemark.operators.checks import orphan_key_counts
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def semi_join_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "left_semi",
+def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi",
                    limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Join ``df`` with a key set, broadcasting the keys only when their count is within ``limit``."""
+    """Rows of ``df`` whose ``key`` is in ``keys`` (NULL matches NULL).
+
+    The key set is broadcast only when its counted size is within ``limit``;
+    otherwise the join shuffles and adaptive execution splits skewed partitions.
+    """
+    keys = keys.select(F.col(key).alias("_k"))
     if keys.count() <= limit:
         keys = F.broadcast(keys)
-    return df.join(keys, on, how)
+    return df.join(keys, df[key].eqNullSafe(keys["_k"]), how)
 
 
 def duplicate_key_groups(df: DataFrame, key: str) -> DataFrame:

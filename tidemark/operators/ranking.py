@@ -40,7 +40,9 @@ def rank_desc_nulls_first(df: DataFrame, group_col: str, order_col: str, rank_co
         g, "_blk",
         F.coalesce(F.sum("_total").over(Window.partitionBy(g).orderBy("_blk")
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    ranks = (ranked_pairs.join(offsets, [g, "_blk"])
+    offsets = offsets.select(F.col(g).alias("_og"), F.col("_blk").alias("_oblk"), "_offset")
+    same_block = ranked_pairs[g].eqNullSafe(offsets["_og"]) & (ranked_pairs["_blk"] == offsets["_oblk"])
+    ranks = (ranked_pairs.join(offsets, same_block)
              .select(F.col(g).alias("_g"), F.col(o).alias("_o"),
                      (F.col("_offset") + F.col("_before") + 1).cast("bigint").alias(rank_col)))
     cond = (df[g].eqNullSafe(ranks["_g"])) & (df[o].eqNullSafe(ranks["_o"]))
