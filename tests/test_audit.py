@@ -135,3 +135,24 @@ def test_audit_create_keeps_rows(spark, scratch):
     log.append(LoadRecord("b", "T", "incremental", 1))
     log.ensure()
     assert log.read().count() == 1
+
+
+def test_current_versions_keep_newest_and_collapse_copies(spark):
+    from tidemark.operators.versions import current_versions
+
+    rows = [("a", T(2024, 1, 1), "old"), ("a", T(2024, 1, 2), "new"), ("a", T(2024, 1, 2), "new"),
+            ("a", T(2024, 1, 2), "tie"), ("b", None, "x"), ("b", None, "x"), ("c", None, "y"),
+            ("c", T(2024, 1, 1), "z"), (None, T(2024, 1, 1), "n1"), (None, T(2024, 1, 3), "n2")]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v string")
+    out = sorted(current_versions(df, "k", "t").collect(), key=lambda r: (str(r.k), r.v))
+    assert [(r.k, r.v) for r in out] == [("a", "new"), ("a", "tie"), ("b", "x"), ("c", "z"), (None, "n2")]
+
+
+def test_failed_check_trend_by_month(spark):
+    log = log_rows(spark, [
+        ("1", "b", "A", 1, "FAILED", "QC: A:unique:K", T(2024, 1, 5), "i1"),
+        ("2", "b", "B", 1, "FAILED", "QC: A:unique:K", T(2024, 1, 5), "i1"),
+        ("3", "c", "A", 1, "FAILED", "QC: A:unique:K", T(2024, 2, 5), "i2"),
+    ])
+    out = sorted((str(r.MONTH), r.RUNS, r.FAILED_LOADS) for r in ops.failed_check_trend(log).collect())
+    assert out == [("2024-01-01", 1, 2), ("2024-02-01", 1, 1)]

@@ -136,8 +136,9 @@ def failed_check_labels(log: DataFrame) -> DataFrame:
     keys), anything else (such as a piece cut at the length limit) is ignored.
     """
     failed = log.where((F.col("PIPELINE_STATUS") == "FAILED") & F.col("ERROR_MESSAGE").startswith("QC: "))
-    return failed.select("AUDIT_ID", "INVOCATION_ID", F.explode(F.expr(_FOLD_LABELS)).alias("l")).select(
-        "AUDIT_ID", "INVOCATION_ID", "l.*")
+    extra = [c for c in failed.columns if c.startswith("_")]
+    return failed.select("AUDIT_ID", "INVOCATION_ID", *extra, F.explode(F.expr(_FOLD_LABELS)).alias("l")).select(
+        "AUDIT_ID", "INVOCATION_ID", *extra, "l.*")
 
 
 def failed_check_frequency(log: DataFrame) -> DataFrame:
@@ -164,3 +165,13 @@ def mark_failed(log: DataFrame, batch_id: str, tables: Sequence[str], summary: s
         else:
             cols.append(F.col(c))
     return log.select(*cols)
+
+
+def failed_check_trend(log: DataFrame) -> DataFrame:
+    """Per month of STARTED_AT and failing check label: distinct runs and audit rows that carry it.
+
+    Shows whether a check keeps failing, is new, or has stopped failing.
+    """
+    labels = failed_check_labels(log.withColumn("_month", F.trunc(F.col("STARTED_AT"), "month")))
+    return (labels.groupBy(F.col("_month").alias("MONTH"), "LABEL_TABLE", "CHECK_TYPE", "COLUMN_NAME")
+            .agg(F.countDistinct("INVOCATION_ID").alias("RUNS"), F.count(F.lit(1)).alias("FAILED_LOADS")))

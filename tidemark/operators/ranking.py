@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_folder
+
 
 def rank_desc_nulls_first(df: DataFrame, group_col: str, order_col: str, rank_col: str = "RANK") -> DataFrame:
     """``df`` plus ``rank_col``: rank within ``group_col`` by ``order_col`` descending, NULLs first.
@@ -28,6 +30,7 @@ def rank_desc_nulls_first(df: DataFrame, group_col: str, order_col: str, rank_co
     Ties share a rank and the next rank skips (1, 1, 3).
     """
     g, o = group_col, order_col
+    shared_folder(df.sparkSession)  # the checkpoint below needs the cluster's shared folder
     pairs = df.groupBy(g, o).agg(F.count(F.lit(1)).alias("_n"))
     blocks = (pairs.repartitionByRange(F.col(g).asc_nulls_first(), F.col(o).desc_nulls_first())
               .withColumn("_blk", F.spark_partition_id())

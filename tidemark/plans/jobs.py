@@ -518,3 +518,21 @@ def stream_audit_health_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     query = stream_audit_health(wh.raw.stream(AUDIT_SOURCE), wh.cleaned, f"{root}/checkpoints/audit_health")
     query.awaitTermination()
     return wh.cleaned.read(HEALTH_TABLE)
+
+
+# --------------------------------------------------------------------------- further views
+
+
+def work_order_current_state_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The current version of each work order after a first load of the ticket change feed."""
+    from tidemark.operators.versions import current_versions
+
+    cleaned = clean_work_order_job(spark, raw_dir)
+    return current_versions(cleaned, "WORK_ORDER_ID", "LAST_UPDATED_AT").select(
+        "WORK_ORDER_ID", "PROPERTY_ID", "WORK_ORDER_STATUS", "PRIORITY_CODE", "CREATED_DATE", "COMPLETED_DATE",
+        "ACTUAL_COST_USD", "LAST_UPDATED_AT")
+
+
+def failed_check_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month and failing check: how many runs and loads it failed."""
+    return audit_ops.failed_check_trend(_audit_history(spark, raw_dir))

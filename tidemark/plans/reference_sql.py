@@ -439,19 +439,30 @@ rows AS (SELECT t.* FROM timed t JOIN latest USING (BATCH_ID)),
 newest AS (SELECT *, rank() OVER (PARTITION BY TABLE_NAME ORDER BY STARTED_AT DESC) AS r FROM rows)
 SELECT DISTINCT BATCH_ID, TABLE_NAME FROM newest WHERE r = 1 AND PIPELINE_STATUS = 'FAILED'"""
 
-FAILED_CHECK_RUNS_SQL = """
+def failed_check_sql(by_month: bool = False) -> str:
+    """Failing check labels parsed from 'QC: ' messages, counted per label (and month)."""
+    month = "date_trunc('month', STARTED_AT) AS MONTH, " if by_month else ""
+    carry = "MONTH, " if by_month else ""
+    if by_month:
+        final = """SELECT CAST(MONTH AS DATE) AS MONTH, LABEL_TABLE, CHECK_TYPE, COLUMN_NAME,
+  CAST(count(DISTINCT INVOCATION_ID) AS BIGINT) AS RUNS, CAST(count(*) AS BIGINT) AS FAILED_LOADS
+FROM labels GROUP BY 1, 2, 3, 4"""
+    else:
+        final = """SELECT LABEL_TABLE, CHECK_TYPE, COLUMN_NAME, CAST(count(DISTINCT INVOCATION_ID) AS BIGINT) AS RUNS
+FROM labels GROUP BY 1, 2, 3"""
+    return f"""
 WITH msgs AS (
-  SELECT AUDIT_ID, INVOCATION_ID, string_split(substring(ERROR_MESSAGE, 5), ', ') AS pieces
+  SELECT AUDIT_ID, INVOCATION_ID, {month}string_split(substring(ERROR_MESSAGE, 5), ', ') AS pieces
   FROM pipeline_audit_log WHERE PIPELINE_STATUS = 'FAILED' AND starts_with(ERROR_MESSAGE, 'QC: ')),
 pieces AS (
-  SELECT AUDIT_ID, INVOCATION_ID, p, i FROM msgs, unnest(pieces) WITH ORDINALITY AS u(p, i)),
+  SELECT AUDIT_ID, INVOCATION_ID, {carry}p, i FROM msgs, unnest(pieces) WITH ORDINALITY AS u(p, i)),
 marked AS (
   SELECT *, length(p) - length(replace(p, ':', '')) AS colons,
     sum(CASE WHEN length(p) - length(replace(p, ':', '')) >= 2 THEN 1 ELSE 0 END)
       OVER (PARTITION BY AUDIT_ID ORDER BY i) AS label_no
   FROM pieces),
 heads AS (
-  SELECT AUDIT_ID, INVOCATION_ID, label_no, i AS head_i,
+  SELECT AUDIT_ID, INVOCATION_ID, {carry}label_no,
     split_part(p, ':', 1) AS LABEL_TABLE, split_part(p, ':', 2) AS CHECK_TYPE,
     substring(p, length(split_part(p, ':', 1)) + length(split_part(p, ':', 2)) + 3) AS head_col
   FROM marked WHERE colons >= 2),
@@ -461,11 +472,14 @@ tails AS (
   WHERE m.colons = 0 AND m.label_no > 0
   GROUP BY 1, 2),
 labels AS (
-  SELECT h.INVOCATION_ID, h.LABEL_TABLE, h.CHECK_TYPE,
+  SELECT h.INVOCATION_ID, {"h.MONTH, " if by_month else ""}h.LABEL_TABLE, h.CHECK_TYPE,
     CASE WHEN t.tail IS NULL THEN h.head_col ELSE h.head_col || ', ' || t.tail END AS COLUMN_NAME
   FROM heads h LEFT JOIN tails t ON t.AUDIT_ID = h.AUDIT_ID AND t.label_no = h.label_no)
-SELECT LABEL_TABLE, CHECK_TYPE, COLUMN_NAME, CAST(count(DISTINCT INVOCATION_ID) AS BIGINT) AS RUNS
-FROM labels GROUP BY 1, 2, 3"""
+{final}"""
+
+
+FAILED_CHECK_RUNS_SQL = failed_check_sql()
+FAILED_CHECK_TREND_SQL = failed_check_sql(by_month=True)
 
 AUDIT_LOG_AS_IS_SQL = "SELECT * FROM pipeline_audit_log"
 
@@ -505,6 +519,14 @@ STREAMED_WORK_ORDERS_SQL = daily_stream_sql("WORK_ORDER", "WORK_ORDER_ID, WORK_O
 STREAMED_INSPECTIONS_SQL = daily_stream_sql(
     "INSPECTION", "INSPECTION_ID, PROPERTY_ID, INSPECTION_TIMESTAMP, INSPECTION_GRADE, BATCH_ID")
 
+CURRENT_WORK_ORDERS_SQL = f"""
+WITH cleaned AS (SELECT DISTINCT {WORK_ORDER_COLUMNS_SQL} FROM raw_work_order),
+newest AS (SELECT WORK_ORDER_ID, max(LAST_UPDATED_AT) AS m FROM cleaned GROUP BY WORK_ORDER_ID)
+SELECT c.WORK_ORDER_ID, PROPERTY_ID, WORK_ORDER_STATUS, PRIORITY_CODE, CREATED_DATE, COMPLETED_DATE,
+  ACTUAL_COST_USD, LAST_UPDATED_AT
+FROM cleaned c JOIN newest n ON n.WORK_ORDER_ID IS NOT DISTINCT FROM c.WORK_ORDER_ID
+WHERE n.m IS NULL OR c.LAST_UPDATED_AT = n.m"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "check_not_null": NULL_COUNTS_SQL,
@@ -552,4 +574,6 @@ ORACLE_SQL = {
     "stream_audit_health": RUNNING_HEALTH_SQL,
     "stream_work_order_loads": STREAMED_WORK_ORDERS_SQL,
     "stream_inspection_loads": STREAMED_INSPECTIONS_SQL,
+    "work_order_current_state": CURRENT_WORK_ORDERS_SQL,
+    "failed_check_trend": FAILED_CHECK_TREND_SQL,
 }
