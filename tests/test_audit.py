@@ -144,8 +144,8 @@ def test_current_versions_keep_newest_and_collapse_copies(spark):
             ("a", T(2024, 1, 2), "tie"), ("b", None, "x"), ("b", None, "x"), ("c", None, "y"),
             ("c", T(2024, 1, 1), "z"), (None, T(2024, 1, 1), "n1"), (None, T(2024, 1, 3), "n2")]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v string")
-    out = sorted(current_versions(df, "k", "t").collect(), key=lambda r: (str(r.k), r.v))
-    assert [(r.k, r.v) for r in out] == [("a", "new"), ("a", "tie"), ("b", "x"), ("c", "z"), (None, "n2")]
+    out = sorted((str(r.k), r.v) for r in current_versions(df, "k", "t").collect())
+    assert out == [("None", "n2"), ("a", "new"), ("a", "tie"), ("b", "x"), ("c", "z")]
 
 
 def test_failed_check_trend_by_month(spark):
