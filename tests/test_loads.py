@@ -206,3 +206,15 @@ def test_batch_ids_and_codes_with_quotes_are_plain_values(spark, wh):
     load_table(wh, SPEC, ctx(quoted), raw(spark, [("o'k", ts(9), 1.0)]))
     assert target(wh) == [("o'k", quoted)]
     assert audit(wh)[0][0] == quoted
+
+
+def test_mark_comes_from_segment_statistics(spark, wh):
+    from tidemark.plans.load import table_mark
+
+    load_table(wh, SPEC, ctx(), raw(spark, [("a", ts(9, 0, 0, 5), 1.0), ("b", None, 2.0)]))
+    load_table(wh, SPEC, ctx("b-0002"), raw(spark, [("c", ts(11, 30, 0, 250000), 1.0)]))
+    assert wh.cleaned.max_value("EVENTS", "TS_NTZ") == (True, "2024-01-01 11:30:00.25")
+    assert table_mark(wh.cleaned, "EVENTS", "TS_NTZ") == "2024-01-01 11:30:00.25"
+    scanned = wh.cleaned.read("EVENTS").agg({"TS_NTZ": "max"}).first()[0]
+    assert scanned == ts(11, 30, 0, 250000)
+    assert wh.cleaned.max_value("EVENTS", "V") == (False, None)

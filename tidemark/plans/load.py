@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.clean import clean
 from tidemark.operators.layout import clustered
-from tidemark.operators.watermark import high_water_mark_value, watermark_filter
+from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark_value, watermark_filter
 from tidemark.sources.audit_log import AuditLog, LoadRecord, wall_clock
 from tidemark.sources.raw import RawZone
 from tidemark.sources.tables import TableStore
@@ -95,13 +95,15 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
         log.warning(message)
     mark = None
     try:
+        track = (spec.target_watermark,) if spec.target_watermark else ()
         if path == "append":
-            mark = high_water_mark_value(wh.cleaned.read(name), spec.target_watermark)
+            mark = table_mark(wh.cleaned, name, spec.target_watermark)
             delta = watermark_filter(raw, spec.watermark_col, mark)
             rows = wh.cleaned.append(name, clustered(clean(delta, spec, ctx), spec.cluster_by),
-                                     tag=_tag(ctx))
+                                     tag=_tag(ctx), track_max=track)
         else:
-            rows = wh.cleaned.replace(name, clustered(clean(raw, spec, ctx), spec.cluster_by), tag=_tag(ctx))
+            rows = wh.cleaned.replace(name, clustered(clean(raw, spec, ctx), spec.cluster_by), tag=_tag(ctx),
+                                      track_max=track)
     except Exception as exc:
         error = describe_error(exc)
         if audit:
@@ -115,5 +117,13 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
     return LoadResult(name, spec.load_strategy, path, rows, "SUCCESS", mark, None, record.audit_id)
 
 
+def table_mark(store: TableStore, name: str, column: str) -> str:
+    """High-water mark of a stored table: from segment statistics, else a one-column scan."""
+    known, value = store.max_value(name, column)
+    if known:
+        return value if value is not None else WATERMARK_FLOOR
+    return high_water_mark_value(store.read(name), column)
+
+
 def _tag(ctx: RunContext) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in ctx.batch_id)[:40]

@@ -13,7 +13,12 @@ Spark's job commit has finished:
 
 Readers list the visible segment folders only (names starting with ``_`` or
 ``.`` are hidden from Spark), so a write stopped part way, even by a killed
-process, is never seen and a table exists exactly when its folder does. Renames
+process, is never seen and a table exists exactly when its folder does.
+
+Each segment also keeps a small hidden ``_stats.json`` with its row count and
+the maximum of requested date or timestamp columns, gathered by the write
+itself. A table's high-water mark then comes from listing its segments instead
+of scanning a column of the whole table. Renames
 are atomic on HDFS and POSIX file systems; on object stores use a table format
 with its own commit protocol instead. One writer per table is assumed.
 """
@@ -21,11 +26,29 @@ with its own commit protocol instead. One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType
+
+# Hidden file in each segment folder with its row count and column maxima.
+STATS_FILE = "_stats.json"
+
+
+def _trackable(data_type: DataType) -> bool:
+    return isinstance(data_type, (TimestampNTZType, DateType))
+
+
+def _sort_key(text: str | None):
+    """Order key of a date or wall-clock timestamp written as text by Spark."""
+    if text is None:
+        return None
+    try:
+        return dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
 
 
 class SchemaMismatch(ValueError):
@@ -43,6 +66,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -75,11 +99,56 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    # ------------------------------------------------------------------ segment statistics
+    def _write_stats(self, segment: str, stats: dict) -> None:
+        out = self._fs.create(self._Path(f"{segment}/{STATS_FILE}"), True)
+        try:
+            out.write(bytearray(json.dumps(stats).encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_stats(self, segment: str) -> dict | None:
+        path = self._Path(f"{segment}/{STATS_FILE}")
+        if not self._fs.exists(path):
+            return None
+        stream = self._fs.open(path)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads(reader.readLine() or "{}")
+        finally:
+            stream.close()
+
+    def max_value(self, name: str, column: str) -> tuple[bool, str | None]:
+        """The greatest ``column`` value over all segments as text, from segment statistics alone.
+
+        Returns ``(False, None)`` when some segment has no statistics for ``column``
+        (the caller then scans); ``(True, None)`` when the column holds no value.
+        """
+        best, best_key = None, None
+        for seg in self.segments(name):
+            stats = self._read_stats(f"{self.path(name)}/{seg}")
+            if stats is None or column not in stats.get("max", {}):
+                return False, None
+            value = stats["max"][column]
+            key = _sort_key(value)
+            if key is None and value is not None:
+                return False, None
+            if value is not None and (best_key is None or key > best_key):
+                best, best_key = value, key
+        return True, best
+
     # ------------------------------------------------------------------ writes
-    def _write_counted(self, df: DataFrame, path: str) -> int:
+    def _write_counted(self, df: DataFrame, path: str, track_max: tuple[str, ...] = ()) -> int:
+        """Write ``df`` to ``path``; count its rows (and the max of ``track_max`` columns) in the same pass."""
         obs = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return int(obs.get["rows"])
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        tracked = [c for c in track_max if c in df.columns and _trackable(df.schema[c].dataType)]
+        metrics += [F.max(F.col(c)).cast("string").alias(f"max_{i}") for i, c in enumerate(tracked)]
+        df.observe(obs, *metrics).write.parquet(path)
+        result = obs.get
+        self._write_stats(path, {"rows": int(result["rows"]),
+                                 "max": {c: result[f"max_{i}"] for i, c in enumerate(tracked)}})
+        return int(result["rows"])
 
     def _rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
@@ -92,7 +161,7 @@ class TableStore:
         """Remove a staging folder this process created in this call."""
         self._fs.delete(self._Path(path), True)
 
-    def replace(self, name: str, df: DataFrame, tag: str = "") -> int:
+    def replace(self, name: str, df: DataFrame, tag: str = "", track_max: tuple[str, ...] = ()) -> int:
         """Make ``df`` the whole content of ``name``; returns the rows written.
 
         The old table stays readable until the new one is complete, and is kept
@@ -101,7 +170,7 @@ class TableStore:
         stage = self.staging_path(name)
         seg = f"{stage}/seg-{_stamp()}-{tag or 'full'}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = self._write_counted(df, seg)
+            rows = self._write_counted(df, seg, track_max)
         except BaseException:
             self._delete_own(stage)
             raise
@@ -137,7 +206,8 @@ class TableStore:
             raise SchemaMismatch(f"{name}: types differ for {bad}")
         return df.select(*[df[have[f.name.upper()].name].alias(f.name) for f in target.fields])
 
-    def append(self, name: str, df: DataFrame, tag: str = "", conform: bool = True) -> int:
+    def append(self, name: str, df: DataFrame, tag: str = "", conform: bool = True,
+               track_max: tuple[str, ...] = ()) -> int:
         """Append ``df`` (matched by column name) to an existing table; returns rows appended.
 
         ``conform=False`` skips the schema comparison for callers that build ``df``
@@ -147,7 +217,7 @@ class TableStore:
             df = self.conform(name, df)
         stage = f"{self.path(name)}/_staging-{_stamp()}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = self._write_counted(df, stage)
+            rows = self._write_counted(df, stage, track_max)
         except BaseException:
             self._delete_own(stage)
             raise

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.clean import clean
 from tidemark.operators.keys import BROADCAST_KEY_LIMIT
 from tidemark.operators.layout import clustered
-from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark_value
-from tidemark.plans.load import Warehouse
+from tidemark.operators.watermark import WATERMARK_FLOOR
+from tidemark.plans.load import Warehouse, table_mark
 from tidemark.sources.audit_log import LoadRecord, wall_clock
 from tidemark.spec import RunContext, TableSpec
 
@@ -74,12 +74,12 @@ class DailyWatermarkAppend:
             return  # replayed epoch, already committed
         started = wall_clock()
         exists = self.wh.cleaned.exists(name)
-        mark = high_water_mark_value(self.wh.cleaned.read(name), self.spec.target_watermark) if exists else None
+        mark = table_mark(self.wh.cleaned, name, self.spec.target_watermark) if exists else None
         delta = day_ordered_delta(batch, self.spec.watermark_col, self.arrival_col, mark)
         out = clustered(clean(delta, self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))),
                         self.spec.cluster_by)
         writer = self.wh.cleaned.append if exists else self.wh.cleaned.replace
-        rows = writer(name, out, tag=tag)
+        rows = writer(name, out, tag=tag, track_max=(self.spec.target_watermark,))
         self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", name, self.spec.load_strategy, rows,
                                         "SUCCESS", "", started, wall_clock(), self.ctx.user,
                                         self.ctx.invocation_id))
