@@ -156,3 +156,13 @@ def test_failed_check_trend_by_month(spark):
     ])
     out = sorted((str(r.MONTH), r.RUNS, r.FAILED_LOADS) for r in ops.failed_check_trend(log).collect())
     assert out == [("2024-01-01", 1, 2), ("2024-02-01", 1, 1)]
+
+
+def test_compaction_keeps_every_row(spark, scratch):
+    log = AuditLog(TableStore(spark, scratch))
+    for i in range(4):
+        log.append(LoadRecord(f"b{i}", "T", "incremental", i))
+    before = sorted(tuple(r) for r in log.read().collect())
+    assert log.compact() == 4
+    assert len(log.store.segments(log.name)) == 1
+    assert sorted(tuple(r) for r in log.read().collect()) == before

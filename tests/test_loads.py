@@ -218,3 +218,19 @@ def test_mark_comes_from_segment_statistics(spark, wh):
     scanned = wh.cleaned.read("EVENTS").agg({"TS_NTZ": "max"}).first()[0]
     assert scanned == ts(11, 30, 0, 250000)
     assert wh.cleaned.max_value("EVENTS", "V") == (False, None)
+
+
+def test_sql_text_derived_columns_see_raw_and_earlier_target_columns(spark):
+    from tidemark.operators.clean import clean
+    from tidemark.spec import Derived
+
+    spec = TableSpec("T", (
+        Mapped("A", "START_DATE", "DATE"),
+        Mapped("B", "END_DATE", "DATE"),
+        Mapped("S", "SCORE", "NUMBER(5,2)"),
+        Derived("DAYS", "datediff(END_DATE, START_DATE)"),
+        Derived("RAW_SCORE_HIGH", "S >= 89.995 AND SCORE >= 90"),
+    ))
+    rows = [("2024-01-01", "2024-01-31", 89.996)]
+    out = clean(spark.createDataFrame(rows, "A string, B string, S double"), spec, ctx(), lineage=False).first()
+    assert (out.DAYS, out.RAW_SCORE_HIGH, str(out.SCORE)) == (30, True, "90.00")

@@ -129,3 +129,12 @@ class AuditLog:
     def replace(self, rows: DataFrame) -> None:
         """Swap in a new version of the whole log (used when marking failures)."""
         self.store.replace(self.name, rows.select(*AUDIT_COLUMNS), tag="rewrite")
+
+    def compact(self) -> int:
+        """Rewrite the log's many one-row segments as one segment; returns the rows kept.
+
+        Appends add one small segment per load, so a long-lived log is compacted
+        from time to time (marking failures also rewrites it). The rows written
+        are exactly the rows read, and the swap is atomic like any replace.
+        """
+        return self.store.replace(self.name, self.read(), tag="compact")
