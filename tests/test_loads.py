@@ -234,3 +234,12 @@ def test_sql_text_derived_columns_see_raw_and_earlier_target_columns(spark):
     rows = [("2024-01-01", "2024-01-31", 89.996)]
     out = clean(spark.createDataFrame(rows, "A string, B string, S double"), spec, ctx(), lineage=False).first()
     assert (out.DAYS, out.RAW_SCORE_HIGH, str(out.SCORE)) == (30, True, "90.00")
+
+
+def test_rebuild_partitions_follow_input_size():
+    from tidemark.operators.layout import TARGET_FILE_BYTES, partitions_for
+
+    assert partitions_for(None) is None and partitions_for(0) is None
+    assert partitions_for(1) == 1
+    assert partitions_for(TARGET_FILE_BYTES * 10 + 1) == 11
+    assert partitions_for(100 * 1024 ** 4) == 409600

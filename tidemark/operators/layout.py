@@ -7,23 +7,40 @@ and row groups. A hash of the row's id is the second range key: when one
 cluster value holds a large share of the rows (one market, one busy day), the
 range partitioner can still split it over many tasks instead of sending it to
 one (only the copies of one id stay together).
-The partition count is left to the session so adaptive execution can coalesce
-small outputs.
+A full rebuild sizes its partition count from the input's bytes, so files stay
+near ``TARGET_FILE_BYTES`` whatever the table's size; appends (small deltas)
+leave the count to the session so adaptive execution coalesces small outputs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clustered(df: DataFrame, column: str | None, spread_by: str | None = None) -> DataFrame:
+# Bytes of input per output file of a full rebuild.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(input_bytes: int | None) -> int | None:
+    """Output partitions for ``input_bytes`` of input, or None to let the session decide."""
+    if not input_bytes:
+        return None
+    return max(1, math.ceil(input_bytes / TARGET_FILE_BYTES))
+
+
+def clustered(df: DataFrame, column: str | None, spread_by: str | None = None,
+              partitions: int | None = None) -> DataFrame:
     """Range-partition by ``column``, split by a hash of ``spread_by``, and sort within partitions.
 
     ``spread_by`` defaults to the first column, the table's id in every spec here.
+    ``partitions`` fixes the partition count (full rebuilds); None leaves it to
+    the session and adaptive coalescing.
     """
     if not column:
-        return df
-    spread = F.xxhash64(F.col(spread_by or df.columns[0]))
-    return df.repartitionByRange(F.col(column).asc_nulls_first(), spread).sortWithinPartitions(
-        F.col(column).asc_nulls_first())
+        return df if partitions is None else df.repartition(partitions)
+    keys = [F.col(column).asc_nulls_first(), F.xxhash64(F.col(spread_by or df.columns[0]))]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(F.col(column).asc_nulls_first())

@@ -25,10 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.clean import clean
-from tidemark.operators.layout import clustered
+from tidemark.operators.layout import clustered, partitions_for
 from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark_value, watermark_filter
 from tidemark.sources.audit_log import AuditLog, LoadRecord, wall_clock
-from tidemark.sources.raw import RawZone
+from tidemark.sources.raw import RawZone, dataframe_input_bytes
 from tidemark.sources.tables import TableStore
 from tidemark.spec import RunContext, TableSpec
 
@@ -84,6 +84,7 @@ def choose_path(spec: TableSpec, target_exists: bool) -> str:
 def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame | None = None,
                audit: bool = True) -> LoadResult:
     """Load one table by its spec and audit the load; see the module docstring."""
+    raw_given = raw
     raw = raw if raw is not None else wh.raw.table(spec.source)
     started = wall_clock()
     name = spec.table_name
@@ -102,8 +103,10 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
             rows = wh.cleaned.append(name, clustered(clean(delta, spec, ctx), spec.cluster_by),
                                      tag=_tag(ctx), track_max=track)
         else:
-            rows = wh.cleaned.replace(name, clustered(clean(raw, spec, ctx), spec.cluster_by), tag=_tag(ctx),
-                                      track_max=track)
+            size = wh.raw.size_bytes(spec.source) if raw_given is None else dataframe_input_bytes(raw)
+            rows = wh.cleaned.replace(name, clustered(clean(raw, spec, ctx), spec.cluster_by,
+                                                      partitions=partitions_for(size)),
+                                      tag=_tag(ctx), track_max=track)
     except Exception as exc:
         error = describe_error(exc)
         if audit:
