@@ -8,10 +8,10 @@ few times as possible:
   table's row-level results come from one aggregate over one scan;
 * unique groups by the key columns; partial (map-side) aggregation collapses
   repeated keys before the shuffle, so a hot key costs one row per task;
-* referential first aggregates the child keys the same way, then anti-joins the
-  distinct child keys with the distinct parent keys and sums the counts of
-  those without a parent. Only distinct keys cross the network, so a child key
-  that holds a third of all rows is still one row in the join.
+* referential stacks child and parent keys and groups them by key in one
+  aggregation (no join, no broadcast); a key no parent row carried is an orphan
+  and its child count is summed. Only distinct keys cross the network, so a
+  child key that holds a third of all rows is still one row per task.
 
 All results of a report form one DataFrame (a union of small aggregates), so
 one action runs every check, with independent stages running side by side.
@@ -132,16 +132,22 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphan_key_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Distinct non-NULL child keys with no parent key, with their child row counts ``n``.
+    """Distinct non-NULL child keys (``_key``) with no parent key, with their child row counts ``n``.
 
-    The join condition also tests the aggregate output ``n`` (always at least 1),
-    which keeps the optimizer from moving the anti-join below the aggregation: the
-    join then sees one row per distinct child key, however large the parent side.
+    Child and parent keys are stacked and grouped by key in one aggregation, so
+    there is no join and nothing to broadcast: map-side partial aggregation turns
+    a hot key into one row per task, and only distinct keys cross the network,
+    however large either side is. A key is an orphan when no parent row carried it.
     """
-    keys = (child.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("n")))
-    parents = parent.select(F.col(parent_column).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    return keys.join(parents, (keys["_key"] == parents["_parent"]) & (keys["n"] > 0), "left_anti")
+    key_type = child.schema[column].dataType
+    child_keys = child.where(F.col(column).isNotNull()).select(
+        F.col(column).alias("_key"), F.lit(1).cast("bigint").alias("_child"), F.lit(False).alias("_parent"))
+    parent_keys = parent.where(F.col(parent_column).isNotNull()).select(
+        F.col(parent_column).cast(key_type).alias("_key"), F.lit(0).cast("bigint").alias("_child"),
+        F.lit(True).alias("_parent"))
+    grouped = child_keys.unionByName(parent_keys).groupBy("_key").agg(
+        F.sum("_child").alias("n"), F.max("_parent").alias("_has_parent"))
+    return grouped.where(~F.col("_has_parent") & (F.col("n") > 0)).select("_key", "n")
 
 
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

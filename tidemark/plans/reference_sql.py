@@ -387,9 +387,12 @@ SELECT TABLE_NAME, LOAD_STRATEGY, ROWS_LOADED, PIPELINE_STATUS, ERROR_MESSAGE,
   CASE WHEN PIPELINE_STATUS = 'FAILED' THEN 'FAILED' WHEN ROWS_LOADED = 0 THEN 'EMPTY_LOAD' ELSE 'HEALTHY' END
     AS HEALTH_STATUS, CAST(1 AS BIGINT) AS RECENCY_RANK FROM o"""
 
-RESUMED_RUN_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS TABLE_NAME, CAST(({_raw_count(t)}) AS BIGINT) AS TARGET_ROWS, "
-    f"CAST({2 if t in ('PROPERTY', 'RESIDENT') else 1} AS BIGINT) AS AUDIT_ROWS" for t in _RAW_OF)
+RERUN_OUTCOMES_SQL = f"""WITH gate AS ({QUALITY_GATE_SQL})
+SELECT 'b-0002' AS BATCH_ID, g.TABLE_NAME,
+  CASE WHEN g.TABLE_NAME = 'RESIDENT' THEN 'full_refresh' ELSE 'incremental' END AS LOAD_STRATEGY,
+  CAST(CASE WHEN g.TABLE_NAME = 'RESIDENT' THEN ({_raw_count('RESIDENT')}) ELSE 0 END AS BIGINT) AS ROWS_LOADED,
+  'FAILED' AS PIPELINE_STATUS, g.ERROR_MESSAGE
+FROM gate g"""
 
 # --------------------------------------------------------------------------- audit log views
 
@@ -561,6 +564,7 @@ ORACLE_SQL = {
     "append_to_empty_target": EMPTY_TARGET_APPEND_SQL,
     "full_batch_run": FULL_RUN_OUTCOMES_SQL,
     "work_order_batch_health": WORK_ORDER_HEALTH_SQL,
+    "rerun_failed_tables": RERUN_OUTCOMES_SQL,
     "audit_summary": AUDIT_SUMMARY_SQL,
     "latest_load_per_table": LATEST_LOADS_SQL,
     "table_health_counts": HEALTH_COUNTS_SQL,
