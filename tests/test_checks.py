@@ -128,3 +128,18 @@ def test_row_level_checks_use_one_scan(spark, tmp_path):
     entries = [("T", NotNull(("x", "k"))), ("T", Range("x", 0, 5)), ("T", AcceptedValues("k", ("a",)))]
     plan = check_results(entries, {"T": df}.__getitem__, spark)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_missing_parent_counts_every_child_key_as_orphan(spark):
+    from tidemark.operators.checks import MissingParent
+
+    child = spark.createDataFrame([("a",), ("a",), (None,)], "P string")
+
+    def table(name):
+        if name == "CHILD":
+            return child
+        raise FileNotFoundError(name)
+
+    with pytest.warns(MissingParent):
+        report = check_results([("CHILD", Referential("P", "PARENT", "ID"))], table, spark)
+    assert [(r.detail, r.fail_count) for r in report.collect()] == [("P -> PARENT.ID", 2)]

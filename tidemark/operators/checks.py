@@ -19,6 +19,7 @@ one action runs every check, with independent stages running side by side.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -172,6 +173,20 @@ def _labelled(rows: DataFrame, results: Sequence[CheckResult]) -> DataFrame:
     )
 
 
+class MissingParent(UserWarning):
+    """A referential check's parent table does not exist; every child key counts as an orphan."""
+
+
+def _parent_or_empty(table: Callable[[str], DataFrame], check: Referential, child: DataFrame) -> DataFrame:
+    try:
+        return table(check.ref_table)
+    except FileNotFoundError:
+        warnings.warn(f"parent table {check.ref_table} does not exist; all {check.column} values are orphans",
+                      MissingParent, stacklevel=3)
+        key_type = child.schema[check.column].dataType
+        return child.sparkSession.createDataFrame([], StructType([StructField(check.ref_column, key_type)]))
+
+
 def check_results(
     entries: Sequence[tuple[str, Check]],
     table: Callable[[str], DataFrame],
@@ -203,8 +218,9 @@ def check_results(
         if isinstance(r.check, Unique):
             parts.append(_labelled(duplicate_key_count(table(r.table_name), r.check.columns), [r]))
         elif isinstance(r.check, Referential):
-            parts.append(_labelled(orphan_count(table(r.table_name), r.check.column,
-                                                table(r.check.ref_table), r.check.ref_column), [r]))
+            child = table(r.table_name)
+            parent = _parent_or_empty(table, r.check, child)
+            parts.append(_labelled(orphan_count(child, r.check.column, parent, r.check.ref_column), [r]))
     if not parts:
         if spark is None:
             raise ValueError("no check results and no session to build an empty report")

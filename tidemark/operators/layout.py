@@ -41,6 +41,9 @@ def clustered(df: DataFrame, column: str | None, spread_by: str | None = None,
     """
     if not column:
         return df if partitions is None else df.repartition(partitions)
+    if partitions == 1:
+        # Input that fits one file: one sorted partition, no shuffle.
+        return df.coalesce(1).sortWithinPartitions(F.col(column).asc_nulls_first())
     keys = [F.col(column).asc_nulls_first(), F.xxhash64(F.col(spread_by or df.columns[0]))]
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(F.col(column).asc_nulls_first())
