@@ -83,11 +83,14 @@ def test_audit_health_stream_equals_batch(spark, scratch):
              "FAILED" if i % 7 == 0 else "SUCCESS", None, D(2024, 1, 1) + dt.timedelta(hours=i), None, None, "u", "i")
             for i in range(40)]
     folder = f"{scratch}/raw"
-    spark.createDataFrame(rows, AUDIT_SCHEMA).write.parquet(f"{folder}/pipeline_audit_log.parquet")
     store = TableStore(spark, f"{scratch}/out")
-    source = (spark.readStream.schema(AUDIT_SCHEMA).option("maxFilesPerTrigger", "1")
-              .parquet(f"{folder}/pipeline_audit_log.parquet"))
-    stream_audit_health(source, store, f"{scratch}/ck").awaitTermination()
+    # Rows arrive in two files, out of time order; the second run restarts from the checkpoint.
+    for part in (rows[20:], rows[:20]):
+        spark.createDataFrame(part, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{folder}/pipeline_audit_log.parquet")
+        source = (spark.readStream.schema(AUDIT_SCHEMA).option("maxFilesPerTrigger", "1")
+                  .parquet(f"{folder}/pipeline_audit_log.parquet"))
+        stream_audit_health(source, store, f"{scratch}/ck").awaitTermination()
     health = {r.TABLE_NAME: (r.LOADS, r.FAILED_LOADS, r.EMPTY_LOADS, r.HEALTHY_LOADS)
               for r in store.read(HEALTH_TABLE).collect()}
     batch = table_health_counts(spark.read.parquet(f"{folder}/pipeline_audit_log.parquet")).collect()
@@ -96,3 +99,4 @@ def test_audit_health_stream_equals_batch(spark, scratch):
         assert (failed, empty, healthy) == (counts.get("FAILED", 0), counts.get("EMPTY_LOAD", 0),
                                             counts.get("HEALTHY", 0))
         assert loads == failed + empty + healthy
+    assert sum(v[0] for v in health.values()) == len(rows)

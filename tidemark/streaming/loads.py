@@ -21,6 +21,7 @@ together with the stream checkpoint every micro-batch lands exactly once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,11 +76,16 @@ class DailyWatermarkAppend:
         started = wall_clock()
         exists = self.wh.cleaned.exists(name)
         mark = table_mark(self.wh.cleaned, name, self.spec.target_watermark) if exists else None
-        delta = day_ordered_delta(batch, self.spec.watermark_col, self.arrival_col, mark)
-        out = clustered(clean(delta, self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))),
-                        self.spec.cluster_by)
-        writer = self.wh.cleaned.append if exists else self.wh.cleaned.replace
-        rows = writer(name, out, tag=tag, track_max=(self.spec.target_watermark,))
+        # The micro-batch is read for the day maxima and again for the rows; keep it (spilling to disk).
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            delta = day_ordered_delta(batch, self.spec.watermark_col, self.arrival_col, mark)
+            out = clustered(clean(delta, self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))),
+                            self.spec.cluster_by)
+            writer = self.wh.cleaned.append if exists else self.wh.cleaned.replace
+            rows = writer(name, out, tag=tag, track_max=(self.spec.target_watermark,))
+        finally:
+            batch.unpersist()
         self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", name, self.spec.load_strategy, rows,
                                         "SUCCESS", "", started, wall_clock(), self.ctx.user,
                                         self.ctx.invocation_id))
