@@ -77,7 +77,7 @@ def parse_cast(type_text: str) -> CastSpec:
         return CastSpec(TimestampType())
     if t == "BOOLEAN":
         return CastSpec(BooleanType())
-    return CastSpec(None, ddl=type_text)  # type: ignore[arg-type]
+    return CastSpec(None, ddl=type_text)
 
 
 def _fail(message: str) -> Column:

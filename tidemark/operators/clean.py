@@ -57,7 +57,7 @@ def clean_columns(raw: DataFrame, spec: TableSpec, ctx: RunContext) -> list[Colu
             col = mapped_column(raw[raw_names[t.source_col.upper()]], t)
         elif isinstance(t, Derived):
             col = F.expr(t.expression) if isinstance(t.expression, str) else t.expression(resolve, ctx)
-        else:  # pragma: no cover - the spec type union is closed
+        else:
             raise SpecError(f"unknown transform {t!r}")
         built[t.target_col.upper()] = col
         out.append(col.alias(t.target_col))

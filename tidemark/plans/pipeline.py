@@ -34,6 +34,8 @@ class QualityGateError(RuntimeError):
         super().__init__(summary)
         self.summary = summary
         self.failed_tables = list(failed_tables)
+        self.report: list[Row] = []
+        self.loads: list[LoadResult] = []
 
 
 @dataclass
@@ -93,7 +95,7 @@ def check_and_gate(wh: Warehouse, specs: Sequence[TableSpec], ctx: RunContext, t
     try:
         result = apply_gate(wh, report, ctx, raise_on_failure)
     except QualityGateError as exc:
-        exc.report = rows  # type: ignore[attr-defined]
+        exc.report = rows
         raise
     result.report = rows
     return result
@@ -106,7 +108,7 @@ def run(wh: Warehouse, specs: Sequence[TableSpec], ctx: RunContext, tables=None,
     try:
         result = check_and_gate(wh, specs, ctx, tables, raise_on_failure)
     except QualityGateError as exc:
-        exc.loads = loads  # type: ignore[attr-defined]
+        exc.loads = loads
         raise
     result.loads = loads
     return result

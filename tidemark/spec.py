@@ -320,3 +320,17 @@ class RunContext:
 
     def with_changes(self, **changes: Any) -> "RunContext":
         return replace(self, **changes)
+
+
+def specs_from_yaml(text: str) -> list[TableSpec]:
+    """Table specs from YAML text with a top-level ``tables:`` list (needs PyYAML).
+
+    Each entry has the keys of :func:`table_spec_from_dict`; derived expressions
+    are Spark SQL text. Entries without ``enabled: true`` are kept but disabled.
+    """
+    try:
+        import yaml
+    except ImportError as exc:
+        raise SpecError("reading specs from YAML needs PyYAML") from exc
+    doc = yaml.safe_load(text) or {}
+    return [table_spec_from_dict(t) for t in doc.get("tables", [])]
