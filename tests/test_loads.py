@@ -243,3 +243,32 @@ def test_rebuild_partitions_follow_input_size():
     assert partitions_for(1) == 1
     assert partitions_for(TARGET_FILE_BYTES * 10 + 1) == 11
     assert partitions_for(100 * 1024 ** 4) == 409600
+
+
+def test_recover_finishes_a_swap_cut_short(spark, scratch):
+    from tidemark.sources.tables import TableStore
+
+    store = TableStore(spark, scratch + "/store")
+    store.replace("T", spark.createDataFrame([(1,)], "x int"))
+    # What a process stopped between the two renames of a rebuild leaves: the new version staged and
+    # complete, the old one moved aside, no table in place.
+    stage = store.staging_path("T")
+    store._write_counted(spark.createDataFrame([(2,), (3,)], "x int"), f"{stage}/seg-new")
+    store._mkdirs(f"{scratch}/store/_replaced")
+    store._rename(store.path("T"), f"{scratch}/store/_replaced/T-99991231T000000000000-aside")
+    assert not store.exists("T")
+    assert store.recover("T") is True
+    assert sorted(r.x for r in store.read("T").collect()) == [2, 3]
+    assert store.recover("T") is False
+
+
+def test_incomplete_staging_is_never_published(spark, scratch):
+    from tidemark.sources.tables import TableStore
+
+    store = TableStore(spark, scratch + "/store2")
+    stage = store.staging_path("T")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{stage}/seg-partial")  # no statistics: unfinished
+    assert store.recover("T") is False and not store.exists("T")
+    # A complete first load that was never published is not rolled forward either: no swap was under way.
+    store._write_counted(spark.createDataFrame([(1,)], "x int"), f"{store.staging_path('T')}/seg-done")
+    assert store.recover("T") is False and not store.exists("T")

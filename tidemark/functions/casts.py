@@ -41,7 +41,7 @@ _TS_LTZ = {"TIMESTAMP_LTZ", "TIMESTAMP_TZ", "TIMESTAMP"}
 class CastSpec:
     """A parsed spec type: the Spark type plus an optional maximum text length."""
 
-    def __init__(self, spark_type: DataType, max_length: int | None = None, integral: bool = False,
+    def __init__(self, spark_type: DataType | None, max_length: int | None = None, integral: bool = False,
                  ddl: str | None = None):
         self.spark_type = spark_type
         self.max_length = max_length

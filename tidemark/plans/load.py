@@ -88,6 +88,7 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
     raw = raw if raw is not None else wh.raw.table(spec.source)
     started = wall_clock()
     name = spec.table_name
+    wh.cleaned.recover(name)
     path = choose_path(spec, wh.cleaned.exists(name))
     if path == "fallback":
         message = (f"{name}: incremental spec has no resolvable target watermark for "

@@ -55,6 +55,11 @@ class SchemaMismatch(ValueError):
     """An append does not match the target table's columns and types."""
 
 
+def _stamp_of(folder_name: str, prefix: str) -> str:
+    """The time stamp in a '<name>-<stamp>-<id>' folder name."""
+    return folder_name[len(prefix):].split("-", 1)[0]
+
+
 def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
@@ -89,6 +94,39 @@ class TableStore:
                  if s.isDirectory()]
         return sorted(n for n in names if n.startswith("seg-"))
 
+    def recover(self, name: str) -> bool:
+        """Finish a rebuild whose process died between moving the old table aside and the new one in.
+
+        A staged version is complete once its segment statistics are written, so
+        when ``name`` is missing the newest complete staged version is moved into
+        place. Returns True when it did so. Assumes one writer per table.
+        """
+        staging = self._Path(f"{self.root}/_staging")
+        if self.exists(name) or not self._fs.exists(staging):
+            return False
+        prefix = f"{name}-"
+        moved_aside = self._stamps(f"{self.root}/_replaced", prefix)
+        if not moved_aside:
+            return False  # no swap was under way: an unpublished first load is simply redone
+        candidates = sorted((s.getPath().getName() for s in self._fs.listStatus(staging)
+                             if s.isDirectory() and s.getPath().getName().startswith(prefix)), reverse=True)
+        for candidate in candidates:
+            if _stamp_of(candidate, prefix) > max(moved_aside):
+                continue  # staged after the last swap began, so not the version being swapped in
+            folder = f"{self.root}/_staging/{candidate}"
+            segments = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
+            if segments and all(self._read_stats(f"{folder}/{seg}") is not None for seg in segments):
+                self._rename(folder, self.path(name))
+                return True
+        return False
+
+    def _stamps(self, folder: str, prefix: str) -> list[str]:
+        path = self._Path(folder)
+        if not self._fs.exists(path):
+            return []
+        return [_stamp_of(st.getPath().getName(), prefix) for st in self._fs.listStatus(path)
+                if st.getPath().getName().startswith(prefix)]
+
     # ------------------------------------------------------------------ reads
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The committed rows of ``name``; pass ``schema`` when known to skip schema inference."""
