@@ -1,15 +1,15 @@
 """Strict casts from spec type names to Spark columns.
 
-A spec names its target types in warehouse terms (``VARCHAR(20)``, ``INTEGER``,
+A spec names its target types with SQL type names (``VARCHAR(20)``, ``INTEGER``,
 ``NUMBER(12,2)``, ``TIMESTAMP_NTZ`` ...). Every cast here is strict: a value that
 does not fit fails the whole load with an error naming the column and type, never
 the value itself. Strictness comes from ``try_cast`` plus ``raise_error``, so it
 does not depend on the session's ANSI setting, and everything stays a built-in
 expression inside whole-stage code generation.
 
-Rounding follows the warehouse: integers round half away from zero, decimals
-round to their scale half away from zero starting from the double's shortest
-decimal form (Spark's double-to-decimal cast already does exactly that).
+Rounding: integers round half away from zero, decimals round to their scale
+half away from zero starting from the double's shortest decimal form (Spark's
+double-to-decimal cast already does exactly that).
 """
 
 from __future__ import annotations

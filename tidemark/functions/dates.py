@@ -1,4 +1,4 @@
-"""Date and time helpers with the warehouse's meaning, built from Spark functions."""
+"""Date and time helpers for the cleaning specs and audit views, built from Spark functions."""
 
 from __future__ import annotations
 
