@@ -1,5 +1,4 @@
 import datetime as dt
-import warnings
 
 import pytest
 from pyspark.sql import functions as F

@@ -10,17 +10,19 @@ batch 'b-0001', source system 'PMS', run clock 2026-01-15 06:00 UTC.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit as audit_ops
-from tidemark.operators.checks import check_results
+from tidemark.operators.checks import check_results, quality_gate
 from tidemark.operators.clean import clean
 from tidemark.operators.keys import duplicate_key_groups, orphan_rows
+from tidemark.operators.versions import current_versions
 from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark, watermark_filter
-from tidemark.plans.domain import BY_NAME, INSPECTION, LEASE, PROPERTY, RESIDENT, SPECS, WORK_ORDER
-from tidemark.plans.load import Warehouse, load_table
+from tidemark.plans.domain import INSPECTION, LEASE, PROPERTY, RESIDENT, SPECS, WORK_ORDER
+from tidemark.plans.load import UnresolvedWatermark, Warehouse, load_table
 from tidemark.plans.pipeline import (
     QualityGateError,
     check_and_gate,
@@ -29,9 +31,11 @@ from tidemark.plans.pipeline import (
     run,
     run_loads,
 )
-from tidemark.sources.audit_log import AUDIT_COLUMNS, AUDIT_TABLE, AuditLog
+from tidemark.sources.audit_log import AuditLog
 from tidemark.sources.raw import RawZone
 from tidemark.session import enable_adaptive, scratch_root
+from tidemark.streaming.audit_health import HEALTH_TABLE, stream_audit_health
+from tidemark.streaming.loads import stream_load
 from tidemark.spec import (
     AcceptedValues,
     Mapped,
@@ -226,7 +230,6 @@ def quality_gate_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The tables failing an error-severity check and the run summary that marks them."""
     wh = warehouse(spark, raw_dir, "quality-gate")
     run_loads(wh, SPECS, nightly())
-    from tidemark.operators.checks import quality_gate
     report = materialize_report(wh, report_frame(wh, SPECS))
     return wh.spark.createDataFrame(quality_gate(report).collect(), "TABLE_NAME string, ERROR_MESSAGE string")
 
@@ -282,10 +285,6 @@ def rerun_failed_tables_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def watermark_fallback_rebuild_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """An incremental spec whose watermark is unmapped is rebuilt on every run."""
-    import warnings
-
-    from tidemark.plans.load import UnresolvedWatermark
-
     wh = warehouse(spark, raw_dir, "fallback")
     spec = PROPERTY.with_changes(watermark_col="INGESTED_AT")
     wh.audit.ensure()
@@ -488,8 +487,6 @@ def audit_mark_failed_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _stream_load(spark: SparkSession, raw_dir: str, spec: TableSpec, columns) -> DataFrame:
-    from tidemark.streaming.loads import stream_load
-
     wh = warehouse(spark, raw_dir, f"stream-{spec.table_name.lower()}")
     root = wh.cleaned.root.rsplit("/", 1)[0]
     query = stream_load(wh, spec, nightly("stream"), f"{root}/checkpoints/{spec.table_name}")
@@ -511,8 +508,6 @@ def stream_inspection_loads_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stream_audit_health_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running per-table health over the audit history read as a stream."""
-    from tidemark.streaming.audit_health import HEALTH_TABLE, stream_audit_health
-
     wh = warehouse(spark, raw_dir, "stream-audit-health")
     root = wh.cleaned.root.rsplit("/", 1)[0]
     query = stream_audit_health(wh.raw.stream(AUDIT_SOURCE), wh.cleaned, f"{root}/checkpoints/audit_health")
@@ -525,8 +520,6 @@ def stream_audit_health_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def work_order_current_state_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The current version of each work order after a first load of the ticket change feed."""
-    from tidemark.operators.versions import current_versions
-
     cleaned = clean_work_order_job(spark, raw_dir)
     return current_versions(cleaned, "WORK_ORDER_ID", "LAST_UPDATED_AT").select(
         "WORK_ORDER_ID", "PROPERTY_ID", "WORK_ORDER_STATUS", "PRIORITY_CODE", "CREATED_DATE", "COMPLETED_DATE",
