@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import calendar_date, hour_start
 from tidemark.functions.labels import EMPTY_LOAD, FAILED, HEALTHY, health_status
+from tidemark.operators.keys import broadcast_if_small
 from tidemark.operators.ranking import rank_desc_nulls_first
 from tidemark.sources.audit_log import AUDIT_COLUMNS, MAX_MESSAGE
 
@@ -45,11 +46,12 @@ def latest_loads(log: DataFrame) -> DataFrame:
     """Each table's most recent loads (rank 1 of the summary), all of them when tied.
 
     A table with any NULL start time shows exactly its NULL-start rows. One
-    aggregate row per table is joined back, so no table's rows meet in one task.
+    aggregate row per table is broadcast (after counting it) and joined back, so
+    no table's rows meet in one task.
     """
-    newest = log.groupBy("TABLE_NAME").agg(
+    newest = broadcast_if_small(log.groupBy("TABLE_NAME").agg(
         F.max("STARTED_AT").alias("_newest"),
-        F.max(F.col("STARTED_AT").isNull()).alias("_has_null"))
+        F.max(F.col("STARTED_AT").isNull()).alias("_has_null")))
     joined = log.join(newest, "TABLE_NAME")
     keep = F.when(F.col("_has_null"), F.col("STARTED_AT").isNull()).otherwise(F.col("STARTED_AT") == F.col("_newest"))
     return joined.where(keep).select(*AUDIT_COLUMNS, health(log).alias("HEALTH_STATUS"))

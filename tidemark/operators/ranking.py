@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.keys import broadcast_if_small
 from tidemark.session import shared_folder
 
 
@@ -43,7 +44,8 @@ def rank_desc_nulls_first(df: DataFrame, group_col: str, order_col: str, rank_co
         g, "_blk",
         F.coalesce(F.sum("_total").over(Window.partitionBy(g).orderBy("_blk")
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    offsets = offsets.select(F.col(g).alias("_og"), F.col("_blk").alias("_oblk"), "_offset")
+    # One row per (group, block): at most the number of groups plus the number of blocks.
+    offsets = broadcast_if_small(offsets.select(F.col(g).alias("_og"), F.col("_blk").alias("_oblk"), "_offset"))
     same_block = ranked_pairs[g].eqNullSafe(offsets["_og"]) & (ranked_pairs["_blk"] == offsets["_oblk"])
     ranks = (ranked_pairs.join(offsets, same_block)
              .select(F.col(g).alias("_g"), F.col(o).alias("_o"),
