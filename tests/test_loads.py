@@ -271,3 +271,12 @@ def test_incomplete_staging_is_never_published(spark, scratch):
     # A complete first load that was never published is not rolled forward either: no swap was under way.
     store._write_counted(spark.createDataFrame([(1,)], "x int"), f"{store.staging_path('T')}/seg-done")
     assert store.recover("T") is False and not store.exists("T")
+
+
+def test_empty_append_publishes_no_segment(spark, wh):
+    rows = raw(spark, [("a", ts(9), 1.0)])
+    load_table(wh, SPEC, ctx(), rows)
+    before = wh.cleaned.segments("EVENTS")
+    assert load_table(wh, SPEC, ctx("b-0002"), rows).rows_loaded == 0
+    assert wh.cleaned.segments("EVENTS") == before
+    assert audit(wh)[-1] == ("b-0002", "incremental", 0, "SUCCESS")

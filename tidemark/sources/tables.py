@@ -248,6 +248,9 @@ class TableStore:
                track_max: tuple[str, ...] = ()) -> int:
         """Append ``df`` (matched by column name) to an existing table; returns rows appended.
 
+        An append with no rows publishes nothing, so repeated runs without new
+        data leave no empty files behind.
+
         ``conform=False`` skips the schema comparison for callers that build ``df``
         with the table's exact schema.
         """
@@ -259,5 +262,8 @@ class TableStore:
         except BaseException:
             self._delete_own(stage)
             raise
+        if rows == 0:
+            self._delete_own(stage)  # nothing new: publish no empty segment
+            return 0
         self._rename(stage, f"{self.path(name)}/seg-{_stamp()}-{tag or 'append'}-{uuid.uuid4().hex[:8]}")
         return rows
