@@ -17,10 +17,13 @@ process, is never seen and a table exists exactly when its folder does.
 
 Each segment also keeps a small hidden ``_stats.json`` with its row count and
 the maximum of requested date or timestamp columns, gathered by the write
-itself. A table's high-water mark then comes from listing its segments instead
-of scanning a column of the whole table. Renames
-are atomic on HDFS and POSIX file systems; on object stores use a table format
-with its own commit protocol instead. One writer per table is assumed.
+itself and written last, so it also marks the segment as complete. A table's
+high-water mark then comes from listing its segments instead of scanning a
+column of the whole table, and a rebuild cut short between its two renames can
+be finished (:meth:`TableStore.recover`).
+
+Renames are atomic on HDFS and POSIX file systems; on object stores use a table
+format with its own commit protocol instead. One writer per table is assumed.
 """
 
 from __future__ import annotations
