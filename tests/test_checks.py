@@ -143,3 +143,20 @@ def test_missing_parent_counts_every_child_key_as_orphan(spark):
     with pytest.warns(MissingParent):
         report = check_results([("CHILD", Referential("P", "PARENT", "ID"))], table, spark)
     assert [(r.detail, r.fail_count) for r in report.collect()] == [("P -> PARENT.ID", 2)]
+
+
+def test_fused_key_checks_handle_composite_nulls_and_float_keys(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 0.0), ("a", 1, -0.0), ("a", 2, 1.5), (None, None, None), (None, None, None), (None, 1, 1.5)],
+        "k string, v int, f double")
+    entries = [("T", Unique(("k", "v"))), ("T", Unique(("f",))), ("T", Unique(("v",)))]
+    out = counts(spark, {"T": df}, entries)
+    # (a,1) and (NULL,NULL) repeat; 0.0 equals -0.0, so f repeats for 0.0, NULL and 1.5; v repeats for 1 and NULL.
+    assert [c for _, c, _ in out] == [2, 3, 2]
+
+
+def test_referential_with_different_key_types_falls_back(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,)], "k int")
+    parent = spark.createDataFrame([(1,)], "k bigint")
+    out = counts(spark, {"C": child, "P": parent}, [("C", Referential("k", "P", "k"))])
+    assert out == [("k -> P.k", 2, "WARN")]

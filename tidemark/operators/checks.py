@@ -6,12 +6,13 @@ few times as possible:
 
 * not_null, range, regex and accepted_values are filtered counts, so all of a
   table's row-level results come from one aggregate over one scan;
-* unique groups by the key columns; partial (map-side) aggregation collapses
-  repeated keys before the shuffle, so a hot key costs one row per task;
-* referential stacks child and parent keys and groups them by key in one
-  aggregation (no join, no broadcast); a key no parent row carried is an orphan
-  and its child count is summed. Only distinct keys cross the network, so a
-  child key that holds a third of all rows is still one row per task.
+* unique and referential results share one aggregation: each stacks
+  (result, key) rows from a column-pruned scan (a referential result stacks its
+  parent's keys too), one group-by on (result, key) counts them, and a small
+  second aggregation turns groups into counts (keys seen more than once; child
+  rows whose key no parent carried). There is no join and nothing to
+  broadcast, and partial (map-side) aggregation collapses repeated keys before
+  the shuffle, so a key holding a third of all rows is one row per task.
 
 All results of a report form one DataFrame (a union of small aggregates), so
 one action runs every check, with independent stages running side by side.
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from tidemark.spec import (
     AcceptedValues,
@@ -187,6 +188,80 @@ def _parent_or_empty(table: Callable[[str], DataFrame], check: Referential, chil
         return child.sparkSession.createDataFrame([], StructType([StructField(check.ref_column, key_type)]))
 
 
+def _exact_text_key(df: DataFrame, columns: Sequence[str]) -> Column | None:
+    """A text column equal for two rows exactly when their ``columns`` values are equal (NULL = NULL).
+
+    A single text column is used as it is; other keys become JSON with explicit
+    NULLs. Floating-point keys return None: their text does not group like the
+    numbers do (0.0 and -0.0), so those checks run on their own.
+    """
+    types = [df.schema[c].dataType for c in columns]
+    if any(isinstance(t, (FloatType, DoubleType)) for t in types):
+        return None
+    if len(columns) == 1 and isinstance(types[0], StringType):
+        return F.col(columns[0])
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
+def fused_key_checks(results: Sequence[CheckResult], table: Callable[[str], DataFrame],
+                     parent: Callable[[CheckResult], DataFrame]) -> tuple[DataFrame | None, list[CheckResult]]:
+    """Unique and referential results computed by one aggregation; returns (rows, results left over).
+
+    Every result contributes (ordinal, key text, child rows, parent flag) rows from a
+    column-pruned scan; one group-by on (ordinal, key) with map-side partial
+    aggregation then serves all of them, and a second small aggregation turns
+    the groups into counts: repeated keys for unique, orphan child rows for
+    referential.
+    """
+    stacked, fused, left = [], [], []
+    for r in results:
+        check = r.check
+        df = table(r.table_name)
+        if isinstance(check, Unique):
+            key = _exact_text_key(df, check.columns)
+            if key is None:
+                left.append(r)
+                continue
+            stacked.append(df.select(F.lit(r.ordinal).alias("_o"), key.alias("_key"),
+                                     F.lit(1).cast("bigint").alias("_child"), F.lit(False).alias("_parent")))
+        else:
+            parent_df = parent(r)
+            child_key = _exact_text_key(df, [check.column])
+            if child_key is None or df.schema[check.column].dataType != parent_df.schema[check.ref_column].dataType:
+                left.append(r)
+                continue
+            parent_key = _exact_text_key(parent_df, [check.ref_column])
+            stacked.append(df.where(F.col(check.column).isNotNull()).select(
+                F.lit(r.ordinal).alias("_o"), child_key.alias("_key"),
+                F.lit(1).cast("bigint").alias("_child"), F.lit(False).alias("_parent")))
+            stacked.append(parent_df.where(F.col(check.ref_column).isNotNull()).select(
+                F.lit(r.ordinal).alias("_o"), parent_key.alias("_key"),
+                F.lit(0).cast("bigint").alias("_child"), F.lit(True).alias("_parent")))
+        fused.append(r)
+    if not fused:
+        return None, left
+    events = stacked[0]
+    for part in stacked[1:]:
+        events = events.unionByName(part)
+    groups = events.groupBy("_o", "_key").agg(F.sum("_child").alias("_rows"), F.max("_parent").alias("_has_parent"))
+    referential = [r.ordinal for r in fused if isinstance(r.check, Referential)]
+    is_ref = F.col("_o").isin(referential) if referential else F.lit(False)
+    failing = F.when(is_ref, F.when(~F.col("_has_parent"), F.col("_rows")).otherwise(F.lit(0)))
+    failing = failing.otherwise(F.when(F.col("_rows") > 1, F.lit(1)).otherwise(F.lit(0)))
+    per_check = groups.groupBy("_o").agg(F.sum(failing).cast("bigint").alias("fail_count"))
+    meta = F.array(*[F.struct(F.lit(r.ordinal).cast("bigint").alias("ordinal"),
+                              F.lit(r.table_name).alias("table_name"),
+                              F.lit(r.check.check_type).alias("check_type"),
+                              F.lit(r.detail).alias("detail"),
+                              F.lit(r.check.severity).alias("severity")) for r in fused])
+    # Checks with no stacked rows (empty tables) still report a zero.
+    zeros = per_check.sparkSession.range(1).select(F.inline(meta)).withColumn("_zero", F.lit(0).cast("bigint"))
+    counted = zeros.join(per_check, zeros["ordinal"] == per_check["_o"], "left").select(
+        "ordinal", "table_name", "check_type", "detail", "severity",
+        F.coalesce(F.col("fail_count"), F.col("_zero")).alias("fail_count"))
+    return counted, left
+
+
 def check_results(
     entries: Sequence[tuple[str, Check]],
     table: Callable[[str], DataFrame],
@@ -214,13 +289,20 @@ def check_results(
                 F.col(f"r{r.ordinal}").cast("bigint").alias("fail_count"),
             ) for r in rs]))
         parts.append(fused.select(rows))
-    for r in results:
+    key_results = [r for r in results if isinstance(r.check, (Unique, Referential))]
+
+    def parent_of(r: CheckResult) -> DataFrame:
+        return _parent_or_empty(table, r.check, table(r.table_name))
+
+    fused, left = fused_key_checks(key_results, table, parent_of) if key_results else (None, [])
+    if fused is not None:
+        parts.append(fused)
+    for r in left:
         if isinstance(r.check, Unique):
             parts.append(_labelled(duplicate_key_count(table(r.table_name), r.check.columns), [r]))
-        elif isinstance(r.check, Referential):
-            child = table(r.table_name)
-            parent = _parent_or_empty(table, r.check, child)
-            parts.append(_labelled(orphan_count(child, r.check.column, parent, r.check.ref_column), [r]))
+        else:
+            parts.append(_labelled(orphan_count(table(r.table_name), r.check.column, parent_of(r),
+                                                r.check.ref_column), [r]))
     if not parts:
         if spark is None:
             raise ValueError("no check results and no session to build an empty report")
