@@ -24,7 +24,7 @@ def test_range_layout_keeps_rows_and_orders_partitions(spark):
 
 def test_single_file_layout_sorts_without_shuffle(spark):
     df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(100)], "id int, day int")
-    out = clustered(df, "day", partitions=1)
+    out = clustered(df, "day", partitions=0)
     assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
     (part,) = [p for p in _partitions(out) if p]
     assert part == sorted(part)
@@ -34,3 +34,11 @@ def test_append_layout_leaves_partition_count_to_the_session(spark):
     df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id int, day int")
     plan = clustered(df, "day")._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan.lower()
+
+
+def test_one_partition_for_a_mid_sized_input_still_shuffles(spark):
+    df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(100)], "id int, day int").repartition(4)
+    out = clustered(df, "day", partitions=1)
+    assert "exchange singlepartition" in out._jdf.queryExecution().executedPlan().toString().lower()
+    (part,) = [p for p in _partitions(out) if p]
+    assert part == sorted(part) and len(part) == 100

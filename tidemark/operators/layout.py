@@ -22,12 +22,19 @@ from pyspark.sql import functions as F
 
 # Bytes of input per output file of a full rebuild.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Inputs up to this size are cleaned, sorted and written by one task, without a shuffle.
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
 
 
 def partitions_for(input_bytes: int | None) -> int | None:
-    """Output partitions for ``input_bytes`` of input, or None to let the session decide."""
+    """Output partitions for ``input_bytes`` of input, or None to let the session decide.
+
+    0 means the input is small enough for one task with no shuffle at all.
+    """
     if not input_bytes:
         return None
+    if input_bytes <= SINGLE_TASK_BYTES:
+        return 0
     return max(1, math.ceil(input_bytes / TARGET_FILE_BYTES))
 
 
@@ -36,14 +43,15 @@ def clustered(df: DataFrame, column: str | None, spread_by: str | None = None,
     """Range-partition by ``column``, split by a hash of ``spread_by``, and sort within partitions.
 
     ``spread_by`` defaults to the first column, the table's id in every spec here.
-    ``partitions`` fixes the partition count (full rebuilds); None leaves it to
-    the session and adaptive coalescing.
+    ``partitions`` fixes the partition count (full rebuilds); 0 writes one sorted
+    file without a shuffle (small inputs); None leaves the count to the session
+    and adaptive coalescing.
     """
+    if partitions == 0:
+        single = df.coalesce(1)
+        return single.sortWithinPartitions(F.col(column).asc_nulls_first()) if column else single
     if not column:
         return df if partitions is None else df.repartition(partitions)
-    if partitions == 1:
-        # Input that fits one file: one sorted partition, no shuffle.
-        return df.coalesce(1).sortWithinPartitions(F.col(column).asc_nulls_first())
     keys = [F.col(column).asc_nulls_first(), F.xxhash64(F.col(spread_by or df.columns[0]))]
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(F.col(column).asc_nulls_first())
