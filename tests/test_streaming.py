@@ -100,3 +100,34 @@ def test_audit_health_stream_equals_batch(spark, scratch):
                                             counts.get("HEALTHY", 0))
         assert loads == failed + empty + healthy
     assert sum(v[0] for v in health.values()) == len(rows)
+
+
+def test_day_split_over_micro_batches_gives_the_whole_day_result(spark, scratch):
+    # Day 1 arrives in two files; day 2 has one row before and one after day 1's maximum.
+    part_a = [("a", D(2024, 1, 1, 10), D(2024, 1, 1, 1)), ("b", None, D(2024, 1, 1, 2))]
+    part_b = [("c", D(2024, 1, 1, 12), D(2024, 1, 1, 20)), ("d", D(2024, 1, 1, 5), D(2024, 1, 1, 21))]
+    day2 = [("e", D(2024, 1, 1, 11), D(2024, 1, 2, 1)), ("f", D(2024, 1, 1, 13), D(2024, 1, 2, 2))]
+    raw_dir = f"{scratch}/raw"
+    wh = Warehouse.at(spark, raw_dir, f"{scratch}/wh")
+    ctx = RunContext(batch_id="stream", clock=D(2026, 1, 15, tzinfo=dt.timezone.utc))
+    for part in (part_a, part_b, day2):
+        land(spark, raw_dir, part)
+        stream_load(wh, SPEC, ctx, f"{scratch}/ck").awaitTermination()
+    got = sorted((r.ID, r.BATCH_ID) for r in wh.cleaned.read("TICKETS").collect())
+    assert got == expected(part_a + part_b + day2)
+    assert got == [("a", "d-2024-01-01"), ("b", "d-2024-01-01"), ("c", "d-2024-01-01"), ("d", "d-2024-01-01"),
+                   ("f", "d-2024-01-02")]
+
+
+def test_plan_days():
+    from tidemark.streaming.loads import plan_days
+
+    batch = {"2024-01-02": "2024-01-02 05:00:00", "2024-01-01": "2024-01-01 09:00:00.5"}
+    plan = plan_days(batch, None)
+    assert plan == {"2024-01-01": ("1900-01-01 00:00:00", True), "2024-01-02": ("2024-01-01 09:00:00.5", False)}
+    history = {"2024-01-01": "2024-01-03 00:00:00", "2023-12-31": None}
+    plan = plan_days({"2024-01-01": "2024-01-01 10:00:00", "2024-01-02": None}, history)
+    assert plan == {"2024-01-01": ("1900-01-01 00:00:00", False), "2024-01-02": ("2024-01-03 00:00:00", False)}
+    assert plan_days({"2023-12-31": None}, history)["2023-12-31"] == ("1900-01-01 00:00:00", True)
+    assert plan_days({"2024-01-05": None}, {}, "2024-01-04 00:00:00") == {
+        "2024-01-05": ("2024-01-04 00:00:00", False)}

@@ -179,7 +179,12 @@ class TableStore:
         return True, best
 
     # ------------------------------------------------------------------ writes
-    def _write_counted(self, df: DataFrame, path: str, track_max: tuple[str, ...] = ()) -> int:
+    def segment_stats(self, name: str) -> list[dict | None]:
+        """Statistics of every committed segment of ``name`` (None where a segment has none)."""
+        return [self._read_stats(f"{self.path(name)}/{seg}") for seg in self.segments(name)]
+
+    def _write_counted(self, df: DataFrame, path: str, track_max: tuple[str, ...] = (),
+                       extra_stats: dict | None = None) -> int:
         """Write ``df`` to ``path``; count its rows (and the max of ``track_max`` columns) in the same pass."""
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -188,7 +193,8 @@ class TableStore:
         df.observe(obs, *metrics).write.parquet(path)
         result = obs.get
         self._write_stats(path, {"rows": int(result["rows"]),
-                                 "max": {c: result[f"max_{i}"] for i, c in enumerate(tracked)}})
+                                 "max": {c: result[f"max_{i}"] for i, c in enumerate(tracked)},
+                                 **(extra_stats or {})})
         return int(result["rows"])
 
     def _rename(self, src: str, dst: str) -> None:
@@ -202,7 +208,8 @@ class TableStore:
         """Remove a staging folder this process created in this call."""
         self._fs.delete(self._Path(path), True)
 
-    def replace(self, name: str, df: DataFrame, tag: str = "", track_max: tuple[str, ...] = ()) -> int:
+    def replace(self, name: str, df: DataFrame, tag: str = "", track_max: tuple[str, ...] = (),
+                extra_stats: dict | None = None) -> int:
         """Make ``df`` the whole content of ``name``; returns the rows written.
 
         The old table stays readable until the new one is complete, and is kept
@@ -211,7 +218,7 @@ class TableStore:
         stage = self.staging_path(name)
         seg = f"{stage}/seg-{_stamp()}-{tag or 'full'}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = self._write_counted(df, seg, track_max)
+            rows = self._write_counted(df, seg, track_max, extra_stats)
         except BaseException:
             self._delete_own(stage)
             raise
@@ -248,11 +255,13 @@ class TableStore:
         return df.select(*[df[have[f.name.upper()].name].alias(f.name) for f in target.fields])
 
     def append(self, name: str, df: DataFrame, tag: str = "", conform: bool = True,
-               track_max: tuple[str, ...] = ()) -> int:
+               track_max: tuple[str, ...] = (), extra_stats: dict | None = None,
+               keep_empty: bool = False) -> int:
         """Append ``df`` (matched by column name) to an existing table; returns rows appended.
 
         An append with no rows publishes nothing, so repeated runs without new
-        data leave no empty files behind.
+        data leave no empty files behind (``keep_empty`` publishes it anyway, for
+        callers whose statistics must be kept).
 
         ``conform=False`` skips the schema comparison for callers that build ``df``
         with the table's exact schema.
@@ -261,11 +270,11 @@ class TableStore:
             df = self.conform(name, df)
         stage = f"{self.path(name)}/_staging-{_stamp()}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = self._write_counted(df, stage, track_max)
+            rows = self._write_counted(df, stage, track_max, extra_stats)
         except BaseException:
             self._delete_own(stage)
             raise
-        if rows == 0:
+        if rows == 0 and not keep_empty:
             self._delete_own(stage)  # nothing new: publish no empty segment
             return 0
         self._rename(stage, f"{self.path(name)}/seg-{_stamp()}-{tag or 'append'}-{uuid.uuid4().hex[:8]}")

@@ -1,18 +1,17 @@
 """Continuous incremental loads with Structured Streaming.
 
-New raw files are read as a stream; each micro-batch is appended to the cleaned
-table by the same high-water-mark rule as a batch load, with one refinement: a
-micro-batch may hold several days of arrivals, and the result is the one you
-would get if every calendar day of arrival were its own micro-batch, processed
-in day order. That needs no loop over days. With ``m0`` the target's mark and
-``max_d`` the greatest watermark that arrived on day ``d``, the mark before day
-``d`` is ``greatest(m0, max of max_e over earlier days e)``: a day either moves
-the mark to its own maximum or appends nothing that is newer. So one aggregate
-per day, a running maximum over the (calendar-bounded) day list and one join
-decide every row in a single distributed pass. When the target does not exist
-yet, the first day is an initial load and keeps every row, NULL watermarks
-included. Days must not be split across micro-batches (a raw file holds whole
-days of arrivals), which file-based landing gives naturally.
+New raw files are read as a stream and each micro-batch is appended to the
+cleaned table by the high-water-mark rule of a batch load, with the result
+defined as if every calendar day of arrival were its own micro-batch, processed
+in day order. That needs no loop over days: a day either raises the mark to its
+own greatest watermark or appends nothing newer, so the mark before day ``d``
+is the greatest watermark that arrived on any earlier day. Each committed
+micro-batch records, in its segment statistics, the greatest watermark per
+arrival day it received; the marks for a new micro-batch come from those small
+records plus its own earlier days, never from a scan of the target. This stays
+exact when one day's files arrive over several micro-batches and across
+restarts. The first arrival day ever is an initial load and keeps every row,
+NULL watermarks included.
 
 Each micro-batch is written as one staged segment tagged with its epoch. If a
 restart replays an epoch whose segment was already committed, it is skipped, so
@@ -21,43 +20,60 @@ together with the stream checkpoint every micro-batch lands exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.clean import clean
-from tidemark.operators.keys import BROADCAST_KEY_LIMIT
+from tidemark.operators.keys import broadcast_if_small
 from tidemark.operators.layout import clustered
 from tidemark.operators.watermark import WATERMARK_FLOOR
 from tidemark.plans.load import Warehouse, table_mark
 from tidemark.sources.audit_log import LoadRecord, wall_clock
 from tidemark.spec import RunContext, TableSpec
 
+DAY_MAX = "day_max"  # segment statistics key: arrival day -> greatest watermark that arrived that day
+
 
 def day_batch_id(day: Column) -> Column:
     """Batch id stamped on rows that arrived on ``day``: 'd-YYYY-MM-DD'."""
     return F.concat(F.lit("d-"), F.date_format(day, "yyyy-MM-dd"))
 
 
-def day_ordered_delta(batch: DataFrame, watermark_col: str, arrival_col: str, mark: str | None) -> DataFrame:
-    """Rows of ``batch`` to append, processing its arrival days in order.
+def _later(a: str | None, b: str | None) -> str | None:
+    """The later of two watermark texts (dates or timestamps as Spark writes them)."""
+    if a is None or b is None:
+        return a if b is None else b
+    return a if dt.datetime.fromisoformat(a) >= dt.datetime.fromisoformat(b) else b
+
+
+def plan_days(batch_days: dict[str, str | None], history: dict[str, str | None] | None,
+              earlier_mark: str | None = None) -> dict[str, tuple[str, bool]]:
+    """For each arrival day of a micro-batch: (mark before that day, keep every row).
 
-    ``mark`` is the target's high-water mark, or None when the target does not
-    exist (then the first day loads all its rows). Adds the column ``_day``.
+    ``batch_days`` and ``history`` map arrival day to its greatest watermark (None
+    when only NULLs arrived); ``history`` is None while the target does not exist.
+    ``earlier_mark`` is the mark of target rows recorded without days (rows from
+    batch loads), treated as arriving before every day.
     """
-    wm = F.col(watermark_col)
-    rows = batch.withColumn("_day", F.to_date(F.col(arrival_col)))
-    days = rows.groupBy("_day").agg(F.max(wm).alias("_day_max"))
-    order = Window.orderBy("_day")
-    base = F.lit(mark if mark is not None else WATERMARK_FLOOR).cast(batch.schema[watermark_col].dataType)
-    earlier = F.max("_day_max").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    marks = days.select("_day",
-                        F.greatest(base, earlier).alias("_mark"),
-                        (F.row_number().over(order) == 1).alias("_first"))
-    if days.count() <= BROADCAST_KEY_LIMIT:  # one row per calendar day
-        marks = F.broadcast(marks)
-    keep = (F.col("_first") & F.lit(mark is None)) | (wm > F.col("_mark"))
-    return rows.join(marks, "_day").where(keep).drop("_mark", "_first")
+    known = dict(history or {})
+    for day, top in batch_days.items():
+        known[day] = _later(known.get(day), top)
+    first = None
+    if history is None:
+        first = min(batch_days) if batch_days else None
+    elif history and earlier_mark is None:
+        first = min(history)
+    plan = {}
+    for day in sorted(batch_days):
+        mark = earlier_mark
+        for other, top in known.items():
+            if other < day:
+                mark = _later(mark, top)
+        plan[day] = (mark or WATERMARK_FLOOR, day == first)
+    return plan
 
 
 class DailyWatermarkAppend:
@@ -68,25 +84,56 @@ class DailyWatermarkAppend:
             raise ValueError(f"{spec.table_name}: a streaming load needs a mapped watermark column")
         self.wh, self.spec, self.ctx, self.arrival_col = wh, spec, ctx, arrival_col
 
+    def _history(self) -> tuple[dict[str, str | None] | None, str | None]:
+        """Per-day maxima recorded by earlier micro-batches, and the mark of rows loaded otherwise."""
+        name = self.spec.table_name
+        if not self.wh.cleaned.exists(name):
+            return None, None
+        days: dict[str, str | None] = {}
+        undated = False
+        for stats in self.wh.cleaned.segment_stats(name):
+            if stats is None or DAY_MAX not in stats:
+                undated = True
+                continue
+            for day, top in stats[DAY_MAX].items():
+                days[day] = _later(days.get(day), top)
+        earlier = table_mark(self.wh.cleaned, name, self.spec.target_watermark) if undated else None
+        return days, earlier
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         tag = f"e{epoch_id:010d}"
-        name = self.spec.table_name
+        name, wm = self.spec.table_name, self.spec.watermark_col
         if any(f"-{tag}-" in s for s in self.wh.cleaned.segments(name)):
             return  # replayed epoch, already committed
         started = wall_clock()
-        exists = self.wh.cleaned.exists(name)
-        mark = table_mark(self.wh.cleaned, name, self.spec.target_watermark) if exists else None
-        # The micro-batch is read for the day maxima and again for the rows; keep it (spilling to disk).
+        # The micro-batch is read for its day maxima and again for its rows; keep it (spilling to disk).
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            delta = day_ordered_delta(batch, self.spec.watermark_col, self.arrival_col, mark)
+            arrived = batch.select(F.to_date(F.col(self.arrival_col)).alias("_day"), F.col(wm))
+            # One row per arrival day in this micro-batch, so bounded by the calendar.
+            batch_days = {r["_day"].isoformat(): r["_top"] for r in
+                          arrived.groupBy("_day").agg(F.max(wm).cast("string").alias("_top")).collect()
+                          if r["_day"] is not None}
+            history, earlier = self._history()
+            plan = plan_days(batch_days, history, earlier)
+            marks = broadcast_if_small(self.wh.spark.createDataFrame(
+                [(dt.date.fromisoformat(d), m, first) for d, (m, first) in plan.items()],
+                "_day date, _mark string, _first boolean"))
+            rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(marks, "_day")
+            keep = F.col("_first") | (F.col(wm) > F.col("_mark").cast(batch.schema[wm].dataType))
+            delta = rows.where(keep)
             out = clustered(clean(delta, self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))),
                             self.spec.cluster_by)
-            writer = self.wh.cleaned.append if exists else self.wh.cleaned.replace
-            rows = writer(name, out, tag=tag, track_max=(self.spec.target_watermark,))
+            extra = {DAY_MAX: batch_days}
+            if history is None:
+                loaded = self.wh.cleaned.replace(name, out, tag=tag, track_max=(self.spec.target_watermark,),
+                                                 extra_stats=extra)
+            else:
+                loaded = self.wh.cleaned.append(name, out, tag=tag, track_max=(self.spec.target_watermark,),
+                                                extra_stats=extra, keep_empty=True)
         finally:
             batch.unpersist()
-        self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", name, self.spec.load_strategy, rows,
+        self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", name, self.spec.load_strategy, loaded,
                                         "SUCCESS", "", started, wall_clock(), self.ctx.user,
                                         self.ctx.invocation_id))
 
