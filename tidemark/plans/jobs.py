@@ -230,8 +230,7 @@ def quality_gate_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The tables failing an error-severity check and the run summary that marks them."""
     wh = warehouse(spark, raw_dir, "quality-gate")
     run_loads(wh, SPECS, nightly())
-    report = materialize_report(wh, report_frame(wh, SPECS))
-    return wh.spark.createDataFrame(quality_gate(report).collect(), "TABLE_NAME string, ERROR_MESSAGE string")
+    return quality_gate(materialize_report(wh, report_frame(wh, SPECS)))
 
 
 def quality_report_selected_job(spark: SparkSession, raw_dir: str) -> DataFrame:
