@@ -1,21 +1,24 @@
 """Data-quality checks, the fused quality report and the quality gate.
 
 Each check yields one failure count per result over the whole table; checks
-never drop or quarantine rows. The report fuses work so a table is scanned as
-few times as possible:
-
-* not_null, range, regex and accepted_values are filtered counts, so all of a
-  table's row-level results come from one aggregate over one scan;
-* unique and referential results share one aggregation: each stacks
-  (result, key) rows from a column-pruned scan (a referential result stacks its
-  parent's keys too), one group-by on (result, key) counts them, and a small
-  second aggregation turns groups into counts (keys seen more than once; child
-  rows whose key no parent carried). There is no join and nothing to
-  broadcast, and partial (map-side) aggregation collapses repeated keys before
-  the shuffle, so a key holding a third of all rows is one row per task.
-
-All results of a report form one DataFrame (a union of small aggregates), so
-one action runs every check, with independent stages running side by side.
+never drop or quarantine rows. The report runs every result of every selected
+table in one pass:
+
+* each table is scanned once, reading only the checked columns; every row turns
+  into a few "events" (result number, key text, child rows, parent flag): one
+  per key role (a unique key; a referential child key; a parent key another
+  table refers to) and one per row-level check it fails (not_null, range,
+  regex, accepted_values);
+* one group-by on (result, key) counts all events. Map-side partial
+  aggregation collapses repeated keys and failing rows before the shuffle, so a
+  key that holds a third of all rows is one row per task, and there is no join
+  and nothing data-sized to broadcast;
+* a second, result-sized aggregation turns the groups into counts: failing rows,
+  keys seen more than once, or child rows whose key no parent carried.
+
+Keys travel as exact text (a text column itself, otherwise JSON with explicit
+NULLs). Floating-point keys, whose text does not group like the numbers, fall
+back to a per-check aggregation, as do referential keys of different types.
 """
 
 from __future__ import annotations
@@ -203,58 +206,70 @@ def _exact_text_key(df: DataFrame, columns: Sequence[str]) -> Column | None:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
 
 
-def fused_key_checks(results: Sequence[CheckResult], table: Callable[[str], DataFrame],
-                     parent: Callable[[CheckResult], DataFrame]) -> tuple[DataFrame | None, list[CheckResult]]:
-    """Unique and referential results computed by one aggregation; returns (rows, results left over).
+def fused_checks(results: Sequence[CheckResult], table: Callable[[str], DataFrame],
+                 parent: Callable[[CheckResult], DataFrame]) -> tuple[DataFrame | None, list[CheckResult]]:
+    """All results computed by one aggregation; returns (rows, results left over).
 
-    Every result contributes (ordinal, key text, child rows, parent flag) rows from a
-    column-pruned scan; one group-by on (ordinal, key) with map-side partial
-    aggregation then serves all of them, and a second small aggregation turns
-    the groups into counts: repeated keys for unique, orphan child rows for
-    referential.
+    Every result contributes (ordinal, key text, child rows, parent flag) events,
+    and all events of one table come from one column-pruned scan: a row failing a
+    row-level check emits (ordinal, NULL); unique emits each row's key; a
+    referential result emits each non-NULL child key and each non-NULL parent key.
+    One group-by on (ordinal, key) with map-side partial aggregation serves every
+    result, and a second small aggregation turns the groups into counts: failing
+    rows, repeated keys, or orphan child rows.
     """
-    stacked, fused, left = [], [], []
+    roles: dict[int, tuple[DataFrame, list[Column]]] = {}  # per scanned DataFrame: its key events
+
+    def emit(df: DataFrame, ordinal: int, key: Column, child: int, keep: Column | None = None) -> None:
+        event = F.struct(F.lit(ordinal).alias("_o"), key.alias("_key"),
+                         F.lit(child).cast("bigint").alias("_child"), F.lit(child == 0).alias("_parent"))
+        roles.setdefault(id(df), (df, []))[1].append(event if keep is None else F.when(keep, event))
+
+    fused, left = [], []
     for r in results:
         check = r.check
         df = table(r.table_name)
-        if isinstance(check, Unique):
+        if is_row_level(check):
+            emit(df, r.ordinal, F.lit(None).cast("string"), 1, failure_condition(r))
+        elif isinstance(check, Unique):
             key = _exact_text_key(df, check.columns)
             if key is None:
                 left.append(r)
                 continue
-            stacked.append(df.select(F.lit(r.ordinal).alias("_o"), key.alias("_key"),
-                                     F.lit(1).cast("bigint").alias("_child"), F.lit(False).alias("_parent")))
+            emit(df, r.ordinal, key, 1)
         else:
             parent_df = parent(r)
             child_key = _exact_text_key(df, [check.column])
             if child_key is None or df.schema[check.column].dataType != parent_df.schema[check.ref_column].dataType:
                 left.append(r)
                 continue
-            parent_key = _exact_text_key(parent_df, [check.ref_column])
-            stacked.append(df.where(F.col(check.column).isNotNull()).select(
-                F.lit(r.ordinal).alias("_o"), child_key.alias("_key"),
-                F.lit(1).cast("bigint").alias("_child"), F.lit(False).alias("_parent")))
-            stacked.append(parent_df.where(F.col(check.ref_column).isNotNull()).select(
-                F.lit(r.ordinal).alias("_o"), parent_key.alias("_key"),
-                F.lit(0).cast("bigint").alias("_child"), F.lit(True).alias("_parent")))
+            emit(df, r.ordinal, child_key, 1, F.col(check.column).isNotNull())
+            emit(parent_df, r.ordinal, _exact_text_key(parent_df, [check.ref_column]), 0,
+                 F.col(check.ref_column).isNotNull())
         fused.append(r)
     if not fused:
         return None, left
-    events = stacked[0]
-    for part in stacked[1:]:
+    # One scan per table: every key role of the table becomes one array element, dropped when its filter fails.
+    scans = [df.select(F.explode(F.array_compact(F.array(*events))).alias("_e")).select("_e.*")
+             for df, events in roles.values()]
+    events = scans[0]
+    for part in scans[1:]:
         events = events.unionByName(part)
     groups = events.groupBy("_o", "_key").agg(F.sum("_child").alias("_rows"), F.max("_parent").alias("_has_parent"))
-    referential = [r.ordinal for r in fused if isinstance(r.check, Referential)]
-    is_ref = F.col("_o").isin(referential) if referential else F.lit(False)
-    failing = F.when(is_ref, F.when(~F.col("_has_parent"), F.col("_rows")).otherwise(F.lit(0)))
-    failing = failing.otherwise(F.when(F.col("_rows") > 1, F.lit(1)).otherwise(F.lit(0)))
+    def of_kind(kind) -> Column:
+        ordinals = [r.ordinal for r in fused if isinstance(r.check, kind)]
+        return F.col("_o").isin(ordinals) if ordinals else F.lit(False)
+
+    failing = (F.when(of_kind(Unique), F.when(F.col("_rows") > 1, F.lit(1)).otherwise(F.lit(0)))
+               .when(of_kind(Referential), F.when(~F.col("_has_parent"), F.col("_rows")).otherwise(F.lit(0)))
+               .otherwise(F.col("_rows")))
     per_check = groups.groupBy("_o").agg(F.sum(failing).cast("bigint").alias("fail_count"))
     meta = F.array(*[F.struct(F.lit(r.ordinal).cast("bigint").alias("ordinal"),
                               F.lit(r.table_name).alias("table_name"),
                               F.lit(r.check.check_type).alias("check_type"),
                               F.lit(r.detail).alias("detail"),
                               F.lit(r.check.severity).alias("severity")) for r in fused])
-    # Checks with no stacked rows (empty tables) still report a zero.
+    # Results with no events (nothing failed, or an empty table) still report a zero.
     zeros = per_check.sparkSession.range(1).select(F.inline(meta)).withColumn("_zero", F.lit(0).cast("bigint"))
     counted = zeros.join(per_check, zeros["ordinal"] == per_check["_o"], "left").select(
         "ordinal", "table_name", "check_type", "detail", "severity",
@@ -273,28 +288,11 @@ def check_results(
     """
     results = plan_results(entries)
     parts: list[DataFrame] = []
-    by_table: dict[str, list[CheckResult]] = {}
-    for r in results:
-        if is_row_level(r.check):
-            by_table.setdefault(r.table_name, []).append(r)
-    for name, rs in by_table.items():
-        fused = table(name).agg(*[F.count_if(failure_condition(r)).alias(f"r{r.ordinal}") for r in rs])
-        rows = F.inline(F.array(*[
-            F.struct(
-                F.lit(r.ordinal).cast("bigint").alias("ordinal"),
-                F.lit(r.table_name).alias("table_name"),
-                F.lit(r.check.check_type).alias("check_type"),
-                F.lit(r.detail).alias("detail"),
-                F.lit(r.check.severity).alias("severity"),
-                F.col(f"r{r.ordinal}").cast("bigint").alias("fail_count"),
-            ) for r in rs]))
-        parts.append(fused.select(rows))
-    key_results = [r for r in results if isinstance(r.check, (Unique, Referential))]
 
     def parent_of(r: CheckResult) -> DataFrame:
         return _parent_or_empty(table, r.check, table(r.table_name))
 
-    fused, left = fused_key_checks(key_results, table, parent_of) if key_results else (None, [])
+    fused, left = fused_checks(results, table, parent_of) if results else (None, [])
     if fused is not None:
         parts.append(fused)
     for r in left:
