@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.clean import clean
-from tidemark.operators.keys import broadcast_if_small
+from tidemark.operators.keys import BROADCAST_KEY_LIMIT
 from tidemark.operators.layout import clustered
 from tidemark.operators.watermark import WATERMARK_FLOOR
 from tidemark.plans.load import Warehouse, table_mark
@@ -116,9 +116,12 @@ class DailyWatermarkAppend:
                           if r["_day"] is not None}
             history, earlier = self._history()
             plan = plan_days(batch_days, history, earlier)
-            marks = broadcast_if_small(self.wh.spark.createDataFrame(
+            marks = self.wh.spark.createDataFrame(
                 [(dt.date.fromisoformat(d), m, first) for d, (m, first) in plan.items()],
-                "_day date, _mark string, _first boolean"))
+                "_day date, _mark string, _first boolean")
+            # The plan has one row per arrival day of this micro-batch, counted here on the driver.
+            if len(plan) <= BROADCAST_KEY_LIMIT:
+                marks = F.broadcast(marks)
             rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(marks, "_day")
             keep = F.col("_first") | (F.col(wm) > F.col("_mark").cast(batch.schema[wm].dataType))
             delta = rows.where(keep)
