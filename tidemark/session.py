@@ -39,8 +39,21 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tidemark/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
 def enable_adaptive(spark: SparkSession) -> None:
-    """Turn on adaptive execution: runtime broadcast of small join sides, skew splits, coalescing."""
+    """Turn on adaptive execution: runtime broadcast of small join sides, skew splits, coalescing.
+
+    When the session sets no initial shuffle partition count, shuffles start with
+    four partitions per core of the cluster and adaptive execution coalesces them
+    to its advisory size. A whole-table key shuffle on a large cluster then gets
+    partitions that fit in memory instead of ``spark.sql.shuffle.partitions``
+    huge ones, while small inputs still end up in a few partitions.
+    """
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
                 "spark.sql.adaptive.coalescePartitions.enabled"):
         spark.conf.set(key, "true")
+    if spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        per_core = 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(INITIAL_PARTITIONS, str(max(per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))))
