@@ -42,3 +42,21 @@ def test_one_partition_for_a_mid_sized_input_still_shuffles(spark):
     assert "exchange singlepartition" in out._jdf.queryExecution().executedPlan().toString().lower()
     (part,) = [p for p in _partitions(out) if p]
     assert part == sorted(part) and len(part) == 100
+
+
+def test_enable_adaptive_keeps_an_initial_partition_count_the_session_set(spark):
+    from tidemark.session import INITIAL_PARTITIONS, enable_adaptive
+
+    before = spark.conf.get(INITIAL_PARTITIONS, None)
+    try:
+        spark.conf.set(INITIAL_PARTITIONS, "77")
+        enable_adaptive(spark)
+        assert spark.conf.get(INITIAL_PARTITIONS) == "77"
+        spark.conf.unset(INITIAL_PARTITIONS)
+        enable_adaptive(spark)
+        assert int(spark.conf.get(INITIAL_PARTITIONS)) >= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        if before is None:
+            spark.conf.unset(INITIAL_PARTITIONS)
+        else:
+            spark.conf.set(INITIAL_PARTITIONS, before)
