@@ -30,10 +30,13 @@ def test_single_file_layout_sorts_without_shuffle(spark):
     assert part == sorted(part)
 
 
-def test_append_layout_leaves_partition_count_to_the_session(spark):
-    df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id int, day int")
-    plan = clustered(df, "day")._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+def test_append_layout_rebalances_and_sorts_each_file(spark):
+    df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id int, day int").repartition(3)
+    out = clustered(df, "day")
+    plan = out._jdf.queryExecution().executedPlan().toString().lower()
+    assert "rebalance" in plan and "rangepartitioning" not in plan
+    parts = [p for p in _partitions(out) if p]
+    assert all(p == sorted(p) for p in parts) and sum(len(p) for p in parts) == 50
 
 
 def test_one_partition_for_a_mid_sized_input_still_shuffles(spark):

@@ -8,8 +8,10 @@ cluster value holds a large share of the rows (one market, one busy day), the
 range partitioner can still split it over many tasks instead of sending it to
 one (only the copies of one id stay together).
 A full rebuild sizes its partition count from the input's bytes, so files stay
-near ``TARGET_FILE_BYTES`` whatever the table's size; appends (small deltas)
-leave the count to the session so adaptive execution coalesces small outputs.
+near ``TARGET_FILE_BYTES`` whatever the table's size. Appends skip the sampling
+pass that range partitioning needs: they rebalance on the cluster column, and
+adaptive execution sizes the partitions (splitting a hot value's partition)
+before each is sorted, so every appended file is still sorted by the column.
 """
 
 from __future__ import annotations
@@ -44,14 +46,18 @@ def clustered(df: DataFrame, column: str | None, spread_by: str | None = None,
 
     ``spread_by`` defaults to the first column, the table's id in every spec here.
     ``partitions`` fixes the partition count (full rebuilds); 0 writes one sorted
-    file without a shuffle (small inputs); None leaves the count to the session
-    and adaptive coalescing.
+    file without a shuffle (small inputs); None rebalances on ``column`` and lets
+    adaptive execution size the partitions (appends).
     """
     if partitions == 0:
         single = df.coalesce(1)
         return single.sortWithinPartitions(F.col(column).asc_nulls_first()) if column else single
     if not column:
         return df if partitions is None else df.repartition(partitions)
+    if partitions is None:
+        # Appends: one pass, no sampling; adaptive execution merges small partitions and
+        # splits skewed ones (a hot cluster value) to its advisory size.
+        return df.hint("rebalance", column).sortWithinPartitions(F.col(column).asc_nulls_first())
     keys = [F.col(column).asc_nulls_first(), F.xxhash64(F.col(spread_by or df.columns[0]))]
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(F.col(column).asc_nulls_first())
