@@ -19,6 +19,7 @@ from tidemark.spec import (
     TableSpec,
     Unique,
     select_tables,
+    specs_from_yaml,
     table_spec_from_dict,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "TableSpec",
     "Unique",
     "select_tables",
+    "specs_from_yaml",
     "table_spec_from_dict",
 ]
