@@ -166,3 +166,11 @@ def test_compaction_keeps_every_row(spark, scratch):
     assert log.compact() == 4
     assert len(log.store.segments(log.name)) == 1
     assert sorted(tuple(r) for r in log.read().collect()) == before
+
+
+def test_log_compacts_itself_past_the_segment_threshold(spark, scratch):
+    log = AuditLog(TableStore(spark, scratch), compact_after=3)
+    for i in range(5):
+        log.append(LoadRecord(f"b{i}", "T", "incremental", i))
+    assert len(log.store.segments(log.name)) <= 3
+    assert sorted(r.ROWS_LOADED for r in log.read().collect()) == [0, 1, 2, 3, 4]

@@ -71,10 +71,11 @@ class LoadRecord:
 class AuditLog:
     """The audit table inside a :class:`TableStore`."""
 
-    def __init__(self, store: TableStore, name: str = AUDIT_TABLE):
+    def __init__(self, store: TableStore, name: str = AUDIT_TABLE, compact_after: int = 256):
         self.store = store
         self.spark: SparkSession = store.spark
         self.name = name
+        self.compact_after = compact_after
 
     def ensure(self) -> None:
         """Create the log with its twelve columns when missing; never touch existing rows."""
@@ -120,6 +121,8 @@ class AuditLog:
         records = [records] if isinstance(records, LoadRecord) else list(records)
         self.ensure()
         self.store.append(self.name, self._frame(records), tag="audit", conform=False)
+        if len(self.store.segments(self.name)) > self.compact_after:
+            self.compact()
         return [r.audit_id for r in records]
 
     def rows(self, audit_ids: Sequence[str]) -> DataFrame:
@@ -133,8 +136,9 @@ class AuditLog:
     def compact(self) -> int:
         """Rewrite the log's many one-row segments as one segment; returns the rows kept.
 
-        Appends add one small segment per load, so a long-lived log is compacted
-        from time to time (marking failures also rewrites it). The rows written
-        are exactly the rows read, and the swap is atomic like any replace.
+        Appends add one small segment per load, so the log compacts itself once it
+        holds more than ``compact_after`` segments (marking failures also rewrites
+        it). The rows written are exactly the rows read, and the swap is atomic
+        like any replace.
         """
         return self.store.replace(self.name, self.read(), tag="compact")
