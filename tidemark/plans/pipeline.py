@@ -67,8 +67,8 @@ def report_frame(wh: Warehouse, specs: Sequence[TableSpec], tables=None) -> Data
 
 
 def materialize_report(wh: Warehouse, report: DataFrame) -> DataFrame:
-    """Run every check once; the report has one row per configured check result."""
-    rows = report.collect()
+    """Run every check once; the report has one row per configured check result, in result order."""
+    rows = sorted(report.collect(), key=lambda r: r["ordinal"])
     return wh.spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
