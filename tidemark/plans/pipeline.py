@@ -102,9 +102,12 @@ def check_and_gate(wh: Warehouse, specs: Sequence[TableSpec], ctx: RunContext, t
 
 
 def run(wh: Warehouse, specs: Sequence[TableSpec], ctx: RunContext, tables=None,
-        raise_on_failure: bool = True) -> RunResult:
-    """Load, check and gate the selected tables; see the module docstring."""
-    loads = run_loads(wh, specs, ctx, tables)
+        raise_on_failure: bool = True, sources: Mapping[str, DataFrame] | None = None) -> RunResult:
+    """Load, check and gate the selected tables; see the module docstring.
+
+    ``sources`` optionally supplies a raw DataFrame per table name instead of the raw zone.
+    """
+    loads = run_loads(wh, specs, ctx, tables, sources)
     try:
         result = check_and_gate(wh, specs, ctx, tables, raise_on_failure)
     except QualityGateError as exc:
