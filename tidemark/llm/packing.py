@@ -10,6 +10,7 @@ pieces of each length and hands every one its place.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,36 +24,80 @@ from tidemark.llm.text import ship_library, written
 
 END_ID = 1
 CAPACITY = 4096
-#: Words whose ids a worker keeps; when full it starts anew, which costs time and changes nothing.
-CACHED_WORDS = 200_000
+#: Words whose ids a worker keeps. Frequent words come early; those met once it is full are encoded each time.
+CACHED_WORDS = 500_000
+#: Marks that the tokenizer splits off the word before them, in one run.
+PUNCTUATION = ",.;:!?#$%&*+-/=)]}|~"
 PIECE_TYPE = "piece int, start long, length long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition), {}
+def _byte_letters() -> dict[int, str]:
+    """The letters by which byte-level vocabularies write bytes: printable ones as they are, the rest from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return {b: chr(b if b in plain else next(rest)) for b in range(256)}
 
 
-def encode(texts: list[str], definition: str) -> list[bytes]:
-    """Token ids of each text as little-endian 32-bit numbers.
+class WordEncoder:
+    """Token ids of texts, word by word, with most words looked up.
 
-    The tokenizer must split at white space and drop it, so that a text's ids are those
-    of its words one after another, and most words are looked up rather than encoded.
+    It is for byte-level tokenizers that lower-case, drop white space and split words between letters
+    and other characters. A text's ids are then those of its words one after another. Words of Latin
+    letters, also with punctuation behind, go straight to the vocabulary's merges, which takes
+    a fraction of the time; all others go through the whole tokenizer.
     """
-    tokenizer, known = _tokenizer(definition)
-    split = [text.encode("utf-8", "replace").split() for text in texts]
-    missing = list({w for words in split for w in words if w not in known})
-    if len(known) + len(missing) > CACHED_WORDS:
-        known.clear()
-        missing = list({w for words in split for w in words})
-    for k in range(0, len(missing), 20_000):
-        part = missing[k:k + 20_000]
-        for w, e in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _byte_letters()
+        self.known: dict[bytes, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        others = []
+        for w in words:
+            text = w.decode().lower()
+            stem = text.rstrip(PUNCTUATION)
+            if stem.isalpha() and max(stem) < "\u0250":
+                end = text[len(stem):]
+                if end not in self.marks:
+                    self.marks[end] = self._whole([end])[0]
+                merged = self.merge(stem.encode().decode("latin-1").translate(self.letters))
+                yield w, array("I", [t.id for t in merged]).tobytes() + self.marks[end]
+            else:
+                others.append(w)
+        yield from zip(others, self._whole([w.decode() for w in others]))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit numbers."""
+        raw = [text.encode("utf-8", "replace") for text in texts]
+        # Special tokens keep their case, and start with these two characters.
+        split = [(t if b"<|" in t else t.lower()).split() for t in raw]
+        known = self.known
+        ids = [list(map(known.get, words)) for words in split]
+        holes = [k for k, found in enumerate(ids) if None in found]
+        missing = list({w for k in holes for w, found in zip(split[k], ids[k]) if found is None})
+        new: dict[bytes, bytes] = {}
+        for k in range(0, len(missing), 20_000):
+            new.update(self._encode_words(missing[k:k + 20_000]))
+        for k in holes:
+            ids[k] = [new[w] if found is None else found for w, found in zip(split[k], ids[k])]
+        if len(known) < CACHED_WORDS:
+            known.update(new)
+        return [b"".join(found) for found in ids]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process."""
+    return WordEncoder(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id",
@@ -71,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", key:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 rows = []
-                for name, ids in zip(part["key"], encode(part["text"].tolist(), definition)):
+                for name, ids in zip(part["key"], word_encoder(definition).encode(part["text"].tolist())):
                     ids += end
                     rows += [(name, k, k * capacity, len(ids[k * width:(k + 1) * width]) // 4, ids[k * width:(k + 1) * width])
                              for k in range(-(-len(ids) // width))]
