@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.text import ship_library, written
+from tidemark.llm.url_filter import bloom_blocks, may_be_listed
 
 CACHED_WORDS = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +41,7 @@ class Similarity:
     rows: int = 5
     batch: int = 20
     miss_probability: float = 1e-6
-    block: int = 1000
+    block: int = 500
 
     @property
     def hashes(self) -> int:
@@ -137,6 +138,12 @@ def _table(column: pd.Series, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(map(bytes, column)), np.uint32).reshape(len(column), width)
 
 
+def similar(x: np.ndarray, y: np.ndarray, rule: Similarity) -> bool:
+    """Whether two full shingle sets reach the similarity."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= rule.percent * (len(x) + len(y) - common)
+
+
 def _describe(docs: DataFrame, rule: Similarity) -> DataFrame:
     """``id``, ``n_shingles``, ``same`` (equal for equal sets) and the ``signature`` of every row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,7 +173,14 @@ def _prune(pairs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
             .mapInPandas(run, "a long, b long"))
 
 
-def _verify(spark: SparkSession, pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+def _texts(spark: SparkSession, docs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Texts of the documents in shared buckets; a Bloom filter keeps most others out of the shuffle."""
+    needed = written(spark, buckets.select("id").distinct(), "candidates")
+    blocks = bloom_blocks(needed, "id")
+    return written(spark, docs.where(may_be_listed(F.col("id"), blocks)).join(needed, "id", "left_semi"), "candidate-texts")
+
+
+def _verify(spark: SparkSession, pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last: tuple[int | None, np.ndarray] = (None, np.empty(0))
@@ -175,44 +189,55 @@ def _verify(spark: SparkSession, pairs: DataFrame, docs: DataFrame, rule: Simila
             for a, x, y in zip(p["a"], p["x"], p["y"]):
                 if last[0] != a:
                     last = a, shingle_set(x, rule.shingle_words)
-                other = shingle_set(y, rule.shingle_words)
-                common = len(np.intersect1d(last[1], other, assume_unique=True))
-                keep.append(100 * common >= rule.percent * (len(last[1]) + len(other) - common))
+                keep.append(similar(last[1], shingle_set(y, rule.shingle_words), rule))
             yield p.loc[keep, ["a", "b"]]
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = written(spark, docs.join(needed, "id", "left_semi"), "candidate-texts")
     return written(spark, pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b")
                    .join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a")
                    .mapInPandas(run, "a long, b long"), "verified-links")
 
 
-def _open_pairs(buckets: DataFrame, nodes: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs that stay similar enough within buckets whose other members lie in several components."""
+def _open_links(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
+    """Links between components that meet in a bucket apart from its smallest member.
+
+    Pairs are pruned and verified where their blocks meet, so only links leave the task.
+    """
     steps = least_matches(rule)
     rest = buckets.where("id <> pivot").join(groups, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component"))
+        "bucket", "band", "id", F.coalesce("component", "id").alias("component"))
     mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     # Each block of a bucket meets every other block once, each pair of blocks in a task group of its own.
     dealt = (rest.join(mixed.where("low <> high"), "bucket")
              .withColumn("blocks", F.ceil(F.col("n") / rule.block).cast("int"))
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .select("bucket", "id", "component", "block",
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("bucket", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-             .join(nodes.select("id", "signature"), "id"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", "band", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+             .join(nodes.select("id", "signature", "n_shingles"), "id").join(texts, "id"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
-        left, right = rows[rows["block"] == i], rows[rows["block"] == j]
-        x, y = _table(left["signature"], rule.hashes), _table(right["signature"], rule.hashes)
-        a, b, cx, cy = left["id"].to_numpy(), right["id"].to_numpy(), left["component"].to_numpy(), right["component"].to_numpy()
+        i, j, band = rows["i"].iloc[0], rows["j"].iloc[0], rows["band"].iloc[0]
+        rows = rows.sort_values("id")
+        side, ids, component = rows["block"].to_numpy(), rows["id"].to_numpy(), rows["component"].to_numpy().copy()
+        size, texts_, s = rows["n_shingles"].to_numpy(), rows["text"].tolist(), _table(rows["signature"], rule.hashes)
+        sets: dict[int, np.ndarray] = {}
+
+        def full(k: int) -> np.ndarray:
+            if k not in sets:
+                sets[k] = shingle_set(texts_[k], rule.shingle_words)
+            return sets[k]
         found = []
-        for k in range(len(x)):
-            others = np.flatnonzero((cy != cx[k]) & ((b > a[k]) if i == j else True))
-            if len(others):
-                hit = others[stay(np.broadcast_to(x[k], (len(others), rule.hashes)), y[others], steps)]
-                found += [(min(a[k], c), max(a[k], c)) for c in b[hit]]
+        for k in np.flatnonzero(side == i):
+            near = 100 * np.minimum(size, size[k]) >= rule.percent * np.maximum(size, size[k])
+            others = np.flatnonzero((side == j) & (component != component[k]) & near & ((ids > ids[k]) if i == j else True))
+            if not len(others):
+                continue
+            others = others[stay(np.broadcast_to(s[k], (len(others), rule.hashes)), s[others], steps)]
+            # A pair that shares several bands is verified in the first of them.
+            before = (s[others, :band * rule.rows] == s[k, :band * rule.rows]).reshape(len(others), band, rule.rows)
+            for o in others[~before.all(2).any(1)]:
+                if component[o] != component[k] and similar(full(k), full(o), rule):
+                    found.append((ids[k], ids[o]))
+                    component[component == component[o]] = component[k]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
@@ -228,19 +253,20 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, rule: Similarity
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = written(spark, _describe(docs, rule), "signatures")
     nodes = written(spark, described.where("n_shingles > 0 and id is not null").groupBy("same").agg(
-        F.min("id").alias("id"), F.first("signature").alias("signature")), "shingle-classes")
+        F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "shingle-classes")
 
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 4 * rule.rows * k + 1, 4 * rule.rows)) for k in range(rule.bands)])
-    banded = nodes.select("id", F.explode(bands).alias("bucket"))
+    banded = nodes.select("id", F.posexplode(bands).alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last")
     buckets = written(spark, banded.join(shared.select("bucket", "pivot"), "bucket"), "buckets")
+    texts = _texts(spark, docs, buckets)
 
     pairs = buckets.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verify(spark, written(spark, _prune(pairs, nodes, rule), "candidate-pairs"), docs, rule)
+    links = _verify(spark, _prune(pairs, nodes, rule), texts, rule)
     groups = written(spark, components(spark, links), "groups")
-    more = written(spark, _open_pairs(buckets, nodes, groups, rule), "open-pairs")
+    more = written(spark, _open_links(buckets, nodes, texts, groups, rule), "open-links")
     if not more.isEmpty():
-        groups = written(spark, components(spark, links.unionAll(_verify(spark, more, docs, rule))), "groups")
+        groups = written(spark, components(spark, links.unionAll(more)), "groups")
 
     named = nodes.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("same").alias("class"), F.coalesce("component", "id").alias("component_id"))
