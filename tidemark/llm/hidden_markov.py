@@ -65,7 +65,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 seen.update(text.encode("utf-8", "replace").lower().split())
-                if len(seen) > 400_000:
+                if len(seen) > 250_000:
                     yield flush()
             texts += len(batch)
         yield flush()
@@ -121,7 +121,7 @@ def encode(docs: DataFrame, vocabulary, schema: str = "") -> DataFrame:
                     out.append((row, name, train, len(codes), len(head), v.log_count[head].sum(),
                                 v.log_share[head].sum() - v.log_total[ending].sum(), symbols.tobytes(), rest))
                     row += 1
-                    if len(known) > 400_000:
+                    if len(known) > 250_000:
                         known.clear()
                 yield pd.DataFrame(out, columns=[f.split()[0] for f in fields.split(", ")])
     return docs.mapInPandas(run, fields)
@@ -266,8 +266,15 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, text: st
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts = written(spark, count_words(rows.where("train")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    order = [F.col("word") != END, F.desc("n"), "word"]
-    head = [tuple(r) for r in counts.orderBy(*order).limit(shape.looked_up_words).select("word", "ending", "n").collect()]
+    # How many words occur how often tells from which count on all words fit the looked-up part.
+    fits, least = 0, 1
+    for n, words in sorted(map(tuple, counts.where(F.col("word") != END).groupBy("n").count().collect()), reverse=True):
+        fits += words
+        if fits > shape.looked_up_words:
+            least = n + 1
+            break
+    head = [tuple(r) for r in counts.where((F.col("n") >= least) | (F.col("word") == END)).select("word", "ending", "n").collect()]
+    head.sort(key=lambda r: (r[0] != END, -r[2], r[0]))
     head = head or [(END, 0, 0)]
     endings = {r[0]: [r[1], r[2]] for r in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()}
     for _, e, n in head[:shape.symbol_words]:
