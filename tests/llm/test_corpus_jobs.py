@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import html_extraction, packing, personal_data, toxicity
 from tidemark.llm.hidden_markov import Shape, score_texts
 from tidemark.llm.mixing import mix, route, source_targets
-from tidemark.llm.near_duplicates import Similarity, find_near_duplicates, keep_one
+from tidemark.llm.near_duplicates import Similarity, common_shingles, find_near_duplicates, keep_one
 from tidemark.llm.nearest_vectors import nearest
 from tidemark.llm.quality_rules import judge_documents
 from tidemark.llm.queries import tokenizer_path
@@ -94,6 +94,15 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r.component_id for r in find_near_duplicates(spark, made, Similarity(3, 85, block=4)).collect()} == {0}
 
 
+def test_shared_shingles_of_many_pairs_equal_those_of_few():
+    draw = np.random.default_rng(11)
+    sets = [np.unique(draw.integers(0, 60, 40).astype(np.uint64)) for _ in range(12)]
+    x, y = np.triu_indices(12, 1)
+    want = [len({*sets[a].tolist()} & {*sets[b].tolist()}) for a, b in zip(x, y)]
+    assert common_shingles(sets, x, y).tolist() == want
+    assert [common_shingles(sets, x[k:k + 1], y[k:k + 1])[0] for k in range(len(x))] == want
+
+
 def test_language_model_counts_and_beats_word_frequencies(spark, docs, texts, empty):
     shape = Shape(states=2, start_texts=50, start_rounds=5, rounds=1)
     scored = {r.doc_id: r for r in score_texts(spark, docs, F.col("doc_id") != 5, shape=shape).collect()}

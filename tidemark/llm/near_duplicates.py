@@ -144,6 +144,31 @@ def similar(x: np.ndarray, y: np.ndarray, rule: Similarity) -> bool:
     return 100 * common >= rule.percent * (len(x) + len(y) - common)
 
 
+def common_shingles(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many shingles the sets numbered ``x`` and ``y`` share, pair by pair.
+
+    For many pairs among few sets, products of membership matrices count them all at once.
+    """
+    if not len(x):
+        return np.empty(0, np.int64)
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.cumsum(n > 1) - 1
+    columns = int(shared[-1]) + 1
+    if len(x) * 100_000 < columns * len(sets) ** 2:
+        return np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(x, y)])
+    owner, keep = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), n[column] > 1
+    owner, column = owner[keep], shared[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, columns, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        member = np.zeros((len(sets), 4096), np.float32)
+        member[owner[part], column[part] - start] = 1
+        total += member @ member.T
+    return total[x, y].astype(np.int64)
+
+
 def _describe(docs: DataFrame, rule: Similarity) -> DataFrame:
     """``id``, ``n_shingles``, ``same`` (equal for equal sets) and the ``signature`` of every row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,25 +244,25 @@ def _open_links(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, groups:
         rows = rows.sort_values("id")
         side, ids, component = rows["block"].to_numpy(), rows["id"].to_numpy(), rows["component"].to_numpy().copy()
         size, texts_, s = rows["n_shingles"].to_numpy(), rows["text"].tolist(), _table(rows["signature"], rule.hashes)
-        sets: dict[int, np.ndarray] = {}
-
-        def full(k: int) -> np.ndarray:
-            if k not in sets:
-                sets[k] = shingle_set(texts_[k], rule.shingle_words)
-            return sets[k]
-        found = []
+        left, right = [], []
         for k in np.flatnonzero(side == i):
             near = 100 * np.minimum(size, size[k]) >= rule.percent * np.maximum(size, size[k])
             others = np.flatnonzero((side == j) & (component != component[k]) & near & ((ids > ids[k]) if i == j else True))
-            if not len(others):
-                continue
-            others = others[stay(np.broadcast_to(s[k], (len(others), rule.hashes)), s[others], steps)]
-            # A pair that shares several bands is verified in the first of them.
-            before = (s[others, :band * rule.rows] == s[k, :band * rule.rows]).reshape(len(others), band, rule.rows)
-            for o in others[~before.all(2).any(1)]:
-                if component[o] != component[k] and similar(full(k), full(o), rule):
-                    found.append((ids[k], ids[o]))
-                    component[component == component[o]] = component[k]
+            if len(others):
+                others = others[stay(np.broadcast_to(s[k], (len(others), rule.hashes)), s[others], steps)]
+                # A pair that shares several bands is verified in the first of them.
+                before = (s[others, :band * rule.rows] == s[k, :band * rule.rows]).reshape(len(others), band, rule.rows)
+                others = others[~before.all(2).any(1)]
+                left.append(np.full(len(others), k))
+                right.append(others)
+        x, y = (np.concatenate([np.empty(0, np.int64), *side_]) for side_ in (left, right))
+        used, at = np.unique(np.concatenate([x, y]), return_inverse=True)
+        common = common_shingles([shingle_set(texts_[k], rule.shingle_words) for k in used], at[:len(x)], at[len(x):])
+        found = []
+        for k in np.flatnonzero(100 * common >= rule.percent * (size[x] + size[y] - common)):
+            if component[x[k]] != component[y[k]]:
+                found.append((ids[x[k]], ids[y[k]]))
+                component[component == component[y[k]]] = component[x[k]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
