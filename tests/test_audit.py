@@ -168,9 +168,15 @@ def test_compaction_keeps_every_row(spark, scratch):
     assert sorted(tuple(r) for r in log.read().collect()) == before
 
 
-def test_log_compacts_itself_past_the_segment_threshold(spark, scratch):
-    log = AuditLog(TableStore(spark, scratch), compact_after=3)
-    for i in range(5):
-        log.append(LoadRecord(f"b{i}", "T", "incremental", i))
-    assert len(log.store.segments(log.name)) <= 3
-    assert sorted(r.ROWS_LOADED for r in log.read().collect()) == [0, 1, 2, 3, 4]
+def test_duration_does_not_depend_on_the_session_time_zone(spark, scratch):
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        log = AuditLog(TableStore(spark, scratch))
+        # The clocks of that zone change between these two times.
+        log.append(LoadRecord("b", "T", "full_refresh", 1, started_at=dt.datetime(2025, 3, 9, 1, 59), completed_at=dt.datetime(2025, 3, 9, 3, 1)))
+        assert float(log.read().first()["DURATION_SECONDS"]) == 3720
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

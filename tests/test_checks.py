@@ -160,3 +160,10 @@ def test_referential_with_different_key_types_falls_back(spark):
     parent = spark.createDataFrame([(1,)], "k bigint")
     out = counts(spark, {"C": child, "P": parent}, [("C", Referential("k", "P", "k"))])
     assert out == [("k -> P.k", 2, "WARN")]
+
+
+def test_times_a_microsecond_apart_are_different_keys(spark):
+    df = spark.sql("SELECT timestamp_ntz'2025-01-01 00:00:00.000001' AS t, 1 AS k "
+                   "UNION ALL SELECT timestamp_ntz'2025-01-01 00:00:00.000002', 1")
+    found = counts(spark, {"T": df}, [("T", Unique(("t",), "error")), ("T", Unique(("t", "k"), "error"))])
+    assert [n for _, n, _ in found] == [0, 0]

@@ -29,7 +29,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tidemark.spec import (
     AcceptedValues,
@@ -203,7 +212,10 @@ def _exact_text_key(df: DataFrame, columns: Sequence[str]) -> Column | None:
         return None
     if len(columns) == 1 and isinstance(types[0], StringType):
         return F.col(columns[0])
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    # JSON would cut times to milliseconds; their plain text keeps every microsecond.
+    timed = [isinstance(t, (TimestampType, TimestampNTZType)) for t in types]
+    values = [F.col(c).cast("string").alias(c) if t else F.col(c) for c, t in zip(columns, timed)]
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
 def fused_checks(results: Sequence[CheckResult], table: Callable[[str], DataFrame],

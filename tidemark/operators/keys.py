@@ -7,28 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.checks import orphan_key_counts
 
-# Largest key set joined by broadcast; bigger sets use a shuffle join, where
-# adaptive execution splits skewed partitions.
-BROADCAST_KEY_LIMIT = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its counted rows are within ``limit``, else unchanged.
-
-    Meant for aggregates whose size is bounded by a key count (one row per table,
-    per day, per repeated id); the count is the proof of the bound.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi",
-                   limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys`` (NULL matches NULL).
 
-    The key set is broadcast only when its counted size is within ``limit``;
-    otherwise the join shuffles and adaptive execution splits skewed partitions.
+    Adaptive execution picks the join from the real sizes and splits skewed partitions.
     """
-    keys = broadcast_if_small(keys.select(F.col(key).alias("_k")), limit)
+    keys = keys.select(F.col(key).alias("_k"))
     return df.join(keys, df[key].eqNullSafe(keys["_k"]), how)
 
 

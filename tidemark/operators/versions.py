@@ -22,7 +22,8 @@ def current_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
     each key's history.
     """
     newest = df.groupBy(key).agg(F.max(order_col).alias("_newest"))
-    rows = df.distinct()
-    joined = rows.join(newest, rows[key].eqNullSafe(newest[key]))
-    keep = F.col("_newest").isNull() | (rows[order_col] == F.col("_newest"))
-    return joined.where(keep).select(*[rows[c] for c in df.columns])
+    newest = newest.withColumnRenamed(key, "_key")
+    joined = df.join(newest, df[key].eqNullSafe(newest["_key"]))
+    keep = F.col("_newest").isNull() | (df[order_col] == F.col("_newest"))
+    # Old versions are gone before whole rows are shuffled to drop copies.
+    return joined.where(keep).select(*[df[c] for c in df.columns]).distinct()

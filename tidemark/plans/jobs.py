@@ -10,6 +10,7 @@ batch 'b-0001', source system 'PMS', run clock 2026-01-15 06:00 UTC.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tidemark.plans.domain import INSPECTION, LEASE, PROPERTY, RESIDENT, SPECS,
 from tidemark.plans.load import UnresolvedWatermark, Warehouse, load_table
 from tidemark.plans.pipeline import (
     QualityGateError,
+    apply_gate,
     check_and_gate,
     materialize_report,
     report_frame,
@@ -80,7 +82,8 @@ def _raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
 
 def _raw_checks(spark: SparkSession, raw_dir: str, entries) -> DataFrame:
     zone = RawZone(spark, raw_dir)
-    report = check_results(entries, zone.table, spark)
+    # One DataFrame per table, so that its checks share one scan.
+    report = check_results(entries, functools.lru_cache(maxsize=None)(zone.table), spark)
     return report.select("table_name", "check_type", "detail", "fail_count")
 
 
@@ -230,7 +233,12 @@ def quality_gate_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The tables failing an error-severity check and the run summary that marks them."""
     wh = warehouse(spark, raw_dir, "quality-gate")
     run_loads(wh, SPECS, nightly())
-    return quality_gate(materialize_report(wh, report_frame(wh, SPECS)))
+    report = materialize_report(wh, report_frame(wh, SPECS))
+    try:
+        apply_gate(wh, report, nightly())
+    except QualityGateError:
+        pass
+    return quality_gate(report)
 
 
 def quality_report_selected_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -71,11 +71,10 @@ class LoadRecord:
 class AuditLog:
     """The audit table inside a :class:`TableStore`."""
 
-    def __init__(self, store: TableStore, name: str = AUDIT_TABLE, compact_after: int = 256):
+    def __init__(self, store: TableStore, name: str = AUDIT_TABLE):
         self.store = store
         self.spark: SparkSession = store.spark
         self.name = name
-        self.compact_after = compact_after
 
     def ensure(self) -> None:
         """Create the log with its twelve columns when missing; never touch existing rows."""
@@ -103,9 +102,11 @@ class AuditLog:
             "AUDIT_ID string, BATCH_ID string, TABLE_NAME string, LOAD_STRATEGY string, ROWS_LOADED bigint, "
             "PIPELINE_STATUS string, ERROR_MESSAGE string, STARTED_AT timestamp_ntz, "
             "COMPLETED_AT timestamp_ntz, LOADED_BY string, INVOCATION_ID string")
-        seconds = (F.unix_micros(F.col("COMPLETED_AT").cast("timestamp"))
-                   - F.unix_micros(F.col("STARTED_AT").cast("timestamp"))) / F.lit(1_000_000)
-        return raw.select(
+        # The difference of wall-clock times is an interval that no time zone changes.
+        took = F.col("COMPLETED_AT") - F.col("STARTED_AT")
+        seconds = F.extract(F.lit("DAY"), took) * 86400 + F.extract(F.lit("HOUR"), took) * 3600 \
+            + F.extract(F.lit("MINUTE"), took) * 60 + F.extract(F.lit("SECOND"), took)
+        return raw.coalesce(1).select(
             "AUDIT_ID", "BATCH_ID", "TABLE_NAME", "LOAD_STRATEGY",
             F.coalesce("ROWS_LOADED", F.lit(0).cast("bigint")).alias("ROWS_LOADED"),
             F.coalesce("PIPELINE_STATUS", F.lit("SUCCESS")).alias("PIPELINE_STATUS"),
@@ -121,8 +122,6 @@ class AuditLog:
         records = [records] if isinstance(records, LoadRecord) else list(records)
         self.ensure()
         self.store.append(self.name, self._frame(records), tag="audit", conform=False)
-        if len(self.store.segments(self.name)) > self.compact_after:
-            self.compact()
         return [r.audit_id for r in records]
 
     def rows(self, audit_ids: Sequence[str]) -> DataFrame:
@@ -136,9 +135,7 @@ class AuditLog:
     def compact(self) -> int:
         """Rewrite the log's many one-row segments as one segment; returns the rows kept.
 
-        Appends add one small segment per load, so the log compacts itself once it
-        holds more than ``compact_after`` segments (marking failures also rewrites
-        it). The rows written are exactly the rows read, and the swap is atomic
-        like any replace.
+        Only on request, and while no other process writes the log: rows that one
+        appends during the rewrite would be lost.
         """
         return self.store.replace(self.name, self.read(), tag="compact")

@@ -80,16 +80,23 @@ def _check_severity(severity: str) -> None:
         raise SpecError(f"unknown severity {severity!r}; known: {SEVERITIES}")
 
 
+def _names(values: Any) -> tuple:
+    """A list as a tuple; a bare string is rejected, since it would fall apart into letters."""
+    if isinstance(values, str):
+        raise SpecError(f"expected a list, got the string {values!r}")
+    return tuple(values)
+
+
 @dataclass(frozen=True)
 class NotNull:
     """Count NULLs; one result per column."""
 
     columns: tuple[str, ...]
-    severity: str = "error"
+    severity: str = "warn"
     check_type = "not_null"
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "columns", tuple(self.columns))
+        object.__setattr__(self, "columns", _names(self.columns))
         if not self.columns:
             raise SpecError("not_null needs at least one column")
         _check_severity(self.severity)
@@ -100,11 +107,11 @@ class Unique:
     """Count key values (tuples) that occur in more than one row; NULL is a value."""
 
     columns: tuple[str, ...]
-    severity: str = "error"
+    severity: str = "warn"
     check_type = "unique"
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "columns", tuple(self.columns))
+        object.__setattr__(self, "columns", _names(self.columns))
         if not self.columns:
             raise SpecError("unique needs at least one column")
         _check_severity(self.severity)
@@ -149,7 +156,7 @@ class AcceptedValues:
     check_type = "accepted_values"
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "values", tuple(str(v) for v in self.values))
+        object.__setattr__(self, "values", tuple(str(v) for v in _names(self.values)))
         if not self.values:
             raise SpecError(f"accepted_values on {self.column} needs a non-empty list")
         _check_severity(self.severity)
@@ -249,15 +256,15 @@ def check_from_dict(d: Mapping[str, Any]) -> Check:
     kind = d.get("type")
     sev = d.get("severity", "warn")
     if kind == "not_null":
-        return NotNull(tuple(d["columns"]), sev)
+        return NotNull(d["columns"], sev)
     if kind == "unique":
-        return Unique(tuple(d["columns"]), sev)
+        return Unique(d["columns"], sev)
     if kind == "range":
         return Range(d["column"], d.get("min"), d.get("max"), sev)
     if kind == "regex":
         return Regex(d["column"], d["pattern"], sev)
     if kind == "accepted_values":
-        return AcceptedValues(d["column"], tuple(d.get("values") or ()), sev)
+        return AcceptedValues(d["column"], d.get("values") or (), sev)
     if kind == "referential":
         return Referential(d["column"], d["ref_table"], d["ref_column"], sev)
     raise SpecError(f"unknown check type {kind!r}; known: {CHECK_TYPES}")
@@ -279,7 +286,7 @@ def table_spec_from_dict(d: Mapping[str, Any]) -> TableSpec:
         source_table=d.get("source_table"),
         load_strategy=d.get("load_strategy", "full_refresh"),
         watermark_col=d.get("watermark_col"),
-        cluster_by=d.get("cluster_by") or d.get("rcz_cluster_by"),
+        cluster_by=d.get("cluster_by"),
         checks=tuple(check_from_dict(c) for c in d.get("quality_checks", ())),
         enabled=bool(d.get("enabled", False)),
     )

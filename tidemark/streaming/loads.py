@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.clean import clean
-from tidemark.operators.keys import BROADCAST_KEY_LIMIT
 from tidemark.operators.layout import clustered
 from tidemark.operators.watermark import WATERMARK_FLOOR
 from tidemark.plans.load import Warehouse, table_mark
@@ -109,20 +108,20 @@ class DailyWatermarkAppend:
         # The micro-batch is read for its day maxima and again for its rows; keep it (spilling to disk).
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            arrived = batch.select(F.to_date(F.col(self.arrival_col)).alias("_day"), F.col(wm))
+            day = F.to_date(F.col(self.arrival_col))
+            # A row without an arrival time has no place in the order of days: fail rather than lose it.
+            day = F.coalesce(day, F.raise_error(F.lit(f"{name}: {self.arrival_col} is NULL in a streamed row")).cast("date"))
+            arrived = batch.select(day.alias("_day"), F.col(wm))
             # One row per arrival day in this micro-batch, so bounded by the calendar.
             batch_days = {r["_day"].isoformat(): r["_top"] for r in
-                          arrived.groupBy("_day").agg(F.max(wm).cast("string").alias("_top")).collect()
-                          if r["_day"] is not None}
+                          arrived.groupBy("_day").agg(F.max(wm).cast("string").alias("_top")).collect()}
             history, earlier = self._history()
             plan = plan_days(batch_days, history, earlier)
             marks = self.wh.spark.createDataFrame(
                 [(dt.date.fromisoformat(d), m, first) for d, (m, first) in plan.items()],
                 "_day date, _mark string, _first boolean")
-            # The plan has one row per arrival day of this micro-batch, counted here on the driver.
-            if len(plan) <= BROADCAST_KEY_LIMIT:
-                marks = F.broadcast(marks)
-            rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(marks, "_day")
+            # One row per arrival day of this micro-batch, so bounded by the calendar.
+            rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(F.broadcast(marks), "_day")
             keep = F.col("_first") | (F.col(wm) > F.col("_mark").cast(batch.schema[wm].dataType))
             delta = rows.where(keep)
             out = clustered(clean(delta, self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))),
