@@ -175,3 +175,16 @@ def failed_check_trend(log: DataFrame) -> DataFrame:
     labels = failed_check_labels(log.withColumn("_month", F.trunc(F.col("STARTED_AT"), "month")))
     return (labels.groupBy(F.col("_month").alias("MONTH"), "LABEL_TABLE", "CHECK_TYPE", "COLUMN_NAME")
             .agg(F.countDistinct("INVOCATION_ID").alias("RUNS"), F.count(F.lit(1)).alias("FAILED_LOADS")))
+
+
+def load_duration_trend(log: DataFrame) -> DataFrame:
+    """Per table and week (from Monday): timed loads, and the median and 95th percentile of their seconds.
+
+    Percentiles are exact, in a straight line between neighbouring values. Loads without a start
+    or a duration are left out.
+    """
+    seconds = F.col("DURATION_SECONDS").cast("double")
+    return (log.where(F.col("STARTED_AT").isNotNull() & F.col("DURATION_SECONDS").isNotNull())
+            .groupBy("TABLE_NAME", F.trunc(F.to_date("STARTED_AT"), "week").alias("WEEK_START"))
+            .agg(F.count(F.lit(1)).alias("TIMED_LOADS"), F.percentile(seconds, 0.5).alias("MEDIAN_SECONDS"),
+                 F.percentile(seconds, 0.95).alias("P95_SECONDS")))

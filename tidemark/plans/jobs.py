@@ -536,3 +536,8 @@ def work_order_current_state_job(spark: SparkSession, raw_dir: str) -> DataFrame
 def failed_check_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per month and failing check: how many runs and loads it failed."""
     return audit_ops.failed_check_trend(_audit_history(spark, raw_dir))
+
+
+def load_duration_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Median and 95th percentile of load durations per table and week, to spot loads that slow down."""
+    return audit_ops.load_duration_trend(_raw(spark, raw_dir, "timed_load_log"))

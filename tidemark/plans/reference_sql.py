@@ -531,6 +531,15 @@ FROM cleaned c JOIN newest n ON n.WORK_ORDER_ID IS NOT DISTINCT FROM c.WORK_ORDE
 WHERE n.m IS NULL OR c.LAST_UPDATED_AT = n.m"""
 
 # Query name -> reference SQL.
+LOAD_DURATION_TREND_SQL = """
+SELECT TABLE_NAME, CAST(date_trunc('week', STARTED_AT) AS DATE) AS WEEK_START, count(*) AS TIMED_LOADS,
+       quantile_cont(CAST(DURATION_SECONDS AS DOUBLE), 0.5) AS MEDIAN_SECONDS,
+       quantile_cont(CAST(DURATION_SECONDS AS DOUBLE), 0.95) AS P95_SECONDS
+FROM timed_load_log
+WHERE STARTED_AT IS NOT NULL AND DURATION_SECONDS IS NOT NULL
+GROUP BY ALL
+"""
+
 ORACLE_SQL = {
     "check_not_null": NULL_COUNTS_SQL,
     "check_unique": REPEATED_KEY_COUNTS_SQL,
@@ -580,4 +589,5 @@ ORACLE_SQL = {
     "stream_inspection_loads": STREAMED_INSPECTIONS_SQL,
     "work_order_current_state": CURRENT_WORK_ORDERS_SQL,
     "failed_check_trend": FAILED_CHECK_TREND_SQL,
+    "load_duration_trend": LOAD_DURATION_TREND_SQL,
 }
