@@ -303,6 +303,11 @@ def place(spark: SparkSession, pieces: DataFrame, order: list[str], capacity: in
 
 def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id",
          capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of all documents with their ids and their places in as few sequences as the search finds."""
-    pieces = written(spark, token_pieces(docs, tokenizer_path, text, key, capacity), "token-pieces")
-    return place(spark, pieces, [key, "piece", "length"], capacity)
+    """Pieces of all documents with their ids and their places in as few sequences as the search finds.
+
+    Only numbers and lengths of pieces are placed; their ids, most of the bytes, join the places last.
+    """
+    pieces = token_pieces(docs, tokenizer_path, text, key, capacity).withColumn("_row", F.monotonically_increasing_id())
+    pieces = written(spark, pieces, "token-pieces")
+    places = place(spark, pieces.select("_row", "length"), ["_row"], capacity)
+    return pieces.join(places.drop("length"), "_row").drop("_row")
