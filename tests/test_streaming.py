@@ -73,6 +73,37 @@ def test_replayed_epoch_is_not_appended_twice(spark, scratch):
     assert sorted(r.ID for r in wh.cleaned.read("TICKETS").collect()) == ["a", "b"]
 
 
+def test_new_checkpoint_after_a_batch_load_loses_and_repeats_nothing(spark, scratch):
+    """A batch load, then a stream from the beginning, a day split over two files, and a lost checkpoint."""
+    from tidemark.plans.load import load_table
+
+    raw_dir = f"{scratch}/raw"
+    wh = Warehouse.at(spark, raw_dir, f"{scratch}/wh")
+    ctx = RunContext(batch_id="b-1", clock=D(2026, 1, 15, tzinfo=dt.timezone.utc))
+    land(spark, raw_dir, [("a", D(2024, 1, 1, 10), D(2024, 1, 1, 12)), ("b", None, D(2024, 1, 1, 13))])
+    load_table(wh, SPEC, ctx)
+    for checkpoint, row in [("ck1", ("c", D(2024, 1, 2, 12), D(2024, 1, 2, 1))), ("ck1", ("d", D(2024, 1, 2, 5), D(2024, 1, 2, 20))),
+                            ("ck2", ("e", D(2024, 1, 3, 1), D(2024, 1, 3, 2)))]:
+        land(spark, raw_dir, [row])
+        stream_load(wh, SPEC, ctx, f"{scratch}/{checkpoint}").awaitTermination()
+    got = sorted((r.ID, r.BATCH_ID) for r in wh.cleaned.read("TICKETS").collect())
+    assert got == [("a", "b-1"), ("b", "b-1"), ("c", "d-2024-01-02"), ("d", "d-2024-01-02"), ("e", "d-2024-01-03")]
+
+
+def test_replay_writes_a_missing_audit_row_once(spark, scratch, monkeypatch):
+    from tidemark.streaming.loads import DailyWatermarkAppend
+
+    wh = Warehouse.at(spark, f"{scratch}/raw", f"{scratch}/wh")
+    sink = DailyWatermarkAppend(wh, SPEC, RunContext(batch_id="s"))
+    batch = spark.createDataFrame([("a", D(2024, 1, 1, 10), D(2024, 1, 1, 12))], SCHEMA)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sink, "_audit", lambda *_: None)  # the process dies before it writes the row
+        sink(batch, 0)
+    sink(batch, 0)
+    sink(batch, 0)
+    assert [(r.TABLE_NAME, r.ROWS_LOADED) for r in wh.audit.read().collect()] == [("TICKETS", 1)]
+
+
 def test_audit_health_stream_equals_batch(spark, scratch):
     from tidemark.operators.audit import table_health_counts
     from tidemark.sources.audit_log import AUDIT_SCHEMA

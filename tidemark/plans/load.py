@@ -121,12 +121,12 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
     return LoadResult(name, spec.load_strategy, path, rows, "SUCCESS", mark, None, record.audit_id)
 
 
-def table_mark(store: TableStore, name: str, column: str) -> str:
-    """High-water mark of a stored table: from segment statistics, else a one-column scan."""
-    known, value = store.max_value(name, column)
+def table_mark(store: TableStore, name: str, column: str, segments: list[str] | None = None) -> str:
+    """High-water mark of a stored table, or of some of its segments: from their statistics, else a one-column scan."""
+    known, value = store.max_value(name, column, segments)
     if known:
         return value if value is not None else WATERMARK_FLOOR
-    return high_water_mark_value(store.read(name), column)
+    return high_water_mark_value(store.read(name, segments=segments), column)
 
 
 def _tag(ctx: RunContext) -> str:

@@ -73,6 +73,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known_stats: dict[tuple[str, str], dict] = {}
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -131,14 +132,14 @@ class TableStore:
                 if st.getPath().getName().startswith(prefix)]
 
     # ------------------------------------------------------------------ reads
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The committed rows of ``name``; pass ``schema`` when known to skip schema inference."""
+    def read(self, name: str, schema: StructType | None = None, segments: list[str] | None = None) -> DataFrame:
+        """The committed rows of ``name``, or of some segments; pass ``schema`` when known to skip schema inference."""
         if not self.exists(name):
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
         reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(*([self.path(name)] if segments is None else [f"{self.path(name)}/{s}" for s in segments]))
 
     # ------------------------------------------------------------------ segment statistics
     def _write_stats(self, segment: str, stats: dict) -> None:
@@ -159,15 +160,16 @@ class TableStore:
         finally:
             stream.close()
 
-    def max_value(self, name: str, column: str) -> tuple[bool, str | None]:
-        """The greatest ``column`` value over all segments as text, from segment statistics alone.
+    def max_value(self, name: str, column: str, segments: list[str] | None = None) -> tuple[bool, str | None]:
+        """The greatest ``column`` value over all (or the given) segments as text, from segment statistics alone.
 
         Returns ``(False, None)`` when some segment has no statistics for ``column``
         (the caller then scans); ``(True, None)`` when the column holds no value.
         """
         best, best_key = None, None
-        for seg in self.segments(name):
-            stats = self._read_stats(f"{self.path(name)}/{seg}")
+        for seg, stats in self.segment_stats(name).items():
+            if segments is not None and seg not in segments or stats is not None and stats.get("rows") == 0:
+                continue
             if stats is None or column not in stats.get("max", {}):
                 return False, None
             value = stats["max"][column]
@@ -179,9 +181,17 @@ class TableStore:
         return True, best
 
     # ------------------------------------------------------------------ writes
-    def segment_stats(self, name: str) -> list[dict | None]:
-        """Statistics of every committed segment of ``name`` (None where a segment has none)."""
-        return [self._read_stats(f"{self.path(name)}/{seg}") for seg in self.segments(name)]
+    def segment_stats(self, name: str) -> dict[str, dict | None]:
+        """Statistics of every committed segment of ``name`` (None where a segment has none).
+
+        A committed segment never changes, so each file of statistics is read once.
+        """
+        found = {}
+        for seg in self.segments(name):
+            found[seg] = self._known_stats.get((name, seg)) or self._read_stats(f"{self.path(name)}/{seg}")
+            if found[seg]:
+                self._known_stats[name, seg] = found[seg]
+        return found
 
     def _write_counted(self, df: DataFrame, path: str, track_max: tuple[str, ...] = (),
                        extra_stats: dict | None = None) -> int:

@@ -13,9 +13,11 @@ exact when one day's files arrive over several micro-batches and across
 restarts. The first arrival day ever is an initial load and keeps every row,
 NULL watermarks included.
 
-Each micro-batch is written as one staged segment tagged with its epoch. If a
-restart replays an epoch whose segment was already committed, it is skipped, so
-together with the stream checkpoint every micro-batch lands exactly once.
+Each micro-batch is written as one staged segment tagged with the stream's id and
+its epoch. If a restart replays an epoch whose segment was already committed, it
+is skipped, so together with the stream checkpoint every micro-batch lands exactly
+once. A stream that starts over with a new checkpoint has a new id: it reads
+everything again and appends only what is newer than the rows already there.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from tidemark.sources.audit_log import LoadRecord, wall_clock
 from tidemark.spec import RunContext, TableSpec
 
 DAY_MAX = "day_max"  # segment statistics key: arrival day -> greatest watermark that arrived that day
+STREAM_ID = "sql.streaming.queryId"  # local property that Spark sets while a streaming query runs a micro-batch
 
 
 def day_batch_id(day: Column) -> Column:
@@ -65,13 +68,11 @@ def plan_days(batch_days: dict[str, str | None], history: dict[str, str | None]
         first = min(batch_days) if batch_days else None
     elif history and earlier_mark is None:
         first = min(history)
-    plan = {}
-    for day in sorted(batch_days):
-        mark = earlier_mark
-        for other, top in known.items():
-            if other < day:
-                mark = _later(mark, top)
-        plan[day] = (mark or WATERMARK_FLOOR, day == first)
+    plan, mark = {}, earlier_mark
+    for day in sorted(known):
+        if day in batch_days:
+            plan[day] = (mark or WATERMARK_FLOOR, day == first)
+        mark = _later(mark, known[day])
     return plan
 
 
@@ -83,27 +84,46 @@ class DailyWatermarkAppend:
             raise ValueError(f"{spec.table_name}: a streaming load needs a mapped watermark column")
         self.wh, self.spec, self.ctx, self.arrival_col = wh, spec, ctx, arrival_col
 
-    def _history(self) -> tuple[dict[str, str | None] | None, str | None]:
-        """Per-day maxima recorded by earlier micro-batches, and the mark of rows loaded otherwise."""
+    def _history(self, stream: str) -> tuple[dict[str, str | None] | None, str | None]:
+        """Per-day maxima recorded by this stream, and the mark of rows that anything else loaded.
+
+        Rows of batch loads and of streams with another checkpoint count as earlier than every day.
+        """
         name = self.spec.table_name
         if not self.wh.cleaned.exists(name):
             return None, None
         days: dict[str, str | None] = {}
-        undated = False
-        for stats in self.wh.cleaned.segment_stats(name):
-            if stats is None or DAY_MAX not in stats:
-                undated = True
+        others = []
+        for segment, stats in self.wh.cleaned.segment_stats(name).items():
+            if stats is None or DAY_MAX not in stats or f"-{stream}-" not in segment:
+                others.append(segment)
                 continue
             for day, top in stats[DAY_MAX].items():
                 days[day] = _later(days.get(day), top)
-        earlier = table_mark(self.wh.cleaned, name, self.spec.target_watermark) if undated else None
+        earlier = table_mark(self.wh.cleaned, name, self.spec.target_watermark, others) if others else None
         return days, earlier
 
+    def _audit(self, tag: str, rows: int, started: dt.datetime) -> None:
+        self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", self.spec.table_name, self.spec.load_strategy,
+                                        rows, "SUCCESS", "", started, wall_clock(), self.ctx.user,
+                                        self.ctx.invocation_id))
+
+    def _audit_replayed(self, tag: str, segment: str) -> None:
+        """Write the audit row of a committed micro-batch if its process died before doing so."""
+        name = self.spec.table_name
+        self.wh.audit.ensure()
+        if self.wh.audit.read().where((F.col("TABLE_NAME") == name) & F.col("BATCH_ID").endswith(f"-{tag}")).isEmpty():
+            self._audit(tag, self.wh.cleaned.segment_stats(name)[segment]["rows"], wall_clock())
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        tag = f"e{epoch_id:010d}"
+        # The id is kept in the checkpoint: a restart has the same one, a new checkpoint another.
+        stream = (batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID) or "direct").replace("-", "")
+        tag = f"{stream}-e{epoch_id:010d}"
         name, wm = self.spec.table_name, self.spec.watermark_col
-        if any(f"-{tag}-" in s for s in self.wh.cleaned.segments(name)):
-            return  # replayed epoch, already committed
+        committed = [s for s in self.wh.cleaned.segments(name) if f"-{tag}-" in s]
+        if committed:
+            self._audit_replayed(tag, committed[0])
+            return
         started = wall_clock()
         # The micro-batch is read for its day maxima and again for its rows; keep it (spilling to disk).
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,7 +135,7 @@ class DailyWatermarkAppend:
             # One row per arrival day in this micro-batch, so bounded by the calendar.
             batch_days = {r["_day"].isoformat(): r["_top"] for r in
                           arrived.groupBy("_day").agg(F.max(wm).cast("string").alias("_top")).collect()}
-            history, earlier = self._history()
+            history, earlier = self._history(stream)
             plan = plan_days(batch_days, history, earlier)
             marks = self.wh.spark.createDataFrame(
                 [(dt.date.fromisoformat(d), m, first) for d, (m, first) in plan.items()],
@@ -135,9 +155,7 @@ class DailyWatermarkAppend:
                                                 extra_stats=extra, keep_empty=True)
         finally:
             batch.unpersist()
-        self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", name, self.spec.load_strategy, loaded,
-                                        "SUCCESS", "", started, wall_clock(), self.ctx.user,
-                                        self.ctx.invocation_id))
+        self._audit(tag, loaded, started)
 
 
 def stream_load(wh: Warehouse, spec: TableSpec, ctx: RunContext, checkpoint: str, arrival_col: str = "INGESTED_AT",
