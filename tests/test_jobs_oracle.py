@@ -11,7 +11,7 @@ from tidemark.plans.reference_sql import ORACLE_SQL
 # Jobs whose results also depend on dirty rows (NULLs, repeats, bad codes) are run on the odd tables too.
 ODD_TOO = {"check_unique", "check_referential", "duplicate_key_groups", "clean_inspection", "clean_lease",
            "quality_report", "full_batch_run", "incremental_work_order", "audit_summary", "failed_check_frequency",
-           "stream_inspection_loads", "latest_load_per_table"}
+           "stream_inspection_loads", "latest_load_per_table", "rent_roll", "vendor_scorecard"}
 
 
 @pytest.fixture(scope="module")

@@ -20,6 +20,7 @@ from tidemark.operators import audit as audit_ops
 from tidemark.operators.checks import check_results, quality_gate
 from tidemark.operators.clean import clean
 from tidemark.operators.keys import duplicate_key_groups, orphan_rows
+from tidemark.operators.portfolio import rent_roll, vendor_scorecard
 from tidemark.operators.versions import current_versions
 from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark, watermark_filter
 from tidemark.plans.domain import INSPECTION, LEASE, PROPERTY, RESIDENT, SPECS, WORK_ORDER
@@ -541,3 +542,15 @@ def failed_check_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_duration_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Median and 95th percentile of load durations per table and week, to spot loads that slow down."""
     return audit_ops.load_duration_trend(_raw(spark, raw_dir, "timed_load_log"))
+
+
+def rent_roll_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active leases and monthly rent per property as of the run date, vacant properties included."""
+    enable_adaptive(spark)
+    return rent_roll(*(clean(_raw(spark, raw_dir, spec.source), spec, nightly()) for spec in (PROPERTY, LEASE)))
+
+
+def vendor_scorecard_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Maintenance vendors compared by tickets, completions, time to complete and cost against estimate."""
+    enable_adaptive(spark)
+    return vendor_scorecard(clean(_raw(spark, raw_dir, WORK_ORDER.source), WORK_ORDER, nightly()))

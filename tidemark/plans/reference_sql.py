@@ -540,6 +540,31 @@ WHERE STARTED_AT IS NOT NULL AND DURATION_SECONDS IS NOT NULL
 GROUP BY ALL
 """
 
+
+def _current(table: str, key: str, instant: str) -> str:
+    return (f"SELECT DISTINCT * FROM ({cleaned_sql(table)}) "
+            f"QUALIFY {instant} IS NOT DISTINCT FROM max({instant}) OVER (PARTITION BY {key})")
+
+
+RENT_ROLL_SQL = f"""
+WITH home AS ({_current("PROPERTY", "PROPERTY_ID", "UPDATED_AT")}),
+lease AS ({_current("LEASE", "LEASE_ID", "MODIFIED_TIMESTAMP")}),
+let AS (SELECT LEASE_ID, PROPERTY_ID, max(MONTHLY_RENT_USD) AS rent FROM lease WHERE IS_ACTIVE_LEASE GROUP BY ALL),
+market AS (SELECT PROPERTY_ID, min(MARKET_CODE) AS code FROM home GROUP BY ALL),
+roll AS (SELECT PROPERTY_ID, count(*) AS n, sum(rent) AS rent FROM let GROUP BY ALL),
+ids AS (SELECT PROPERTY_ID FROM market UNION SELECT PROPERTY_ID FROM roll)
+SELECT ids.PROPERTY_ID, market.code AS MARKET_CODE, coalesce(roll.n, 0) AS ACTIVE_LEASES,
+       CAST(coalesce(roll.rent, 0) AS DECIMAL(20,2)) AS MONTHLY_RENT_TOTAL
+FROM ids LEFT JOIN market ON market.PROPERTY_ID IS NOT DISTINCT FROM ids.PROPERTY_ID
+LEFT JOIN roll ON roll.PROPERTY_ID IS NOT DISTINCT FROM ids.PROPERTY_ID"""
+
+VENDOR_SCORECARD_SQL = f"""
+SELECT VENDOR_ID, count(DISTINCT WORK_ORDER_ID) AS TICKETS,
+       count(DISTINCT WORK_ORDER_ID) FILTER (WORK_ORDER_STATUS = 'COMPLETED') AS COMPLETED_TICKETS,
+       avg(DAYS_TO_COMPLETE) FILTER (WORK_ORDER_STATUS = 'COMPLETED') AS AVG_DAYS_TO_COMPLETE,
+       CAST(sum(COST_VARIANCE_USD) FILTER (WORK_ORDER_STATUS = 'COMPLETED') AS DECIMAL(21,2)) AS COST_VARIANCE_TOTAL
+FROM ({_current("WORK_ORDER", "WORK_ORDER_ID", "LAST_UPDATED_AT")}) GROUP BY VENDOR_ID"""
+
 ORACLE_SQL = {
     "check_not_null": NULL_COUNTS_SQL,
     "check_unique": REPEATED_KEY_COUNTS_SQL,
@@ -590,4 +615,6 @@ ORACLE_SQL = {
     "work_order_current_state": CURRENT_WORK_ORDERS_SQL,
     "failed_check_trend": FAILED_CHECK_TREND_SQL,
     "load_duration_trend": LOAD_DURATION_TREND_SQL,
+    "rent_roll": RENT_ROLL_SQL,
+    "vendor_scorecard": VENDOR_SCORECARD_SQL,
 }
