@@ -136,6 +136,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest(spark, frame.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_every_query_finds_k_vectors_among_several_leaves(spark):
+    draw = np.random.default_rng(9).standard_normal((2000, 32))
+    frame = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(draw)], "vec_id long, embedding array<double>")
+    found = nearest(spark, frame, F.col("vec_id") % 50 == 0, k=20).groupBy("query_id").count().collect()
+    assert sorted((r.query_id, r["count"]) for r in found) == [(q, 20) for q in range(0, 2000, 50)]
+
+
 def test_personal_data_spans_and_redaction(spark, docs, empty):
     # Made-up contacts; the second line runs a card number into a phone number, which the strict patterns miss.
     rows = [(100 + k, f"mail p{k}.q@example.org from 10.0.{k}.7 or call +1 (303) 555-01{k:02d} now 4539578763621486 ok") for k in range(40)]

@@ -123,7 +123,8 @@ def _search(spark: SparkSession, index: DataFrame, queries: DataFrame, k: int, h
     n, longest = index.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
     sample = np.array([r[0] for r in index.orderBy("same").limit(how.fitted_on).select("v").collect()], np.float64)
     forest = Forest(sample, longest, n, how)
-    shared = spark.sparkContext.broadcast((forest, sample))
+    width = 2**forest.depth
+    shared = spark.sparkContext.broadcast((forest, sample, forest.leaves(sample) + width * np.arange(how.trees)))
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -131,29 +132,34 @@ def _search(spark: SparkSession, index: DataFrame, queries: DataFrame, k: int, h
                 yield b.assign(leaves=list(shared.value[0].leaves(_matrix(b["v"]))))
     filed = index.select("ids", "v").mapInPandas(file, "ids array<long>, v array<double>, leaves array<long>")
     filed = written(spark, filed.select("ids", "v", F.posexplode("leaves").alias("tree", "leaf")), "leaves")
-    sizes = np.zeros((how.trees, 2**forest.depth), np.int64)
+    sizes = np.zeros((how.trees, width), np.int64)
     for tree, leaf, m in filed.groupBy("tree", "leaf").count().collect():
         sizes[tree, leaf] = m
-    wanted = how.visited_share * n * how.trees
+    # A vector is met once per tree at most, so every query meets k others even if its share holds fewer.
+    wanted = max(how.visited_share * n, k + 1) * how.trees
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ready, known = shared.value
+        ready, known, lies = shared.value
         for b in batches:
             for at in range(0, len(b), 500):
                 part = b.iloc[at:at + 500]
                 x = _matrix(part["v"])
-                # The sample alone holds k others at least this near, so farther vectors need not be reported.
+                visits = [[t * width + leaf for t, leaf in ready.visit(v, sizes, wanted)] for v in x]
+                # Of the sample only what lies in a visited leaf counts: the query is sure to find these, so k others at
+                # least this near are reported, and farther ones need not be.
                 near = x @ known.T
+                for row, leaves in zip(near, visits):
+                    row[~np.isin(np.arange(how.trees * width), leaves)[lies].any(1)] = -np.inf
                 floor = np.partition(near, -(k + 1), 1)[:, -(k + 1)] if len(known) > k else np.full(len(x), -np.inf)
-                yield pd.DataFrame({"query_id": part["id"], "q": part["v"], "floor": floor - 1e-9 * np.abs(floor),
-                                    "visits": [[t * sizes.shape[1] + leaf for t, leaf in ready.visit(v, sizes, wanted)] for v in x]})
+                yield pd.DataFrame({"query_id": part["id"], "q": part["v"], "visits": visits,
+                                    "floor": np.where(np.isfinite(floor), floor - 1e-9 * np.abs(floor), -np.inf)})
     asked = written(spark, queries.select("id", "v").distinct().mapInPandas(
-        ask, "query_id long, q array<double>, floor double, visits array<long>"), "queries")
+        ask, "query_id long, q array<double>, visits array<long>, floor double"), "queries")
 
     most = asked.select(F.explode("visits").alias("at")).groupBy("at").count().agg(F.max("count")).first()[0] or 0
     row_blocks, query_blocks = -(-int(sizes.max()) // how.block), max(1, -(-most // how.block))
     every = lambda m: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
-    at = (F.col("tree") * sizes.shape[1] + F.col("leaf")).alias("at")
+    at = (F.col("tree") * width + F.col("leaf")).alias("at")
     left = filed.select(at, F.pmod(F.xxhash64("ids"), F.lit(row_blocks)).cast("int").alias("i"), every(query_blocks).alias("j"), "ids", "v")
     right = asked.select(F.explode("visits").alias("at"), "query_id", "q", "floor").select(
         "at", every(row_blocks).alias("i"), F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("j"), "query_id", "q", "floor")
