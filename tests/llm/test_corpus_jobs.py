@@ -163,7 +163,8 @@ def test_personal_data_in_forms_that_strict_patterns_miss(spark):
     rows = [(100 + k, f"mail p{k}.q@example.org from 10.0.{k}.7 or call +1 (303) 555-01{k:02d} now 4539578763621486 ok") for k in range(40)]
     rows += [(200 + k, f"our office has the number (303) 555-01{k:02d} since May") for k in range(40)]
     odd = {1: ("call (303) 555-0100 now", ["(303) 555-0100"]), 2: ("or 303.555.0101, 303-555-0102", ["303.555.0101", "303-555-0102"]),
-           3: ("paid with 4539578763621487 today", [])}
+           3: ("paid with 4539578763621487 today", []), 4: ("write to jane [at] example [dot] org", ["jane [at] example [dot] org"]),
+           5: ("or joe(at)example.org", ["joe(at)example.org"])}
     made = spark.createDataFrame([*rows, *((k, t) for k, (t, _) in odd.items())], "doc_id long, text string")
     found = {r.row.doc_id: [s.value for s in r.spans] for r in personal_data.find_personal_data(made).collect()}
     assert {k: found[k] for k in odd} == {k: want for k, (_, want) in odd.items()}
