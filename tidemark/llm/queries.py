@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm import merkle_manifest
 from tidemark.llm.hidden_markov import score_texts
 from tidemark.llm.html_extraction import extract_main_text
 from tidemark.llm.mixing import mix
@@ -15,7 +16,9 @@ from tidemark.llm.nearest_vectors import nearest
 from tidemark.llm.packing import place, token_pieces
 from tidemark.llm.personal_data import KINDS, find_personal_data
 from tidemark.llm.quality_rules import judge_documents
-from tidemark.llm.text import written
+from tidemark.llm.segment_search import exact_nearest
+from tidemark.llm.text import lower_ascii, written
+from tidemark.llm.token_alignment import align_tokenizers
 from tidemark.llm.toxicity import score_toxicity
 from tidemark.llm.url_filter import judge_urls
 
@@ -27,9 +30,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(folds: int) -> Column:
@@ -99,3 +102,28 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = token_pieces(table(spark, folder, "documents"), tokenizer_path())
     narrow = written(spark, pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces")
     return place(spark, narrow, ["doc_id", "piece", "ids_crc32"])
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest whole-number products for every fiftieth one."""
+    return exact_nearest(spark, table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens under two tokenizers correspond."""
+    paths = tokenizer_path(name="byte_bpe_50k.json"), tokenizer_path(name="piece_bpe_32k.model")
+    return align_tokenizers(spark, table(spark, folder, "documents"), *paths)
+
+
+#: What a document's leaf in the manifest covers.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and whether a copy with altered texts still leads to its root."""
+    altered = merkle_manifest.row_digest(*[lower_ascii(F.col(c)) if c == "text" else F.col(c) for c in MANIFEST_FIELDS])
+    received = {"received": F.when(fold(5) == 0, altered)}
+    found = merkle_manifest.dataset_manifest(spark, table(spark, folder, "documents"), MANIFEST_FIELDS, carry=received)
+    found = found.withColumn("folded_root", merkle_manifest.fold(F.coalesce("received", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.siblings_of(F.col("proof")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
