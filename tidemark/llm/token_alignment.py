@@ -33,6 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACED = re.compile(r"\x20+[^\x20]*")
 SPACE = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>\Z")
+#: Links written out at once while they are counted.
+AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,7 @@ def linked_pairs(groups: np.ndarray, text_of: np.ndarray, a: np.ndarray, b: np.n
     keys, times = [], []
     small = np.flatnonzero(links <= most)
     upto = np.cumsum(links[small])
-    for part in np.split(small, np.searchsorted(upto, np.arange(4_000_000, upto[-1] if len(upto) else 0, 4_000_000))):
+    for part in np.split(small, np.searchsorted(upto, np.arange(AT_ONCE, upto[-1] if len(upto) else 0, AT_ONCE))):
         which = np.repeat(part, links[part])
         nth = np.arange(len(which)) - np.repeat(np.cumsum(links[part]) - links[part], links[part])
         pair = a[groups[0, which] + nth // m[which]] * size_b + b[groups[2, which] + nth % m[which]]
