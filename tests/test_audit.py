@@ -158,6 +158,43 @@ def test_failed_check_trend_by_month(spark):
     assert out == [("2024-01-01", 1, 2), ("2024-02-01", 1, 1)]
 
 
+def test_a_row_appended_during_a_marking_survives(spark, scratch, monkeypatch):
+    log, other = AuditLog(TableStore(spark, scratch)), AuditLog(TableStore(spark, scratch))
+    log.append(LoadRecord("b1", "A", "incremental", 1))
+    append = log.store.append
+
+    def meanwhile(name, df, **how):
+        other.append([LoadRecord("b1", "A", "incremental", 2), LoadRecord("b2", "A", "incremental", 3)])
+        return append(name, df, **how)
+
+    monkeypatch.setattr(log.store, "append", meanwhile)
+    log.mark_failed("b1", ["A"], "QC: A:unique:K")
+    found = {r.ROWS_LOADED: (r.PIPELINE_STATUS, r.ERROR_MESSAGE) for r in log.read().collect()}
+    assert set(found) == {1, 2, 3} and found[1] == ("FAILED", "QC: A:unique:K") and found[3] == ("SUCCESS", None)
+
+
+def test_a_marking_that_fails_leaves_the_log(spark, scratch, monkeypatch):
+    log = AuditLog(TableStore(spark, scratch))
+    log.append(LoadRecord("b1", "A", "incremental", 1))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(log.store, "_rename", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            log.mark_failed("b1", ["A"], "QC: A:unique:K")
+    assert [r.PIPELINE_STATUS for r in log.read().collect()] == ["SUCCESS"]
+    # A later attempt under the same batch id is not marked by the earlier one's failure.
+    log.mark_failed("b1", ["A"], "QC: A:unique:K")
+    log.append(LoadRecord("b1", "A", "incremental", 2))
+    assert {r.ROWS_LOADED: r.PIPELINE_STATUS for r in log.read().collect()} == {1: "FAILED", 2: "SUCCESS"}
+
+
+def test_logs_created_at_the_same_time_are_one(spark, scratch, monkeypatch):
+    first, second = TableStore(spark, scratch), TableStore(spark, scratch)
+    monkeypatch.setattr(second, "exists", lambda name: False)  # it looked before the first one created the log
+    AuditLog(first).append(LoadRecord("b1", "A", "incremental", 1))
+    AuditLog(second).ensure()
+    assert AuditLog(first).read().count() == 1
+
+
 def test_compaction_keeps_every_row(spark, scratch):
     log = AuditLog(TableStore(spark, scratch))
     for i in range(4):

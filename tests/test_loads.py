@@ -207,18 +207,6 @@ def test_batch_ids_and_codes_with_quotes_are_plain_values(spark, wh):
     assert audit(wh)[0][0] == quoted
 
 
-def test_mark_comes_from_segment_statistics(spark, wh):
-    from tidemark.plans.load import table_mark
-
-    load_table(wh, SPEC, ctx(), raw(spark, [("a", ts(9, 0, 0, 5), 1.0), ("b", None, 2.0)]))
-    load_table(wh, SPEC, ctx("b-0002"), raw(spark, [("c", ts(11, 30, 0, 250000), 1.0)]))
-    assert wh.cleaned.max_value("EVENTS", "TS_NTZ") == (True, "2024-01-01 11:30:00.25")
-    assert table_mark(wh.cleaned, "EVENTS", "TS_NTZ") == "2024-01-01 11:30:00.25"
-    scanned = wh.cleaned.read("EVENTS").agg({"TS_NTZ": "max"}).first()[0]
-    assert scanned == ts(11, 30, 0, 250000)
-    assert wh.cleaned.max_value("EVENTS", "V") == (False, None)
-
-
 def test_sql_text_derived_columns_see_raw_and_earlier_target_columns(spark):
     from tidemark.operators.clean import clean
     from tidemark.spec import Derived
@@ -245,33 +233,77 @@ def test_rebuild_partitions_follow_input_size():
     assert partitions_for(100 * 1024 ** 4) == 409600
 
 
-def test_recover_finishes_a_swap_cut_short(spark, scratch):
+@pytest.mark.parametrize("step", ["while writing", "before the rename"])
+def test_a_rebuild_killed_at_any_step_leaves_the_old_rows(spark, scratch, monkeypatch, step):
     from tidemark.sources.tables import TableStore
 
     store = TableStore(spark, scratch + "/store")
     store.replace("T", spark.createDataFrame([(1,)], "x int"))
-    # What a process stopped between the two renames of a rebuild leaves: the new version staged and
-    # complete, the old one moved aside, no table in place.
-    stage = store.staging_path("T")
-    store._write_counted(spark.createDataFrame([(2,), (3,)], "x int"), f"{stage}/seg-new")
-    store._mkdirs(f"{scratch}/store/_replaced")
-    store._rename(store.path("T"), f"{scratch}/store/_replaced/T-99991231T000000000000-aside")
-    assert not store.exists("T")
-    assert store.recover("T") is True
-    assert sorted(r.x for r in store.read("T").collect()) == [2, 3]
-    assert store.recover("T") is False
-
-
-def test_incomplete_staging_is_never_published(spark, scratch):
+    killed = TableStore(spark, scratch + "/store")
+    monkeypatch.setattr(killed, "_delete_own", lambda path: None)  # a killed process cleans nothing up
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(killed, "_rename" if step == "before the rename" else "_write_counted", die)
+    with pytest.raises(KeyboardInterrupt):
+        killed.replace("T", spark.createDataFrame([(2,)], "x int"))
+    assert [r.x for r in store.read("T").collect()] == [1]
+    store.replace("T", spark.createDataFrame([(3,)], "x int"))
+    assert [r.x for r in TableStore(spark, store.root).read("T").collect()] == [3]
+
+
+def test_a_dropped_table_does_not_come_back(spark, wh, monkeypatch):
+    spec = SPEC.with_changes(load_strategy="full_refresh")
+    rows = raw(spark, [("a", ts(9), 1.0)])
+    load_table(wh, spec, ctx(), rows)
+    # What a killed rebuild leaves: a complete version that was never published.
+    rows.write.parquet(f"{wh.cleaned.staging_path('EVENTS')}/seg-killed")
+    load_table(wh, spec, ctx("b-0002"), rows)
+    wh.cleaned._fs.delete(wh.cleaned._Path(wh.cleaned.path("EVENTS")), True)  # someone drops the table
+    assert not wh.cleaned.exists("EVENTS")
+    assert load_table(wh, SPEC, ctx("b-0003"), rows).path == "initial"
+    assert target(wh) == [("a", "b-0003")]
+
+
+def test_readers_keep_their_version_during_a_rebuild(spark, scratch):
     from tidemark.sources.tables import TableStore
 
-    store = TableStore(spark, scratch + "/store2")
-    stage = store.staging_path("T")
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{stage}/seg-partial")  # no statistics: unfinished
-    assert store.recover("T") is False and not store.exists("T")
-    # A complete first load that was never published is not rolled forward either: no swap was under way.
-    store._write_counted(spark.createDataFrame([(1,)], "x int"), f"{store.staging_path('T')}/seg-done")
-    assert store.recover("T") is False and not store.exists("T")
+    store = TableStore(spark, scratch + "/versions")
+    store.replace("T", spark.createDataFrame([(1,), (2,)], "x int"))
+    before = store.read("T")
+    store.replace("T", spark.createDataFrame([(3,)], "x int"))
+    assert sorted(r.x for r in before.collect()) == [1, 2] and [r.x for r in store.read("T").collect()] == [3]
+
+
+def test_pruning_leaves_current_rows_and_names_what_others_made(spark, scratch):
+    from tidemark.sources.tables import TableStore
+
+    root = scratch + "/pruned"
+    other, store = TableStore(spark, root), TableStore(spark, root)
+    other.replace("T", spark.createDataFrame([(1,)], "x int"))
+    for x in (2, 3):
+        store.replace("T", spark.createDataFrame([(x,)], "x int"))
+    store.append("T", spark.createDataFrame([(4,)], "x int"))
+    spark.range(5).write.parquet(f"{store.staging_path('T')}/seg-killed")
+    assert len(store.unused("T")) == 3
+    left = store.prune("T")
+    assert len(left) == 1 and left == store.prune("T") == store.unused("T")
+    assert sorted(r.x for r in store.read("T").collect()) == [3, 4]
+    assert other.prune("T") == []
+
+
+def test_errors_in_the_audit_log_do_not_show_values(spark, wh):
+    from tidemark.spec import Derived
+
+    # Made up for the test: a text that is no number, and an id longer than its limit.
+    derived = SPEC.with_changes(transforms=(*SPEC.transforms, Derived("N", "CAST(ID AS INT)")))
+    for spec, value in [(derived, "secret@x"), (SPEC, "secret-long-id")]:
+        with pytest.raises(Exception):
+            load_table(wh, spec, ctx(), raw(spark, [(value, ts(9), 1.0)]))
+    messages = [r.ERROR_MESSAGE for r in wh.audit.read().orderBy("STARTED_AT").collect()]
+    assert "secret" not in "".join(messages) and "CAST_INVALID_INPUT" in messages[0]
+    assert messages[1].endswith("value longer than 10 characters for ID")
 
 
 def test_empty_append_publishes_no_segment(spark, wh):

@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from tidemark.operators.audit import audit_summary, latest_batch_failures
     from tidemark.plans.domain import SPECS
-    from tidemark.plans.load import Warehouse
+    from tidemark.plans.load import Warehouse, describe_error
     from tidemark.plans.pipeline import QualityGateError, check_and_gate, run
     from tidemark.session import enable_adaptive
     from tidemark.spec import RunContext
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         print(failed.summary, file=sys.stderr)
         status = 1
     except Exception as exc:
-        print(f"load failed: {exc}", file=sys.stderr)
+        print(f"load failed: {describe_error(exc)}", file=sys.stderr)
         status = 2
     if wh.audit.store.exists(wh.audit.name):
         summary = audit_summary(wh.audit.read())

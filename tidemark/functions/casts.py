@@ -80,6 +80,10 @@ def parse_cast(type_text: str) -> CastSpec:
     return CastSpec(None, ddl=type_text)
 
 
+#: What the casts below say about a value that does not fit: the type and the column, never the value.
+CAST_ERROR = re.compile(r"value (?:longer than \d+ characters|does not fit [\w(), ]+) for \w+")
+
+
 def _fail(message: str) -> Column:
     return F.raise_error(F.lit(message))
 

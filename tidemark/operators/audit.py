@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import calendar_date, hour_start
 from tidemark.functions.labels import EMPTY_LOAD, FAILED, HEALTHY, health_status
 from tidemark.operators.ranking import rank_desc_nulls_first
-from tidemark.sources.audit_log import AUDIT_COLUMNS, MAX_MESSAGE
+from tidemark.sources.audit_log import AUDIT_COLUMNS, failure_marks, with_marks
 
 
 def health(df: DataFrame) -> Column:
@@ -152,19 +152,8 @@ def mark_failed(log: DataFrame, batch_id: str, tables: Sequence[str], summary: s
     """The log with every row of ``batch_id`` and a failed table set to FAILED with ``summary``.
 
     A reused batch id flips earlier attempts too; applying it twice changes nothing.
-    ``tables`` comes from the quality gate, so it is bounded by the table specs.
     """
-    hit = (F.col("BATCH_ID") == batch_id) & F.col("TABLE_NAME").isin(list(tables))
-    message = summary[:MAX_MESSAGE]
-    cols = []
-    for c in AUDIT_COLUMNS:
-        if c == "PIPELINE_STATUS":
-            cols.append(F.when(hit, F.lit(FAILED)).otherwise(F.col(c)).alias(c))
-        elif c == "ERROR_MESSAGE":
-            cols.append(F.when(hit, F.lit(message)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return log.select(*cols)
+    return with_marks(log, failure_marks(log, batch_id, tables, summary))
 
 
 def failed_check_trend(log: DataFrame) -> DataFrame:

@@ -487,7 +487,7 @@ MARK_SUMMARY = "QC: PROPERTY:unique:PROPERTY_ID, LEASE:not_null:LEASE_END_DATE"
 def audit_mark_failed_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mark batch 'manual' of PROPERTY and LEASE as failed with a run summary; the whole log after."""
     log = _imported_log(spark, raw_dir, "audit-mark")
-    log.replace(audit_ops.mark_failed(log.read(), "manual", ["PROPERTY", "LEASE"], MARK_SUMMARY))
+    log.mark_failed("manual", ["PROPERTY", "LEASE"], MARK_SUMMARY)
     return log.read()
 
 

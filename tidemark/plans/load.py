@@ -22,15 +22,18 @@ import logging
 import warnings
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.casts import CAST_ERROR
 from tidemark.operators.clean import clean
 from tidemark.operators.layout import clustered, partitions_for
-from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark_value, watermark_filter
+from tidemark.operators.watermark import high_water_mark_value, watermark_filter
 from tidemark.sources.audit_log import AuditLog, LoadRecord, wall_clock
+from tidemark.sources.names import PublishedNames
 from tidemark.sources.raw import RawZone, dataframe_input_bytes
-from tidemark.sources.tables import TableStore
-from tidemark.spec import RunContext, TableSpec
+from tidemark.sources.tables import SchemaMismatch, TableStore
+from tidemark.spec import RunContext, SpecError, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +52,17 @@ class Warehouse:
     audit: AuditLog
 
     @classmethod
-    def at(cls, spark: SparkSession, raw_dir: str, root: str) -> "Warehouse":
-        """Raw tables from ``raw_dir``; cleaned tables and the audit log under ``root``."""
-        return cls(spark, RawZone(spark, raw_dir), TableStore(spark, f"{root}/cleaned"),
-                   AuditLog(TableStore(spark, f"{root}/audit")))
+    def at(cls, spark: SparkSession, raw_dir: str, root: str, database: str | None = None) -> "Warehouse":
+        """Raw tables from ``raw_dir``; cleaned tables and the audit log under ``root``.
+
+        With a ``database``, each load also keeps the tables' names there up to date, and AUDIT_SUMMARY is a view in it.
+        """
+        names = PublishedNames(spark, database, root) if database else None
+        wh = cls(spark, RawZone(spark, raw_dir), TableStore(spark, f"{root}/cleaned", names),
+                 AuditLog(TableStore(spark, f"{root}/audit", names)))
+        if names:
+            wh.audit.publish_summary()
+        return wh
 
 
 @dataclass
@@ -68,9 +78,15 @@ class LoadResult:
 
 
 def describe_error(exc: BaseException) -> str:
-    """A one-line description of a load error (messages never carry row values)."""
-    text = str(exc).strip().splitlines()
-    return f"{type(exc).__name__}: {text[0] if text else ''}"[:4000]
+    """What kind of error stopped a load, without its text, which may quote a value of a row.
+
+    Errors that this library raises itself name columns and limits only, so theirs is kept.
+    """
+    if isinstance(exc, (SchemaMismatch, SpecError)):
+        return f"{type(exc).__name__}: {exc}"[:4000]
+    condition = exc.getCondition() if isinstance(exc, PySparkException) else None
+    own = CAST_ERROR.search(str(exc))
+    return ": ".join(filter(None, [type(exc).__name__, condition, own and own[0]]))[:4000]
 
 
 def choose_path(spec: TableSpec, target_exists: bool) -> str:
@@ -88,26 +104,24 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
     raw = raw if raw is not None else wh.raw.table(spec.source)
     started = wall_clock()
     name = spec.table_name
-    wh.cleaned.recover(name)
     path = choose_path(spec, wh.cleaned.exists(name))
     if path == "fallback":
-        message = (f"{name}: incremental spec has no resolvable target watermark for "
-                   f"{spec.watermark_col!r}; falling back to a full rebuild")
+        message = (f"{name} is loaded whole each time, because no transform copies its watermark {spec.watermark_col}; "
+                   f"add one to load only new rows")
         warnings.warn(message, UnresolvedWatermark, stacklevel=2)
         log.warning(message)
     mark = None
     try:
-        track = (spec.target_watermark,) if spec.target_watermark else ()
         if path == "append":
-            mark = table_mark(wh.cleaned, name, spec.target_watermark)
+            mark = high_water_mark_value(wh.cleaned.read(name), spec.target_watermark)
             delta = watermark_filter(raw, spec.watermark_col, mark)
             rows = wh.cleaned.append(name, clustered(clean(delta, spec, ctx), spec.cluster_by),
-                                     tag=_tag(ctx), track_max=track)
+                                     tag=_tag(ctx))
         else:
             size = wh.raw.size_bytes(spec.source) if raw_given is None else dataframe_input_bytes(raw)
             rows = wh.cleaned.replace(name, clustered(clean(raw, spec, ctx), spec.cluster_by,
                                                       partitions=partitions_for(size)),
-                                      tag=_tag(ctx), track_max=track)
+                                      tag=_tag(ctx))
     except Exception as exc:
         error = describe_error(exc)
         if audit:
@@ -121,13 +135,5 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
     return LoadResult(name, spec.load_strategy, path, rows, "SUCCESS", mark, None, record.audit_id)
 
 
-def table_mark(store: TableStore, name: str, column: str, segments: list[str] | None = None) -> str:
-    """High-water mark of a stored table, or of some of its segments: from their statistics, else a one-column scan."""
-    known, value = store.max_value(name, column, segments)
-    if known:
-        return value if value is not None else WATERMARK_FLOOR
-    return high_water_mark_value(store.read(name, segments=segments), column)
-
-
 def _tag(ctx: RunContext) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in ctx.batch_id)[:40]

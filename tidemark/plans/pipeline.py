@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
-from tidemark.operators.audit import mark_failed
 from tidemark.operators.checks import REPORT_SCHEMA, quality_gate, quality_report
 from tidemark.plans.load import LoadResult, Warehouse, load_table
 from tidemark.spec import RunContext, TableSpec, select_tables
@@ -81,7 +80,7 @@ def apply_gate(wh: Warehouse, report: DataFrame, ctx: RunContext, raise_on_failu
     result.failed_tables = [r["TABLE_NAME"] for r in gate]
     result.summary = gate[0]["ERROR_MESSAGE"]
     if wh.audit.store.exists(wh.audit.name):
-        wh.audit.replace(mark_failed(wh.audit.read(), ctx.batch_id, result.failed_tables, result.summary))
+        wh.audit.mark_failed(ctx.batch_id, result.failed_tables, result.summary)
     if raise_on_failure:
         raise QualityGateError(result.summary, result.failed_tables)
     return result

@@ -1,9 +1,9 @@
 """The load audit log: one row per table load, in a fixed twelve-column layout.
 
 Rows are appended right after each load, so a run that dies later still leaves
-the record of what it loaded. The only change ever made to existing rows is
-marking a batch's tables as failed after the quality gate; that rewrites the
-log into a new version and swaps it in, so a failure leaves the old log.
+the record of what it loaded. Rows are never rewritten: when the quality gate marks
+a batch's tables as failed, one marking record per audit row is appended to a table beside the log, and readers
+see the log with all markings applied. Several runs can therefore share the log, whatever order they write in.
 """
 
 from __future__ import annotations
@@ -45,6 +45,53 @@ AUDIT_SCHEMA = StructType([
 ])
 AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields]
 
+#: A row of the log that was marked as failed, when and why. The latest marking of a row counts.
+MARK_SCHEMA = StructType([
+    StructField("AUDIT_ID", StringType()),
+    StructField("ERROR_MESSAGE", StringType()),
+    StructField("MARKED_AT", TimestampNTZType()),
+])
+
+#: The audit summary as a view over the stored log and its markings. It ranks a table's loads by a window over that
+#: table's audit rows, one per load.
+SUMMARY_VIEW = """
+WITH marked AS (
+  SELECT AUDIT_ID, max_by(ERROR_MESSAGE, struct(MARKED_AT, ERROR_MESSAGE)) AS MARK FROM {marks} GROUP BY AUDIT_ID
+), loads AS (
+  SELECT l.AUDIT_ID, l.BATCH_ID, l.TABLE_NAME, l.LOAD_STRATEGY, l.ROWS_LOADED,
+    CASE WHEN m.MARK IS NULL THEN l.PIPELINE_STATUS ELSE 'FAILED' END AS PIPELINE_STATUS,
+    coalesce(m.MARK, l.ERROR_MESSAGE) AS ERROR_MESSAGE,
+    l.STARTED_AT, l.COMPLETED_AT, l.DURATION_SECONDS, l.LOADED_BY, l.INVOCATION_ID
+  FROM {log} l LEFT JOIN marked m ON l.AUDIT_ID = m.AUDIT_ID
+)
+SELECT *,
+  CASE WHEN PIPELINE_STATUS = 'FAILED' THEN 'FAILED' WHEN ROWS_LOADED = 0 THEN 'EMPTY_LOAD' ELSE 'HEALTHY' END AS HEALTH_STATUS,
+  CAST(STARTED_AT AS DATE) AS LOAD_DATE,
+  CAST(date_trunc('HOUR', STARTED_AT) AS TIMESTAMP_NTZ) AS LOAD_HOUR,
+  rank() OVER (PARTITION BY TABLE_NAME ORDER BY STARTED_AT DESC NULLS FIRST) AS RECENCY_RANK
+FROM loads
+"""
+
+
+def with_marks(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """The log with marked rows FAILED, and the marking's message as theirs."""
+    latest = marks.groupBy("AUDIT_ID").agg(
+        F.max_by("ERROR_MESSAGE", F.struct("MARKED_AT", "ERROR_MESSAGE")).alias("_mark"))
+    marked = F.col("_mark").isNotNull()
+    changed = {"PIPELINE_STATUS": F.when(marked, F.lit("FAILED")).otherwise(F.col("PIPELINE_STATUS")),
+               "ERROR_MESSAGE": F.coalesce("_mark", "ERROR_MESSAGE")}
+    return log.join(latest, "AUDIT_ID", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in AUDIT_COLUMNS])
+
+
+def failure_marks(log: DataFrame, batch_id: str, tables: Sequence[str], summary: str) -> DataFrame:
+    """A marking for every row of ``batch_id`` and a failed table, whatever its status or time.
+
+    A reused batch id marks earlier attempts too. ``tables`` comes from the quality gate, so it is bounded by the specs.
+    """
+    hit = (F.col("BATCH_ID") == batch_id) & F.col("TABLE_NAME").isin(list(tables))
+    return log.where(hit).select("AUDIT_ID", F.lit(summary[:MAX_MESSAGE]).alias("ERROR_MESSAGE"),
+                                 F.lit(wall_clock()).cast("timestamp_ntz").alias("MARKED_AT"))
+
 
 def wall_clock() -> dt.datetime:
     """Current UTC time as a naive (wall-clock) datetime, the audit log's time type."""
@@ -75,13 +122,23 @@ class AuditLog:
         self.store = store
         self.spark: SparkSession = store.spark
         self.name = name
+        self.marks = f"{name}_MARKS"
 
     def ensure(self) -> None:
         """Create the log with its twelve columns when missing; never touch existing rows."""
         self.store.create_empty(self.name, AUDIT_SCHEMA)
 
+    def publish_summary(self, name: str = "AUDIT_SUMMARY") -> None:
+        """Create the audit summary as a view that always shows the log as it is, unless it exists."""
+        self.ensure()
+        self.store.create_empty(self.marks, MARK_SCHEMA)
+        names = self.store.names
+        names.view(name, SUMMARY_VIEW.format(log=names.full(self.name), marks=names.full(self.marks)))
+
     def read(self) -> DataFrame:
-        return self.store.read(self.name, AUDIT_SCHEMA)
+        """The log with all markings applied."""
+        log = self.store.read(self.name, AUDIT_SCHEMA)
+        return with_marks(log, self.store.read(self.marks, MARK_SCHEMA)) if self.store.exists(self.marks) else log
 
     def import_rows(self, rows: DataFrame) -> None:
         """Seed a missing log from existing audit rows (for example an older log's export)."""
@@ -128,12 +185,17 @@ class AuditLog:
         """The audit rows with the given ids (a short list, such as one run's)."""
         return self.read().where(F.col("AUDIT_ID").isin(list(audit_ids)))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap in a new version of the whole log (used when marking failures)."""
-        self.store.replace(self.name, rows.select(*AUDIT_COLUMNS), tag="rewrite")
+    def mark_failed(self, batch_id: str, tables: Sequence[str], summary: str) -> int:
+        """Mark the rows of ``batch_id`` and ``tables`` as FAILED with ``summary``; returns how many.
+
+        One append does it, so other runs' rows stay as they are, and a failure leaves the log unmarked.
+        """
+        self.store.create_empty(self.marks, MARK_SCHEMA)
+        marks = failure_marks(self.store.read(self.name, AUDIT_SCHEMA), batch_id, tables, summary)
+        return self.store.append(self.marks, marks, tag="marks", conform=False)
 
     def compact(self) -> int:
-        """Rewrite the log's many one-row segments as one segment; returns the rows kept.
+        """Rewrite the log's many one-row segments, with their markings, as one segment; returns the rows kept.
 
         Only on request, and while no other process writes the log: rows that one
         appends during the rewrite would be lost.

@@ -1,255 +1,161 @@
 """Cleaned-zone tables on any Hadoop-compatible file system, with safe writes.
 
-Plain Parquet folders give no transactions, so every write here goes to a
-hidden staging folder first and becomes visible only by a directory rename once
-Spark's job commit has finished:
-
-* a new table or a full rebuild is written as a whole new table folder under
-  ``_staging`` and renamed into place; an existing table is first renamed into
-  ``_replaced`` (kept, never deleted), so a rebuild that fails leaves the old
-  table readable and untouched;
-* an append is written to ``<table>/_staging-<id>`` and renamed to a visible
-  segment ``<table>/seg-...`` only after it succeeded.
-
-Readers list the visible segment folders only (names starting with ``_`` or
-``.`` are hidden from Spark), so a write stopped part way, even by a killed
-process, is never seen and a table exists exactly when its folder does.
-
-Each segment also keeps a small hidden ``_stats.json`` with its row count and
-the maximum of requested date or timestamp columns, gathered by the write
-itself and written last, so it also marks the segment as complete. A table's
-high-water mark then comes from listing its segments instead of scanning a
-column of the whole table, and a rebuild cut short between its two renames can
-be finished (:meth:`TableStore.recover`).
-
-Renames are atomic on HDFS and POSIX file systems; on object stores use a table
-format with its own commit protocol instead. One writer per table is assumed.
+A table is a folder of versions, and its current version is the one with the highest number. A version is a folder of
+segments, one per write. Every write goes to a hidden staging folder first and becomes visible by one rename, once Spark's
+job commit has finished:
+
+* a rebuild becomes a new version ``<table>/v-...``; older ones stay as they are, so a reader that
+  started before keeps reading its version;
+* an append becomes a new segment of the current version.
+
+A write stopped part way, even by a killed process, is therefore never seen, and needs no repair. What it leaves, and versions that were
+replaced, take up storage until they are pruned (:meth:`TableStore.unused`, :meth:`TableStore.prune`).
+
+Renames are atomic on HDFS and POSIX file systems; on object stores use a table format with its own commit protocol instead. Several
+processes may append to a table at the same time; only one may rebuild it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType
-
-# Hidden file in each segment folder with its row count and column maxima.
-STATS_FILE = "_stats.json"
-
-
-def _trackable(data_type: DataType) -> bool:
-    return isinstance(data_type, (TimestampNTZType, DateType))
+from pyspark.sql.types import StructType
 
+from tidemark.sources.names import PublishedNames
 
-def _sort_key(text: str | None):
-    """Order key of a date or wall-clock timestamp written as text by Spark."""
-    if text is None:
-        return None
-    try:
-        return dt.datetime.fromisoformat(text)
-    except ValueError:
-        return None
+# Hidden file in a segment with what its writer has to remember about it.
+NOTE_FILE = "_note.json"
+STAGING = "_staging-"
 
 
 class SchemaMismatch(ValueError):
     """An append does not match the target table's columns and types."""
 
 
-def _stamp_of(folder_name: str, prefix: str) -> str:
-    """The time stamp in a '<name>-<stamp>-<id>' folder name."""
-    return folder_name[len(prefix):].split("-", 1)[0]
-
-
-def _stamp() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-
-
 class TableStore:
-    """A namespace of tables under one root folder."""
+    """A namespace of tables under one root folder.
+
+    With ``names``, every write also brings the table's name in the session's catalog up to date.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, names: PublishedNames | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known_stats: dict[tuple[str, str], dict] = {}
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self.names = names
+        self._made: set[str] = set()
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # ------------------------------------------------------------------ paths
+    # ------------------------------------------------------------------ folders
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def staging_path(self, name: str) -> str:
         """A fresh hidden folder for a whole new version of ``name``."""
-        return f"{self.root}/_staging/{name}-{_stamp()}-{uuid.uuid4().hex[:8]}"
+        return self._own(f"{self.path(name)}/{STAGING}{uuid.uuid4().hex}")
 
-    def exists(self, name: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.path(name))))
+    def _own(self, path: str) -> str:
+        self._made.add(path)
+        return path
 
-    def segments(self, name: str) -> list[str]:
-        """Names of the committed segments of ``name``, oldest first."""
-        if not self.exists(name):
+    def _folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``, in order; none when it does not exist."""
+        if not self._fs.exists(self._Path(path)):
             return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.path(name)))
-                 if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("seg-"))
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory())
 
-    def recover(self, name: str) -> bool:
-        """Finish a rebuild whose process died between moving the old table aside and the new one in.
+    def version(self, name: str) -> str | None:
+        """Folder of the current version of ``name``, or None when there is no such table."""
+        versions = [v for v in self._folders(self.path(name)) if v.startswith("v-")]
+        return f"{self.path(name)}/{versions[-1]}" if versions else None
 
-        A staged version is complete once its segment statistics are written, so
-        when ``name`` is missing the newest complete staged version is moved into
-        place. Returns True when it did so. Assumes one writer per table.
-        """
-        staging = self._Path(f"{self.root}/_staging")
-        if self.exists(name) or not self._fs.exists(staging):
-            return False
-        prefix = f"{name}-"
-        moved_aside = self._stamps(f"{self.root}/_replaced", prefix)
-        if not moved_aside:
-            return False  # no swap was under way: an unpublished first load is simply redone
-        candidates = sorted((s.getPath().getName() for s in self._fs.listStatus(staging)
-                             if s.isDirectory() and s.getPath().getName().startswith(prefix)), reverse=True)
-        for candidate in candidates:
-            if _stamp_of(candidate, prefix) > max(moved_aside):
-                continue  # staged after the last swap began, so not the version being swapped in
-            folder = f"{self.root}/_staging/{candidate}"
-            segments = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
-            if segments and all(self._read_stats(f"{folder}/{seg}") is not None for seg in segments):
-                self._rename(folder, self.path(name))
-                return True
-        return False
-
-    def _stamps(self, folder: str, prefix: str) -> list[str]:
-        path = self._Path(folder)
-        if not self._fs.exists(path):
-            return []
-        return [_stamp_of(st.getPath().getName(), prefix) for st in self._fs.listStatus(path)
-                if st.getPath().getName().startswith(prefix)]
+    def exists(self, name: str) -> bool:
+        return self.version(name) is not None
+
+    def segments(self, name: str) -> list[str]:
+        """Names of the segments of ``name``."""
+        version = self.version(name)
+        return [s for s in self._folders(version) if s.startswith("seg-")] if version else []
 
     # ------------------------------------------------------------------ reads
     def read(self, name: str, schema: StructType | None = None, segments: list[str] | None = None) -> DataFrame:
-        """The committed rows of ``name``, or of some segments; pass ``schema`` when known to skip schema inference."""
-        if not self.exists(name):
+        """The rows of ``name``, or of some segments; pass ``schema`` when known to skip schema inference."""
+        version = self.version(name)
+        if version is None:
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
         reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*([self.path(name)] if segments is None else [f"{self.path(name)}/{s}" for s in segments]))
-
-    # ------------------------------------------------------------------ segment statistics
-    def _write_stats(self, segment: str, stats: dict) -> None:
-        out = self._fs.create(self._Path(f"{segment}/{STATS_FILE}"), True)
-        try:
-            out.write(bytearray(json.dumps(stats).encode("utf-8")))
-        finally:
-            out.close()
+        return reader.parquet(*([version] if segments is None else [f"{version}/{s}" for s in segments]))
 
-    def _read_stats(self, segment: str) -> dict | None:
-        path = self._Path(f"{segment}/{STATS_FILE}")
+    def note(self, name: str, segment: str) -> dict | None:
+        """What the writer of a segment noted about it."""
+        path = self._Path(f"{self.version(name)}/{segment}/{NOTE_FILE}")
         if not self._fs.exists(path):
             return None
         stream = self._fs.open(path)
         try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine() or "{}")
+            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
         finally:
             stream.close()
 
-    def max_value(self, name: str, column: str, segments: list[str] | None = None) -> tuple[bool, str | None]:
-        """The greatest ``column`` value over all (or the given) segments as text, from segment statistics alone.
-
-        Returns ``(False, None)`` when some segment has no statistics for ``column``
-        (the caller then scans); ``(True, None)`` when the column holds no value.
-        """
-        best, best_key = None, None
-        for seg, stats in self.segment_stats(name).items():
-            if segments is not None and seg not in segments or stats is not None and stats.get("rows") == 0:
-                continue
-            if stats is None or column not in stats.get("max", {}):
-                return False, None
-            value = stats["max"][column]
-            key = _sort_key(value)
-            if key is None and value is not None:
-                return False, None
-            if value is not None and (best_key is None or key > best_key):
-                best, best_key = value, key
-        return True, best
-
     # ------------------------------------------------------------------ writes
-    def segment_stats(self, name: str) -> dict[str, dict | None]:
-        """Statistics of every committed segment of ``name`` (None where a segment has none).
-
-        A committed segment never changes, so each file of statistics is read once.
-        """
-        found = {}
-        for seg in self.segments(name):
-            found[seg] = self._known_stats.get((name, seg)) or self._read_stats(f"{self.path(name)}/{seg}")
-            if found[seg]:
-                self._known_stats[name, seg] = found[seg]
-        return found
-
-    def _write_counted(self, df: DataFrame, path: str, track_max: tuple[str, ...] = (),
-                       extra_stats: dict | None = None) -> int:
-        """Write ``df`` to ``path``; count its rows (and the max of ``track_max`` columns) in the same pass."""
+    def _write_counted(self, df: DataFrame, path: str, note: dict | None = None) -> int:
+        """Write ``df`` to ``path`` and count its rows in the same pass."""
         obs = Observation(f"rows_{uuid.uuid4().hex}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        tracked = [c for c in track_max if c in df.columns and _trackable(df.schema[c].dataType)]
-        metrics += [F.max(F.col(c)).cast("string").alias(f"max_{i}") for i, c in enumerate(tracked)]
-        df.observe(obs, *metrics).write.parquet(path)
-        result = obs.get
-        self._write_stats(path, {"rows": int(result["rows"]),
-                                 "max": {c: result[f"max_{i}"] for i, c in enumerate(tracked)},
-                                 **(extra_stats or {})})
-        return int(result["rows"])
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        if note is not None:
+            out = self._fs.create(self._Path(f"{path}/{NOTE_FILE}"), True)
+            try:
+                out.write(bytearray(json.dumps(note).encode("utf-8")))
+            finally:
+                out.close()
+        return int(obs.get["rows"])
 
     def _rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
-    def _mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._Path(path))
-
     def _delete_own(self, path: str) -> None:
-        """Remove a staging folder this process created in this call."""
-        self._fs.delete(self._Path(path), True)
+        """Remove a folder that this store made."""
+        if path in self._made and self._fs.delete(self._Path(path), True):
+            self._made.discard(path)
+
+    def _published(self, name: str) -> None:
+        if self.names is not None:
+            version = self.version(name)
+            self.names.follow(name, version, lambda: self.read(name).schema)
 
-    def replace(self, name: str, df: DataFrame, tag: str = "", track_max: tuple[str, ...] = (),
-                extra_stats: dict | None = None) -> int:
+    def replace(self, name: str, df: DataFrame, tag: str = "", note: dict | None = None) -> int:
         """Make ``df`` the whole content of ``name``; returns the rows written.
 
-        The old table stays readable until the new one is complete, and is kept
-        under ``_replaced`` afterwards. A failed write leaves no trace.
+        The old version stays readable. A failed write leaves no trace.
         """
         stage = self.staging_path(name)
-        seg = f"{stage}/seg-{_stamp()}-{tag or 'full'}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = self._write_counted(df, seg, track_max, extra_stats)
+            rows = self._write_counted(df, f"{stage}/seg-{tag or 'full'}-{uuid.uuid4().hex}", note)
         except BaseException:
             self._delete_own(stage)
             raise
-        target = self.path(name)
-        if self.exists(name):
-            self._mkdirs(f"{self.root}/_replaced")
-            aside = f"{self.root}/_replaced/{name}-{_stamp()}-{uuid.uuid4().hex[:8]}"
-            self._rename(target, aside)
-            try:
-                self._rename(stage, target)
-            except BaseException:
-                self._rename(aside, target)
-                raise
-        else:
-            self._rename(stage, target)
+        current = self.version(name)
+        number = int(current.rsplit("/v-", 1)[1].split("-")[0]) + 1 if current else 1
+        self._rename(stage, self._own(f"{self.path(name)}/v-{number:08d}-{uuid.uuid4().hex}"))
+        self._published(name)
         return rows
 
     def create_empty(self, name: str, schema: StructType) -> None:
-        """Create ``name`` with ``schema`` and no rows, unless it already exists."""
+        """Create ``name`` with ``schema`` and no rows, unless it already exists.
+
+        Processes that do so at the same time create the same version, so none hides what another one appends.
+        """
         if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], schema), tag="empty")
+            first = f"{self.path(name)}/v-{0:08d}"
+            self._fs.mkdirs(self._Path(first))
+            self._append_to(first, self.spark.createDataFrame([], schema), "empty", None, keep_empty=True)
+            self._published(name)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with the target's column order; fails unless names and types match."""
@@ -264,28 +170,54 @@ class TableStore:
             raise SchemaMismatch(f"{name}: types differ for {bad}")
         return df.select(*[df[have[f.name.upper()].name].alias(f.name) for f in target.fields])
 
-    def append(self, name: str, df: DataFrame, tag: str = "", conform: bool = True,
-               track_max: tuple[str, ...] = (), extra_stats: dict | None = None,
+    def append(self, name: str, df: DataFrame, tag: str = "", conform: bool = True, note: dict | None = None,
                keep_empty: bool = False) -> int:
         """Append ``df`` (matched by column name) to an existing table; returns rows appended.
 
         An append with no rows publishes nothing, so repeated runs without new
         data leave no empty files behind (``keep_empty`` publishes it anyway, for
-        callers whose statistics must be kept).
+        callers whose note must be kept).
 
         ``conform=False`` skips the schema comparison for callers that build ``df``
         with the table's exact schema.
         """
         if conform:
             df = self.conform(name, df)
-        stage = f"{self.path(name)}/_staging-{_stamp()}-{uuid.uuid4().hex[:8]}"
+        rows = self._append_to(self.version(name), df, tag, note, keep_empty)
+        if rows:
+            self._published(name)
+        return rows
+
+    def _append_to(self, version: str, df: DataFrame, tag: str, note: dict | None, keep_empty: bool) -> int:
+        stage = self._own(f"{version}/{STAGING}{uuid.uuid4().hex}")
         try:
-            rows = self._write_counted(df, stage, track_max, extra_stats)
+            rows = self._write_counted(df, stage, note)
         except BaseException:
             self._delete_own(stage)
             raise
         if rows == 0 and not keep_empty:
-            self._delete_own(stage)  # nothing new: publish no empty segment
-            return 0
-        self._rename(stage, f"{self.path(name)}/seg-{_stamp()}-{tag or 'append'}-{uuid.uuid4().hex[:8]}")
+            self._delete_own(stage)
+        else:
+            self._rename(stage, f"{version}/seg-{tag or 'append'}-{uuid.uuid4().hex}")
+            self._made.discard(stage)
         return rows
+
+    # ------------------------------------------------------------------ storage
+    def unused(self, name: str) -> list[str]:
+        """Folders that no reader of ``name`` starts from any more: replaced versions and writes that were not finished.
+
+        Call it while nothing writes the table, since a write under way looks like one that was stopped.
+        """
+        current = self.version(name)
+        stale = [f"{self.path(name)}/{f}" for f in self._folders(self.path(name))]
+        stale = [f for f in stale if f != current]
+        return stale + [f"{current}/{f}" for f in (self._folders(current) if current else []) if f.startswith(STAGING)]
+
+    def prune(self, name: str) -> list[str]:
+        """Delete the unused folders of ``name`` that this store made; returns those left, which other processes made.
+
+        What others made is for whoever runs the storage to delete, by the paths returned.
+        """
+        for folder in self.unused(name):
+            self._delete_own(folder)
+        return self.unused(name)

@@ -5,11 +5,10 @@ cleaned table by the high-water-mark rule of a batch load, with the result
 defined as if every calendar day of arrival were its own micro-batch, processed
 in day order. That needs no loop over days: a day either raises the mark to its
 own greatest watermark or appends nothing newer, so the mark before day ``d``
-is the greatest watermark that arrived on any earlier day. Each committed
-micro-batch records, in its segment statistics, the greatest watermark per
-arrival day it received; the marks for a new micro-batch come from those small
-records plus its own earlier days, never from a scan of the target. This stays
-exact when one day's files arrive over several micro-batches and across
+is the greatest watermark that arrived on any earlier day. Each micro-batch
+leaves a note in its segment with the greatest watermark of every arrival day so far,
+and the next one starts from that note alone, so its time does not grow with their number. The note becomes visible with
+the rows, by the same rename. This stays exact when one day's files arrive over several micro-batches and across
 restarts. The first arrival day ever is an initial load and keeps every row,
 NULL watermarks included.
 
@@ -24,18 +23,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.clean import clean
 from tidemark.operators.layout import clustered
-from tidemark.operators.watermark import WATERMARK_FLOOR
-from tidemark.plans.load import Warehouse, table_mark
+from tidemark.operators.watermark import WATERMARK_FLOOR, high_water_mark_value
+from tidemark.plans.load import Warehouse
 from tidemark.sources.audit_log import LoadRecord, wall_clock
 from tidemark.spec import RunContext, TableSpec
 
-DAY_MAX = "day_max"  # segment statistics key: arrival day -> greatest watermark that arrived that day
+FILES_PER_BATCH = 1000  # at most, so that a backlog is worked off in steps
 STREAM_ID = "sql.streaming.queryId"  # local property that Spark sets while a streaming query runs a micro-batch
 
 
@@ -84,24 +82,24 @@ class DailyWatermarkAppend:
             raise ValueError(f"{spec.table_name}: a streaming load needs a mapped watermark column")
         self.wh, self.spec, self.ctx, self.arrival_col = wh, spec, ctx, arrival_col
 
-    def _history(self, stream: str) -> tuple[dict[str, str | None] | None, str | None]:
-        """Per-day maxima recorded by this stream, and the mark of rows that anything else loaded.
+    def _history(self, stream: str) -> dict:
+        """What is known before a micro-batch, as its note will carry it on.
 
-        Rows of batch loads and of streams with another checkpoint count as earlier than every day.
+        ``days`` has the greatest watermark per arrival day of this stream, or None while the target does not exist. Rows of batch
+        loads and of streams with another checkpoint count as earlier than every day: ``others`` names their segments and
+        ``earlier`` is their mark, which is looked up again only when their number changes.
         """
         name = self.spec.table_name
         if not self.wh.cleaned.exists(name):
-            return None, None
-        days: dict[str, str | None] = {}
-        others = []
-        for segment, stats in self.wh.cleaned.segment_stats(name).items():
-            if stats is None or DAY_MAX not in stats or f"-{stream}-" not in segment:
-                others.append(segment)
-                continue
-            for day, top in stats[DAY_MAX].items():
-                days[day] = _later(days.get(day), top)
-        earlier = table_mark(self.wh.cleaned, name, self.spec.target_watermark, others) if others else None
-        return days, earlier
+            return {"days": None, "others": 0, "earlier": None}
+        segments = self.wh.cleaned.segments(name)
+        own = sorted((s for s in segments if s.startswith(f"seg-{stream}-")), key=lambda s: s.split("-")[2])
+        others = [s for s in segments if not s.startswith(f"seg-{stream}-")]
+        known = self.wh.cleaned.note(name, own[-1]) if own else {"days": {}, "others": 0, "earlier": None}
+        if len(others) != known["others"]:
+            rows = self.wh.cleaned.read(name, segments=others)
+            known |= {"others": len(others), "earlier": high_water_mark_value(rows, self.spec.target_watermark)}
+        return known
 
     def _audit(self, tag: str, rows: int, started: dt.datetime) -> None:
         self.wh.audit.append(LoadRecord(f"{self.ctx.batch_id}-{tag}", self.spec.table_name, self.spec.load_strategy,
@@ -113,7 +111,7 @@ class DailyWatermarkAppend:
         name = self.spec.table_name
         self.wh.audit.ensure()
         if self.wh.audit.read().where((F.col("TABLE_NAME") == name) & F.col("BATCH_ID").endswith(f"-{tag}")).isEmpty():
-            self._audit(tag, self.wh.cleaned.segment_stats(name)[segment]["rows"], wall_clock())
+            self._audit(tag, self.wh.cleaned.read(name, segments=[segment]).count(), wall_clock())
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         # The id is kept in the checkpoint: a restart has the same one, a new checkpoint another.
@@ -125,41 +123,31 @@ class DailyWatermarkAppend:
             self._audit_replayed(tag, committed[0])
             return
         started = wall_clock()
-        # The micro-batch is read for its day maxima and again for its rows; keep it (spilling to disk).
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            day = F.to_date(F.col(self.arrival_col))
-            # A row without an arrival time has no place in the order of days: fail rather than lose it.
-            day = F.coalesce(day, F.raise_error(F.lit(f"{name}: {self.arrival_col} is NULL in a streamed row")).cast("date"))
-            arrived = batch.select(day.alias("_day"), F.col(wm))
-            # One row per arrival day in this micro-batch, so bounded by the calendar.
-            batch_days = {r["_day"].isoformat(): r["_top"] for r in
-                          arrived.groupBy("_day").agg(F.max(wm).cast("string").alias("_top")).collect()}
-            history, earlier = self._history(stream)
-            plan = plan_days(batch_days, history, earlier)
-            marks = self.wh.spark.createDataFrame(
-                [(dt.date.fromisoformat(d), m, first) for d, (m, first) in plan.items()],
-                "_day date, _mark string, _first boolean")
-            # One row per arrival day of this micro-batch, so bounded by the calendar.
-            rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(F.broadcast(marks), "_day")
-            keep = F.col("_first") | (F.col(wm) > F.col("_mark").cast(batch.schema[wm].dataType))
-            delta = rows.where(keep)
-            out = clustered(clean(delta, self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))),
-                            self.spec.cluster_by)
-            extra = {DAY_MAX: batch_days}
-            if history is None:
-                loaded = self.wh.cleaned.replace(name, out, tag=tag, track_max=(self.spec.target_watermark,),
-                                                 extra_stats=extra)
-            else:
-                loaded = self.wh.cleaned.append(name, out, tag=tag, track_max=(self.spec.target_watermark,),
-                                                extra_stats=extra, keep_empty=True)
-        finally:
-            batch.unpersist()
+        day = F.to_date(F.col(self.arrival_col))
+        # A row without an arrival time has no place in the order of days: fail rather than lose it.
+        day = F.coalesce(day, F.raise_error(F.lit(f"{name}: {self.arrival_col} is NULL in a streamed row")).cast("date"))
+        # One row per arrival day in this micro-batch, so bounded by the calendar; only two columns are read for it.
+        batch_days = {r["_day"].isoformat(): r["_top"] for r in
+                      batch.select(day.alias("_day"), F.col(wm)).groupBy("_day").agg(F.max(wm).cast("string").alias("_top")).collect()}
+        known = self._history(stream)
+        plan = plan_days(batch_days, known["days"], known["earlier"])
+        marks = self.wh.spark.createDataFrame(
+            [(dt.date.fromisoformat(d), m, first) for d, (m, first) in plan.items()],
+            "_day date, _mark string, _first boolean")
+        rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(F.broadcast(marks), "_day")
+        keep = F.col("_first") | (F.col(wm) > F.col("_mark").cast(batch.schema[wm].dataType))
+        out = clustered(clean(rows.where(keep), self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))), self.spec.cluster_by)
+        days = known["days"] or {}
+        note = known | {"days": days | {d: _later(days.get(d), top) for d, top in batch_days.items()}}
+        if known["days"] is None:
+            loaded = self.wh.cleaned.replace(name, out, tag=tag, note=note)
+        else:
+            loaded = self.wh.cleaned.append(name, out, tag=tag, note=note, keep_empty=True)
         self._audit(tag, loaded, started)
 
 
 def stream_load(wh: Warehouse, spec: TableSpec, ctx: RunContext, checkpoint: str, arrival_col: str = "INGESTED_AT",
-                available_now: bool = True, processing_time: str | None = None, max_files_per_trigger=None):
+                available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH):
     """Start the continuous load of ``spec`` from the raw zone; returns the streaming query.
 
     ``available_now`` processes what has landed and stops (a scheduled run);
