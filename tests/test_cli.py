@@ -27,3 +27,15 @@ def test_checks_only_run_adds_no_audit_rows(spark, small, scratch, capsys):
     capsys.readouterr()
     main([small, root, "--batch-id", "b-2", "--tables", "property", "--checks-only"])
     assert Warehouse.at(spark, small, root).audit.read().count() == before
+
+
+def test_a_table_that_only_its_configuration_describes(small, spark, scratch, tmp_path, capsys):
+    from tidemark.__main__ import main
+    from tidemark.plans.upkeep import SALES_ORDER_YAML
+
+    file = tmp_path / "sales.yaml"
+    file.write_text(SALES_ORDER_YAML)
+    database = f"cli_{scratch[-8:]}"
+    assert main([small, scratch, "--specs", str(file), "--database", database]) == 0
+    assert capsys.readouterr().out.startswith("SALES_ORDER\tincremental\t")
+    assert spark.table(f"{database}.SALES_ORDER").count() == spark.read.parquet(f"{small}/orders.parquet").count()

@@ -1,6 +1,6 @@
 """Command line for the nightly job: ``python -m tidemark RAW_DIR ROOT [options]``.
 
-Loads, checks and gates the selected tables of the five built-in specs, prints
+Loads, checks and gates the selected tables of the five built-in specs, or of those in a YAML file, prints
 one audit summary line per table, and exits with status 1 when the quality gate
 fails (status 2 when a load itself fails).
 """
@@ -18,6 +18,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder for cleaned tables and the audit log")
     parser.add_argument("--batch-id", default="manual")
     parser.add_argument("--tables", nargs="*", default=None, help="table names to run (default: all)")
+    parser.add_argument("--specs", help="YAML file with the table specs to use instead of the built-in ones")
+    parser.add_argument("--database", help="catalog database in which every loaded table, and AUDIT_SUMMARY, can be queried by name")
     parser.add_argument("--source-system", default="PMS")
     parser.add_argument("--checks-only", action="store_true", help="run checks and gate without loading")
     parser.add_argument("--rerun-failed", action="store_true",
@@ -31,11 +33,15 @@ def main(argv: list[str] | None = None) -> int:
     from tidemark.plans.load import Warehouse, describe_error
     from tidemark.plans.pipeline import QualityGateError, check_and_gate, run
     from tidemark.session import enable_adaptive
-    from tidemark.spec import RunContext
+    from tidemark.spec import RunContext, specs_from_yaml
 
+    specs = SPECS
+    if args.specs:
+        with open(args.specs, encoding="utf-8") as f:
+            specs = specs_from_yaml(f.read())
     spark = SparkSession.builder.appName("tidemark").getOrCreate()
     enable_adaptive(spark)
-    wh = Warehouse.at(spark, args.raw_dir, args.root)
+    wh = Warehouse.at(spark, args.raw_dir, args.root, args.database)
     ctx = RunContext(batch_id=args.batch_id, source_system=args.source_system,
                      clock=dt.datetime.now(dt.timezone.utc))
     tables = args.tables
@@ -48,9 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     status = 0
     try:
         if args.checks_only:
-            check_and_gate(wh, SPECS, ctx, tables)
+            check_and_gate(wh, specs, ctx, tables)
         else:
-            run(wh, SPECS, ctx, tables)
+            run(wh, specs, ctx, tables)
     except QualityGateError as failed:
         print(failed.summary, file=sys.stderr)
         status = 1

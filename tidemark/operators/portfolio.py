@@ -1,12 +1,15 @@
-"""Figures on the current state of properties, leases and work orders.
+"""Figures on properties, leases, inspections and work orders.
 
-Cleaned tables hold every version of a record, so each figure starts from the current ones.
+Cleaned tables hold every version of a record, so most figures start from the current ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.operators.versions import current_versions
 
@@ -47,3 +50,59 @@ def vendor_scorecard(work_orders: DataFrame) -> DataFrame:
         F.count("completed").alias("COMPLETED_TICKETS"),
         F.try_divide(F.sum("days").cast("double"), F.sum("timed")).alias("AVG_DAYS_TO_COMPLETE"),
         F.sum("variance").cast("decimal(21,2)").alias("COST_VARIANCE_TOTAL"))
+
+
+def property_history(properties: DataFrame) -> DataFrame:
+    """Every version of a property with its period of validity, from VALID_FROM up to the next version's.
+
+    Exact copies count once. Different versions of the same instant share their period, and the latest ones have no end.
+    """
+    versions = properties.distinct().withColumn("VALID_FROM", F.coalesce("UPDATED_AT", "CREATED_AT"))
+    # One row per property and instant, so that copies and ties do not weigh on the window.
+    order = Window.partitionBy("PROPERTY_ID").orderBy("VALID_FROM")
+    periods = versions.select("PROPERTY_ID", "VALID_FROM").distinct().withColumn("VALID_TO", F.lead("VALID_FROM").over(order))
+    same = versions["PROPERTY_ID"].eqNullSafe(periods["PROPERTY_ID"]) & versions["VALID_FROM"].eqNullSafe(periods["VALID_FROM"])
+    return versions.join(periods, same).select(versions["*"], periods["VALID_TO"])
+
+
+def inspection_follow_up(inspections: DataFrame, work_orders: DataFrame, days: int = 30) -> DataFrame:
+    """Tickets opened on the property within ``days`` of each failed inspection, and the first one's date.
+
+    Every ticket is offered to the dates on which an inspection can lead to it, so a ticket meets at most ``days`` + 1 of them
+    however many inspections and tickets a property has.
+    """
+    failed = inspections.where(F.col("PASS_FAIL_INDICATOR") == "FAIL").select("INSPECTION_ID", "PROPERTY_ID", "INSPECTION_DATE").distinct()
+    asked = failed.select("PROPERTY_ID", "INSPECTION_DATE").where("PROPERTY_ID IS NOT NULL AND INSPECTION_DATE IS NOT NULL").distinct()
+    tickets = work_orders.select("PROPERTY_ID", "CREATED_DATE", "WORK_ORDER_ID").where("CREATED_DATE IS NOT NULL").distinct()
+    earlier = F.sequence(F.date_sub("CREATED_DATE", days), "CREATED_DATE")
+    followed = (tickets.withColumn("INSPECTION_DATE", F.explode(earlier)).join(asked, ["PROPERTY_ID", "INSPECTION_DATE"])
+                .groupBy("PROPERTY_ID", "INSPECTION_DATE")
+                .agg(F.count_distinct("WORK_ORDER_ID").alias("TICKETS"), F.min("CREATED_DATE").alias("FIRST_TICKET_DATE")))
+    return failed.join(followed, ["PROPERTY_ID", "INSPECTION_DATE"], "left").select(
+        "INSPECTION_ID", "PROPERTY_ID", "INSPECTION_DATE", F.coalesce("TICKETS", F.lit(0)).alias("TICKETS"), "FIRST_TICKET_DATE")
+
+
+def occupancy_trend(properties: DataFrame, leases: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per market and month from ``first`` to ``last`` (first days of months): the share of property days under a lease.
+
+    Pending leases do not count. A lease marks its days of each month in a bit mask; the masks of a property's leases are
+    merged, so overlapping leases count a day once and no day becomes a row.
+    """
+    homes = current_versions(properties.select("PROPERTY_ID", "UPDATED_AT", "MARKET_CODE"), "PROPERTY_ID", "UPDATED_AT")
+    homes = homes.groupBy("PROPERTY_ID").agg(F.min("MARKET_CODE").alias("MARKET_CODE"))
+    current = current_versions(leases.select("LEASE_ID", "PROPERTY_ID", "MODIFIED_TIMESTAMP", "LEASE_STATUS", "LEASE_START_DATE", "LEASE_END_DATE"),
+                               "LEASE_ID", "MODIFIED_TIMESTAMP")
+    start, end = F.greatest("LEASE_START_DATE", F.lit(first)), F.least("LEASE_END_DATE", F.last_day(F.lit(last)))
+    valid = F.col("LEASE_START_DATE").isNotNull() & F.col("LEASE_END_DATE").isNotNull() & (F.col("LEASE_START_DATE") <= F.col("LEASE_END_DATE"))
+    terms = current.where(~F.coalesce(F.col("LEASE_STATUS") == "PENDING", F.lit(False)) & valid).select("PROPERTY_ID", start.alias("a"), end.alias("b")).where("a <= b")
+    months = terms.withColumn("MONTH", F.explode(F.expr("sequence(trunc(a, 'month'), trunc(b, 'month'), interval 1 month)")))
+    # Day d of a month is bit d.
+    days = F.expr("shiftleft(2L, day(least(b, last_day(MONTH)))) - shiftleft(1L, day(greatest(a, MONTH)))")
+    occupied = (months.groupBy("PROPERTY_ID", "MONTH").agg(F.bit_or(days).alias("days"))
+                .join(homes, "PROPERTY_ID").groupBy("MARKET_CODE", "MONTH").agg(F.sum(F.bit_count("days")).alias("OCCUPIED_DAYS")))
+    every = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("MONTH")
+    markets = homes.groupBy("MARKET_CODE").agg(F.count("*").alias("PROPERTIES")).select("MARKET_CODE", "PROPERTIES", every)
+    same = markets["MARKET_CODE"].eqNullSafe(occupied["MARKET_CODE"]) & (markets["MONTH"] == occupied["MONTH"])
+    found = markets.join(occupied, same, "left").select(markets["*"], F.coalesce("OCCUPIED_DAYS", F.lit(0)).cast("bigint").alias("OCCUPIED_DAYS"))
+    return found.select("MARKET_CODE", "MONTH", "PROPERTIES", "OCCUPIED_DAYS",
+                        (F.col("OCCUPIED_DAYS") / (F.col("PROPERTIES") * F.day(F.last_day("MONTH")))).alias("OCCUPANCY"))
