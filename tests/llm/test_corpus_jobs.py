@@ -265,3 +265,35 @@ def test_main_text(spark):
     assert found[3] == "Head 3\nFish & chips 3 x\nEnd!"
     assert (found[90], found[91], found[92]) == ("", "", "plain <text")
     assert html_extraction.extract_main_text(spark, pages.where("false")).count() == 0
+
+
+def test_spans_match_plain_regular_expressions_on_random_texts(spark):
+    draw = np.random.default_rng(9)
+    signs = ["1", "4111 1111", "-", " ", ".", "+1 (202) 555-0199", "a@b.cd", "@", "é", "10.0.0.1", "\n", "x"]
+    texts = ["".join(signs[k] for k in draw.integers(0, len(signs), n)) for n in (0, 1, 5, 40, 40, 300, 3000)]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
+    patterns = {"card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"}
+    for kind, plain in patterns.items():
+        for r in df.select("k", personal_data.spans(F.col("text"), personal_data.STRICT[kind]).alias("found")).collect():
+            assert [(s.start, s.end, s.value) for s in r.found] == [(m.start(), m.end(), m[0]) for m in re.finditer(plain, texts[r.k])], kind
+
+
+def test_a_draw_holds_different_texts_however_rows_are_spread(spark):
+    from tidemark.llm.text import distinct_draw
+
+    rows = spark.createDataFrame([("copy",)] * 300 + [(f"text {k}",) for k in range(100)] + [(None,)], "t string")
+    draws = [sorted(str(r.t) for r in distinct_draw(rows.repartition(n), "t", 20).collect()) for n in (1, 3, 9)]
+    assert draws[0] == draws[1] == draws[2] and len(set(draws[0])) == 20
+
+
+def test_passing_tables_are_deleted(spark):
+    from tidemark.llm.text import passing_tables, written
+
+    kept = written(spark, spark.range(3), "kept")
+    with passing_tables(spark):
+        passing = written(spark, spark.range(4), "passing")
+        folder = passing.inputFiles()[0].rsplit("/", 1)[0]
+    exists = lambda path: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+    assert not exists(folder) and kept.count() == 3

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.text import ship_library, written
+from tidemark.llm.text import ship_library, worker_cache, written
 from tidemark.llm.url_filter import bloom_blocks, may_be_listed
 
 CACHED_WORDS = 300_000
@@ -48,11 +48,6 @@ class Similarity:
         return self.bands * self.rows
 
 
-@lru_cache(maxsize=1)
-def _known_words() -> dict[bytes, int]:
-    return {}
-
-
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -67,7 +62,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     tokens = (text or "").encode("utf-8", "replace").lower().split()
     if not tokens:
         return np.empty(0, np.uint64)
-    known = _known_words()
+    known: dict[bytes, int] = worker_cache("word hashes")
     if len(known) > CACHED_WORDS:
         known.clear()
     for w in tokens:

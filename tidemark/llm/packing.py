@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.text import ship_library, written
+from tidemark.llm.text import ship_library, worker_cache, written
 
 END_ID = 1
 CAPACITY = 4096
 #: Words whose ids a worker keeps. Frequent words come early; those met once it is full are encoded each time.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Marks that the tokenizer splits off the word before them, in one run.
 PUNCTUATION = ",.;:!?#$%&*+-/=)]}|~"
 PIECE_TYPE = "piece int, start long, length long, ids binary"
@@ -54,7 +54,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.known: dict[bytes, bytes] = {}
+        self.owner = f"token ids {hash(definition)}"
         self.marks: dict[str, bytes] = {"": b""}
 
     def _whole(self, words: list[str]) -> list[bytes]:
@@ -80,7 +80,7 @@ class WordEncoder:
         raw = [text.encode("utf-8", "replace") for text in texts]
         # Special tokens keep their case, and start with these two characters.
         split = [(t if b"<|" in t else t.lower()).split() for t in raw]
-        known = self.known
+        known: dict[bytes, bytes] = worker_cache(self.owner)
         ids = [list(map(known.get, words)) for words in split]
         holes = [k for k, found in enumerate(ids) if None in found]
         missing = list({w for k in holes for w, found in zip(split[k], ids[k]) if found is None})

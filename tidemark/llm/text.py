@@ -5,7 +5,8 @@ from __future__ import annotations
 import string
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """What ``written`` stores within this block is deleted at its end."""
+    folders: list[str] = []
+    _passing.append(folders)
+    try:
+        yield
+    finally:
+        _passing.remove(folders)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     """``table`` as written to the shared folder and read back.
 
@@ -44,10 +62,34 @@ def written(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     rows, so a lost executor costs one task and not the whole lineage.
     """
     path = scratch_root(spark, label)
+    if _passing:
+        _passing[-1].append(path)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def distinct_draw(rows: DataFrame, column: str, n: int) -> DataFrame:
+    """``column`` of at most ``n`` rows that differ in it, chosen by its hash, so alike however rows are spread.
+
+    Only hashes are sorted. The values of those drawn are then fetched where they lie.
+    """
+    hashed = F.xxhash64(column)
+    drawn = rows.select(hashed.alias("_drawn")).distinct().orderBy("_drawn").limit(n)
+    return (rows.select(column).join(F.broadcast(drawn), hashed == F.col("_drawn"))
+            .groupBy("_drawn").agg(F.first(column).alias(column)).select(column))
+
+
+_caches: dict[str, dict] = {}
+
+
+def worker_cache(owner: str) -> dict:
+    """The one cache of a worker process. Workers outlive jobs, so a job that asks for its own frees the one before."""
+    if owner not in _caches:
+        _caches.clear()
+        _caches[owner] = {}
+    return _caches[owner]
+
+
 _shipped: set[str] = set()
 
 

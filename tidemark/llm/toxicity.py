@@ -37,7 +37,7 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``per_label`` texts of each label train the model, drawn by a hash of the text."""
+    """At most ``per_label`` different texts of each label train the model, drawn by a hash of the text."""
 
     per_label: int = 4000
     features: int = 3000
@@ -132,14 +132,18 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, trai
     """
     ship_library(spark)
     known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
-    usable = docs.where(training).select(key, F.coalesce(F.col(text), F.lit("")).alias("_text")).join(known, key)
-    draws = [usable.where(F.col("_label") == k).orderBy(F.xxhash64("_text"), key).limit(how.per_label) for k in (0, 1)]
+    texts = docs.where(training).select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    # Ids and hashes are enough to draw from; only the drawn texts are fetched, where they lie.
+    usable = texts.select(key, F.xxhash64("_text").alias("_hash")).join(known, key).groupBy("_label", "_hash").agg(F.min(key).alias(key))
+    draws = [usable.where(F.col("_label") == k).orderBy("_hash").limit(how.per_label) for k in (0, 1)]
+    drawn = texts.join(F.broadcast(draws[0].unionAll(draws[1])), key).where(F.xxhash64("_text") == F.col("_hash"))
+    drawn = drawn.groupBy("_label", "_hash").agg(F.first("_text").alias("_text"))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         model = fit(rows["_text"].tolist(), rows["_label"].tolist(), how)
         return pd.DataFrame({"feature": [*model.weights, None], "weight": [*model.weights.values(), model.bias]})
-    found = draws[0].unionAll(draws[1]).select("_text", "_label", F.lit(1).alias("_all")).groupBy("_all").applyInPandas(
-        lambda rows: learn(rows), "feature string, weight double").collect()
+    found = drawn.select("_text", "_label", "_hash", F.lit(1).alias("_all")).groupBy("_all").applyInPandas(
+        lambda rows: learn(rows.sort_values(["_label", "_hash"])), "feature string, weight double").collect()
     model = Classifier({r[0]: r[1] for r in found if r[0] is not None}, next((r[1] for r in found if r[0] is None), 0.0))
     shared = spark.sparkContext.broadcast((model.weights, model.bias))
 
