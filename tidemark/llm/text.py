@@ -43,7 +43,7 @@ _passing: list[list[str]] = []
 
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """What ``written`` stores within this block is deleted at its end."""
+    """What ``written`` stores within this block is deleted at its end, unless it is to be kept."""
     folders: list[str] = []
     _passing.append(folders)
     try:
@@ -55,14 +55,14 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def written(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
+def written(spark: SparkSession, table: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """``table`` as written to the shared folder and read back.
 
     Later steps read files that every executor reaches instead of recomputing the
     rows, so a lost executor costs one task and not the whole lineage.
     """
     path = scratch_root(spark, label)
-    if _passing:
+    if _passing and not keep:
         _passing[-1].append(path)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
