@@ -15,7 +15,7 @@ from tidemark.llm.packing import pack
 from tidemark.llm.personal_data import redact
 from tidemark.llm.quality_rules import judge_documents
 from tidemark.llm.queries import table, tokenizer_path
-from tidemark.llm.text import written
+from tidemark.llm.text import passing_tables, written
 
 
 def recounted(docs: DataFrame) -> DataFrame:
@@ -63,5 +63,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages, one after another, on the documents of ``folder``."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = written(spark, stage(spark, docs, folder), name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = written(spark, stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs
