@@ -297,3 +297,11 @@ def test_passing_tables_are_deleted(spark):
     exists = lambda path: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration()).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
     assert not exists(folder) and kept.count() == 3
+
+
+def test_main_text_of_deep_pages_and_lone_quotes():
+    deep = "<div>" * 5000 + "<p>still here</p>" + "</div>" * 5000 + "<p>and after</p>"
+    tree = html_extraction.json.dumps(html_extraction.fold([b[0] for b in html_extraction.read_blocks(deep)]))
+    assert html_extraction.main_text(deep, tree, '[["html"]]') == "still here\nand after"
+    quoted = "<p title=it's>Hello world</p><p>Second, don't lose me.</p><p title='a > b' class=\"x>y\">Third</p><p \">Fourth</p>"
+    assert html_extraction.main_text(quoted) == "Hello world\nSecond, don't lose me.\nThird\nFourth"

@@ -25,6 +25,8 @@ from tidemark.llm.url_filter import host_and_path
 
 #: Fewer pages than this do not tell a template from pages that happen to be copies.
 LEAST_PAGES = 8
+#: Elements nested deeper belong to no template; their text is read like any other.
+TREE_DEPTH = 100
 
 BLOCKS = frozenset((
     "html head body title article main section nav header footer aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table "
@@ -44,10 +46,12 @@ NOT_ARTICLE_NAMES = frozenset((
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
         "option": {"option"}, "p": BLOCKS - {"html", "head", "body", "title", "option", "button", "select"}}
 
+#: What stands in a tag after its name. A quote opens a value only right behind the equals sign.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{RAW})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<(?P<raw>{RAW})\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>{ATTRIBUTES})>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)", re.I | re.S)
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?<![-\w])hidden(?![-\w])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -119,9 +123,9 @@ def read_blocks(source: str) -> list[tuple[Path, str, bool]]:
 
 
 def fold(paths: list[Path]) -> list:
-    """The tree of the paths as [label, children], with equal siblings as one node."""
+    """The tree of the paths as [label, children], with equal siblings as one node, down to ``TREE_DEPTH``."""
     root: dict = {}
-    for path in dict.fromkeys(paths):
+    for path in dict.fromkeys(p[:TREE_DEPTH] for p in paths):
         node = root
         for label in path:
             node = node.setdefault(label, {})
