@@ -106,3 +106,11 @@ def occupancy_trend(properties: DataFrame, leases: DataFrame, first: dt.date, la
     found = markets.join(occupied, same, "left").select(markets["*"], F.coalesce("OCCUPIED_DAYS", F.lit(0)).cast("bigint").alias("OCCUPIED_DAYS"))
     return found.select("MARKET_CODE", "MONTH", "PROPERTIES", "OCCUPIED_DAYS",
                         (F.col("OCCUPIED_DAYS") / (F.col("PROPERTIES") * F.day(F.last_day("MONTH")))).alias("OCCUPANCY"))
+
+
+def departed_residents(residents: DataFrame, leases: DataFrame, limit: dt.date) -> DataFrame:
+    """``RESIDENT_ID`` of those whose every known lease ended before ``limit``; an open end keeps a resident."""
+    over = F.coalesce(F.col("LEASE_END_DATE") < F.lit(limit), F.lit(False))
+    gone = residents.groupBy("RESIDENT_ID").agg(F.bool_and(over).alias("_gone")).where("_gone").select("RESIDENT_ID")
+    staying = leases.where(~over).select(F.col("PRIMARY_RESIDENT_ID").alias("RESIDENT_ID")).distinct()
+    return gone.join(staying, "RESIDENT_ID", "left_anti")

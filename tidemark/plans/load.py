@@ -31,6 +31,7 @@ from tidemark.operators.layout import clustered, partitions_for
 from tidemark.operators.watermark import high_water_mark_value, watermark_filter
 from tidemark.sources.audit_log import AuditLog, LoadRecord, wall_clock
 from tidemark.sources.names import PublishedNames
+from tidemark.sources.purged_keys import PurgedKeys
 from tidemark.sources.raw import RawZone, dataframe_input_bytes
 from tidemark.sources.tables import SchemaMismatch, TableStore
 from tidemark.spec import RunContext, SpecError, TableSpec
@@ -51,6 +52,9 @@ class Warehouse:
     cleaned: TableStore
     audit: AuditLog
 
+    def __post_init__(self) -> None:
+        self.purged = PurgedKeys(TableStore(self.spark, f"{self.cleaned.root}-purged"))
+
     @classmethod
     def at(cls, spark: SparkSession, raw_dir: str, root: str, database: str | None = None) -> "Warehouse":
         """Raw tables from ``raw_dir``; cleaned tables and the audit log under ``root``.
@@ -115,11 +119,11 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
         if path == "append":
             mark = high_water_mark_value(wh.cleaned.read(name), spec.target_watermark)
             delta = watermark_filter(raw, spec.watermark_col, mark)
-            rows = wh.cleaned.append(name, clustered(clean(delta, spec, ctx), spec.cluster_by),
+            rows = wh.cleaned.append(name, clustered(wh.purged.leave_out(clean(delta, spec, ctx), spec), spec.cluster_by),
                                      tag=_tag(ctx))
         else:
             size = wh.raw.size_bytes(spec.source) if raw_given is None else dataframe_input_bytes(raw)
-            rows = wh.cleaned.replace(name, clustered(clean(raw, spec, ctx), spec.cluster_by,
+            rows = wh.cleaned.replace(name, clustered(wh.purged.leave_out(clean(raw, spec, ctx), spec), spec.cluster_by,
                                                       partitions=partitions_for(size)),
                                       tag=_tag(ctx))
     except Exception as exc:

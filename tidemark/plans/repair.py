@@ -50,7 +50,7 @@ def repair_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame
     name = spec.table_name
     target = wh.cleaned.read(name)
     before, known = target.count(), set(wh.cleaned.segments(name))
-    lacking = missing_rows(clean(raw, spec, ctx), target, lasting_columns(raw, spec, ctx))
+    lacking = missing_rows(wh.purged.leave_out(clean(raw, spec, ctx), spec), target, lasting_columns(raw, spec, ctx))
     appended = wh.cleaned.append(name, clustered(lacking, spec.cluster_by), tag="repair")
     if not appended:
         return Repair(name, before, 0, 0)

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.clean import LINEAGE_COLUMNS, clean
 from tidemark.operators.failing_rows import failing_rows
+from tidemark.operators.failure_history import failure_history
 from tidemark.operators.missing import surplus_rows
-from tidemark.operators.portfolio import inspection_follow_up, occupancy_trend, property_history
-from tidemark.plans.domain import INSPECTION, LEASE, PROPERTY, SPECS, WORK_ORDER
+from tidemark.operators.portfolio import departed_residents, inspection_follow_up, occupancy_trend, property_history
+from tidemark.plans.domain import INSPECTION, LEASE, PROPERTY, RESIDENT, SPECS, WORK_ORDER
 from tidemark.plans.jobs import FIRST_LOAD_CUTOFF, NEXT_NIGHT_CLOCK, audit_rows, nightly, warehouse
 from tidemark.plans.load import Warehouse, load_table
 from tidemark.plans.pipeline import QualityGateError, run, run_loads
 from tidemark.plans.repair import repair_table
+from tidemark.plans.retention import purge
 from tidemark.session import enable_adaptive, scratch_root
 from tidemark.sources.raw import RawZone
 from tidemark.spec import Derived, Mapped, TableSpec, specs_from_yaml
@@ -151,6 +153,38 @@ def repair_missed_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
         "TABLE_NAME string, ROWS_BEFORE bigint, LATE_ROWS bigint, NULL_WATERMARK_ROWS bigint, ROWS_AFTER bigint")
 
 
+def quality_per_load_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Inspections loaded month by month, and the failures that each load brought."""
+    wh = warehouse(spark, raw_dir, "quality-per-load")
+    run_loads(wh, SPECS, nightly(), ["PROPERTY"])
+    raw = wh.raw.table(INSPECTION.source)
+    landed = F.col("INGESTED_AT")
+    months = [r[0] for r in raw.select(F.trunc(landed, "month").alias("m")).where("m IS NOT NULL").distinct().orderBy("m").collect()]
+    batches = {f"inspections-{month:%Y-%m}": month for month in months}
+    for batch_id, month in batches.items():
+        following = (month + dt.timedelta(days=31)).replace(day=1)
+        # Plain bounds on the arrival time reach the scan.
+        of_month = (landed >= F.lit(month).cast("timestamp_ntz")) & (landed < F.lit(following).cast("timestamp_ntz"))
+        load_table(wh, INSPECTION, nightly(batch_id), raw=raw.where(of_month))
+    history = failure_history(INSPECTION, wh.cleaned.read, list(batches))
+    month = F.to_date(F.concat(F.substring("BATCH_ID", -7, 7), F.lit("-01")))
+    return history.select(month.alias("LOAD_MONTH"), "check_type", "detail", "fail_count", "NEW_FAILURES")
+
+
+#: Residents whose last lease ended before this day are purged.
+RETENTION_LIMIT = dt.date(2023, 1, 15)
+
+
+def purge_former_residents_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Purge residents who left long ago from RESIDENT and LEASE; the loads of the next night keep them out."""
+    wh = warehouse(spark, raw_dir, "retention")
+    run_loads(wh, SPECS, nightly(), ["RESIDENT", "LEASE"])
+    due = departed_residents(wh.cleaned.read("RESIDENT"), wh.cleaned.read("LEASE"), RETENTION_LIMIT)
+    purged = purge(wh, RESIDENT, due, [LEASE], nightly())
+    run_loads(wh, SPECS, nightly("b-0002", NEXT_NIGHT_CLOCK), ["RESIDENT", "LEASE"])
+    return purged.select(F.col("PURGED_KEY").alias("RESIDENT_ID"), "ROWS_REMOVED", F.col("REFERENCES_CLEARED").alias("LEASES_CLEARED"))
+
+
 def _tidy_status(spec: TableSpec) -> TableSpec:
     """``spec`` with statuses trimmed and CLOSED as COMPLETED."""
     tidy = Derived("WORK_ORDER_STATUS", "CASE WHEN trim(BOTH ' ' FROM WO_STATUS) = 'CLOSED' THEN 'COMPLETED' ELSE trim(BOTH ' ' FROM WO_STATUS) END")

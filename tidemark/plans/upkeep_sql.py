@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tidemark.plans.reference_sql import (
     _CUTOFF,
+    _FLOOR,
     _REPORT_ENTRIES,
     _WATERMARKS,
     CLEANED_TABLES_CTE,
@@ -99,7 +100,34 @@ SELECT k.MARKET_CODE, m.MONTH, k.PROPERTIES, coalesce(o.n, 0) AS OCCUPIED_DAYS,
   coalesce(o.n, 0) / (k.PROPERTIES * day(last_day(m.MONTH))) AS OCCUPANCY
 FROM market k CROSS JOIN months m LEFT JOIN monthly o ON o.MARKET_CODE IS NOT DISTINCT FROM k.MARKET_CODE AND o.MONTH = m.MONTH"""
 
+_INSPECTIONS_TAKEN = """(SELECT *, CAST(date_trunc('month', INGESTED_AT) AS DATE) AS LOAD_MONTH,
+  max(INSP_TS) OVER (ORDER BY date_trunc('month', INGESTED_AT) RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark,
+  min(date_trunc('month', INGESTED_AT)) OVER () AS first_month FROM raw_inspection)"""
+
+
+def _failures_after_load(kind: str, detail: str, count: str) -> str:
+    so_far = "(SELECT * FROM taken WHERE taken.LOAD_MONTH <= m.LOAD_MONTH)"
+    return (f"SELECT m.LOAD_MONTH, '{kind}' AS check_type, '{detail}' AS detail, "
+            f"({count.replace('FROM INSPECTION', 'FROM ' + so_far)}) AS fail_count FROM months m")
+
+
+FAILURES_PER_LOAD_SQL = f"""
+WITH PROPERTY AS ({cleaned_sql("PROPERTY")}),
+taken AS ({cleaned_sql("INSPECTION", f"LOAD_MONTH = first_month OR INSP_TS > coalesce(mark, {_FLOOR})").replace(
+    "FROM raw_inspection", ", LOAD_MONTH FROM " + _INSPECTIONS_TAKEN)}),
+months AS (SELECT DISTINCT CAST(date_trunc('month', INGESTED_AT) AS DATE) AS LOAD_MONTH FROM raw_inspection),
+counted AS ({" UNION ALL ".join(_failures_after_load(e[1], e[2], e[4]) for e in _REPORT_ENTRIES if e[0] == "INSPECTION")})
+SELECT *, fail_count - lag(fail_count, 1, 0) OVER (PARTITION BY check_type, detail ORDER BY LOAD_MONTH) AS NEW_FAILURES FROM counted"""
+
+PURGED_RESIDENTS_SQL = """
+SELECT RES_ID AS RESIDENT_ID, count(*) AS ROWS_REMOVED, (SELECT count(*) FROM raw_lease WHERE PRIMARY_RES_ID = RES_ID) AS LEASES_CLEARED
+FROM raw_resident WHERE RES_ID NOT IN (
+  SELECT PRIMARY_RES_ID FROM raw_lease WHERE PRIMARY_RES_ID IS NOT NULL AND (END_DT IS NULL OR CAST(END_DT AS DATE) >= DATE '2023-01-15'))
+GROUP BY RES_ID HAVING bool_and(coalesce(CAST(LEASE_END_DT AS DATE) < DATE '2023-01-15', false))"""
+
 ORACLE_SQL = {
+    "quality_per_load": FAILURES_PER_LOAD_SQL,
+    "purge_former_residents": PURGED_RESIDENTS_SQL,
     "overlapping_runs": OVERLAPPING_OUTCOMES_SQL,
     "publish_tables": PUBLISHED_ROWS_SQL,
     "onboard_table": SALES_ORDER_SQL,

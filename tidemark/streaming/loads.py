@@ -136,7 +136,8 @@ class DailyWatermarkAppend:
             "_day date, _mark string, _first boolean")
         rows = batch.withColumn("_day", F.to_date(F.col(self.arrival_col))).join(F.broadcast(marks), "_day")
         keep = F.col("_first") | (F.col(wm) > F.col("_mark").cast(batch.schema[wm].dataType))
-        out = clustered(clean(rows.where(keep), self.spec, self.ctx, batch_id=day_batch_id(F.col("_day"))), self.spec.cluster_by)
+        cleaned = clean(rows.where(keep), self.spec, self.ctx, batch_id=day_batch_id(F.col("_day")))
+        out = clustered(self.wh.purged.leave_out(cleaned, self.spec), self.spec.cluster_by)
         days = known["days"] or {}
         note = known | {"days": days | {d: _later(days.get(d), top) for d, top in batch_days.items()}}
         if known["days"] is None:
