@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from array import array
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -164,26 +166,50 @@ class _Filler:
         return best
 
 
-def complete_bins(lengths: dict[int, int], capacity: int = CAPACITY, nodes: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
+def complete_bins(lengths: dict[int, int], capacity: int = CAPACITY, nodes: int = 20_000,
+                  descents: int = 15) -> list[tuple[tuple[int, ...], int]]:
     """Fillings and how many sequences use each; every length is used exactly as often as given.
 
-    The first descent is best fit: the longest piece left gets the filling that wastes least. It
-    is the incumbent. No packing needs fewer sequences than all tokens fill, so the search
-    ends when the incumbent reaches that bound; else it tries other fillings for the last
-    sequences, where waste arises, and drops branches whose waste exceeds the incumbent's.
+    No packing needs fewer sequences than all tokens fill, so the search ends as soon as a packing reaches that bound:
+
+    1. The longest piece left gets the filling that wastes least, over and over; this and plain best fit are the first incumbents.
+    2. Other fillings are tried for the last sequences, where waste arises.
+    3. Up to ``descents`` whole packings follow other branches, each dropped once it wastes more than the incumbent may. They
+       weigh pieces by what room they took up so far, so pieces that are hard to place well go first.
     """
     count = np.zeros(capacity + 1, np.int64)
     for length, n in lengths.items():
         count[length] = n
     total = int((count * np.arange(capacity + 1)).sum())
     bound = -(-total // capacity)
+    best = min(_least_waste(count.copy(), capacity), best_fit(lengths, capacity), key=_sequences)
+    if _sequences(best) > bound:
+        best = _improve_tail(best, capacity, bound, nodes)
+    # Long pieces are worth more than their length: a pair of them leaves the short ones for rooms that only those fit.
+    value = (np.arange(capacity + 1) / capacity) ** 1.3
+    for _ in range(descents):
+        if _sequences(best) <= bound:
+            break
+        found, whole = _descend(count.copy(), value, (_sequences(best) - 1) * capacity - total)
+        if whole:
+            best = found
+        value = _revalued(value, found)
+    return best
+
+
+def _sequences(packing: list[tuple[tuple[int, ...], int]]) -> int:
+    return sum(n for _, n in packing)
+
+
+def _least_waste(count: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """A packing that completes the longest piece left with as little waste as possible, each time."""
     filler, chosen = _Filler(count), []
     longest = capacity
     while True:
         while longest and not count[longest]:
             longest -= 1
         if not longest:
-            break
+            return chosen
         count[longest] -= 1
         filling = (longest, *filler.fill(capacity - longest, longest, 3))
         count[longest] += 1
@@ -192,9 +218,98 @@ def complete_bins(lengths: dict[int, int], capacity: int = CAPACITY, nodes: int
         times = int((count[used] // need[used]).min())
         count[used] -= times * need[used]
         chosen.append((filling, times))
-    if sum(n for _, n in chosen) > bound:
-        chosen = _improve_tail(chosen, capacity, bound, nodes)
-    return chosen
+
+
+def best_fit(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
+    """Best-fit decreasing: each piece, longest first, goes where it leaves the least room. Equal sequences are filled together."""
+    rooms: list[int] = []
+    opened: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+
+    def put(filling: tuple[int, ...], n: int, room: int) -> None:
+        if n:
+            if room not in opened:
+                insort(rooms, room)
+            opened.setdefault(room, []).append((filling, n))
+
+    for length in sorted((x for x, n in lengths.items() if n), reverse=True):
+        left = lengths[length]
+        while left:
+            at = bisect_left(rooms, length)
+            room = rooms[at] if at < len(rooms) else capacity
+            filling, n = opened[room].pop() if at < len(rooms) else ((), left)
+            if at < len(rooms) and not opened[room]:
+                del opened[room], rooms[at]
+            # What a piece has just gone into is the tightest room for the next one of the same length.
+            each = room // length
+            full = min(n, left // each)
+            put(filling + (length,) * each, full, room - each * length)
+            left -= full * each
+            if left and n > full:
+                put(filling + (length,) * left, 1, room - left * length)
+                left, full = 0, full + 1
+            if filling:  # the rest of the group stays as it was
+                put(filling, n - full, room)
+    return [group for groups in opened.values() for group in groups]
+
+
+def _descend(count: np.ndarray, value: np.ndarray, allowed: int) -> tuple[list[tuple[tuple[int, ...], int]], bool]:
+    """A packing that completes the longest piece left with the most valuable filling, and whether it is whole.
+
+    It stops once more than ``allowed`` tokens of room are wasted. Every second piece is tried, each with the longest ones that fit behind it.
+    """
+    capacity = len(count) - 1
+    lengths = np.arange(capacity + 1)
+    chosen, waste = [], 0
+    while waste <= allowed:
+        # For every room, the longest piece left that fits.
+        fitting = np.maximum.accumulate(np.where(count > 0, lengths, 0))
+        top = int(fitting[-1])
+        if not top:
+            return chosen, True
+        count[top] -= 1
+        second = np.flatnonzero(count[:min(capacity - top, top) + 1])
+        filling = [top]
+        if len(second):
+            parts, room, worth, run = [second], capacity - top - second, value[second], np.ones(len(second), np.int64)
+            for _ in range(4):
+                last = parts[-1]
+                piece = fitting[np.minimum(room, last)]
+                short = np.where(piece == last, run, 0) >= count[piece]
+                piece = np.where(short & (piece > 0), fitting[np.maximum(piece - 1, 0)], piece)
+                if not piece.any():
+                    break
+                run = np.where(piece == last, run + 1, 1)
+                parts.append(piece)
+                worth, room = worth + value[piece], room - piece
+            k = len(second) - 1 - int(np.argmax(worth[::-1]))
+            filling += [int(p[k]) for p in parts if p[k]]
+        count[top] += 1
+        need = Counter(filling)
+        room, piece = capacity - sum(filling), filling[-1]
+        while piece := int(fitting[min(room, piece)]):
+            fits = min(room // piece, int(count[piece]) - need[piece])
+            if fits > 0:
+                need[piece] += fits
+                filling += [piece] * fits
+                room -= fits * piece
+            piece -= 1
+        times = min(int(count[x]) // n for x, n in need.items())
+        for x, n in need.items():
+            count[x] -= times * n
+        waste += times * room
+        chosen.append((tuple(filling), times))
+    return chosen, False
+
+
+def _revalued(value: np.ndarray, packing: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
+    """``value`` moved towards the share of a sequence that each length took up; pieces beside wasted room took up more."""
+    share, seen = np.zeros(len(value)), np.zeros(len(value))
+    for filling, n in packing:
+        worth = sum(value[x] for x in filling)
+        for x in filling:
+            share[x] += n * value[x] / worth
+            seen[x] += n
+    return np.where(seen > 0, 0.7 * value + 0.3 * share / np.maximum(seen, 1), value)
 
 
 def _improve_tail(chosen: list, capacity: int, bound: int, nodes: int) -> list:
