@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import ship_library, written
+from tidemark.llm.text import distinct_draw, ship_library, written
 
 #: Stands for the end of a text among the hashes of words.
 END = 0
@@ -216,11 +216,14 @@ def _stretches(symbols: bytes, length: int) -> list[np.ndarray]:
 def train(spark: SparkSession, texts: DataFrame, symbols: int, spread: np.ndarray, shape: Shape) -> Model:
     """Baum-Welch over all ``texts`` (column ``symbols``), in stretches of bounded length.
 
-    A small fixed draw of texts yields the starting values; every round after that covers all texts.
+    A draw of ``shape.start_texts`` different texts, of each a stretch from anywhere in it, yields the starting values; every round after
+    that covers all texts.
     """
     k = shape.states
-    first = texts.orderBy(F.xxhash64("symbols")).limit(shape.start_texts).select("symbols").collect()
-    start = [s for r in first for s in _stretches(bytes(r[0])[:4 * shape.stretch], 200)]
+    tokens = F.length("symbols") / 4
+    at = F.pmod(F.xxhash64("symbols"), F.greatest(F.lit(1), tokens - shape.stretch + 1).cast("long"))
+    drawn = distinct_draw(texts, "symbols", shape.start_texts).select(F.substring("symbols", (4 * at + 1).cast("int"), F.lit(4 * shape.stretch)))
+    start = [s for text in sorted(bytes(r[0]) for r in drawn.collect()) for s in _stretches(text, 200)]
     noise = np.random.default_rng(5)
     model = Model.fitted(np.ones(k), np.ones((k, k)) + 40 * k * np.eye(k), np.zeros((symbols, k)), spread)
     if start:
