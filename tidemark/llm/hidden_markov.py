@@ -36,7 +36,7 @@ class Shape:
     states: int = 8
     symbol_words: int = 20_000
     looked_up_words: int = 200_000
-    start_texts: int = 400
+    start_texts: int = 1000
     start_rounds: int = 25
     rounds: int = 3
     stretch: int = 1000
