@@ -167,3 +167,17 @@ def test_times_a_microsecond_apart_are_different_keys(spark):
                    "UNION ALL SELECT timestamp_ntz'2025-01-01 00:00:00.000002', 1")
     found = counts(spark, {"T": df}, [("T", Unique(("t",), "error")), ("T", Unique(("t", "k"), "error"))])
     assert [n for _, n, _ in found] == [0, 0]
+
+
+def test_instants_an_hour_apart_differ_when_clocks_go_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        # Both show 01:30 on a wall clock in Denver.
+        df = spark.sql("SELECT timestamp_seconds(s) AS AT FROM VALUES (1699169400), (1699173000), (1699173000) AS t(s)")
+        counts = [r["fail_count"] for r in check_results([("T", Unique(("AT",)))], {"T": df}.get).collect()]
+        twice = df.distinct()
+        assert counts == [1]
+        assert check_results([("T", Unique(("AT",)))], {"T": twice}.get).first()["fail_count"] == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

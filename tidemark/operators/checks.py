@@ -212,9 +212,9 @@ def _exact_text_key(df: DataFrame, columns: Sequence[str]) -> Column | None:
         return None
     if len(columns) == 1 and isinstance(types[0], StringType):
         return F.col(columns[0])
-    # JSON would cut times to milliseconds; their plain text keeps every microsecond.
-    timed = [isinstance(t, (TimestampType, TimestampNTZType)) for t in types]
-    values = [F.col(c).cast("string").alias(c) if t else F.col(c) for c, t in zip(columns, timed)]
+    # JSON would cut times to milliseconds. Instants are told apart by number, since their text repeats when clocks go back.
+    exact = {TimestampType: F.unix_micros, TimestampNTZType: lambda c: c.cast("string")}
+    values = [exact.get(type(t), lambda c: c)(F.col(c)).alias(c) for c, t in zip(columns, types)]
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
