@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.layout import clustered
@@ -22,12 +23,37 @@ def test_range_layout_keeps_rows_and_orders_partitions(spark):
     assert out.agg(F.countDistinct("id")).first()[0] == 3000
 
 
-def test_single_file_layout_sorts_without_shuffle(spark):
-    df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(100)], "id int, day int")
-    out = clustered(df, "day", partitions=0)
-    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
-    (part,) = [p for p in _partitions(out) if p]
-    assert part == sorted(part)
+@pytest.mark.parametrize("kind", ["string", "date", "timestamp_ntz", "decimal(9,2)", "double"])
+def test_ranges_of_every_type_keep_odd_rows_and_even_sizes(spark, kind):
+    value = {"string": "concat('MARKET-', lpad(n, 5, '0'))", "date": "date_add(DATE'2020-01-01', n)",
+             "timestamp_ntz": "cast(timestamp_seconds(n * 3601) as timestamp_ntz)"}.get(kind, f"cast(n as {kind})")
+    numbers = "case when id % 3 = 0 then 100 when id % 11 = 0 then null else id % 700 end"
+    df = spark.range(6000).selectExpr("id", f"cast({numbers} as int) n").selectExpr("id", f"{value} as day")
+    parts = _partitions(clustered(df, "day", partitions=12))
+    assert sum(map(len, parts)) == 6000 and max(map(len, parts)) < 2 * 6000 / 12
+    order = [[(v is not None, v) for v in p] for p in parts if p]
+    assert all(p == sorted(p) for p in order)
+    assert all(left[-1] <= right[0] for left, right in zip(order, order[1:]))
+
+
+@pytest.mark.parametrize("value", ["null", "5", "double('nan')"])
+def test_a_column_of_one_value_is_dealt_over_all_ranges(spark, value):
+    df = spark.range(4000).selectExpr("id", f"cast({value} as double) as day")
+    sizes = [len(p) for p in _partitions(clustered(df, "day", partitions=8))]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+    assert clustered(df.limit(0), "day", partitions=8).count() == 0
+
+
+def test_ranges_are_found_from_the_cluster_column_alone(spark, scratch):
+    from tidemark.sources.raw import input_bytes
+
+    spark.range(1000).selectExpr("id", "id % 10 as day", "repeat('x', 100) as text").write.parquet(scratch)
+    raw = spark.read.parquet(scratch)
+    assert input_bytes(raw) > 0 and input_bytes(spark.range(5)) == 0
+    # A text that fails its check stops whoever reads it; finding the ranges must not.
+    out = clustered(raw.withColumn("text", F.expr("assert_true(day < 0)")), "day", partitions=4)
+    plan = out._jdf.queryExecution().executedPlan().toString().lower()
+    assert "rangepartitioning" not in plan and plan.count("exchange") == 1
 
 
 def test_append_layout_rebalances_and_sorts_each_file(spark):
@@ -39,10 +65,9 @@ def test_append_layout_rebalances_and_sorts_each_file(spark):
     assert all(p == sorted(p) for p in parts) and sum(len(p) for p in parts) == 50
 
 
-def test_one_partition_for_a_mid_sized_input_still_shuffles(spark):
+def test_a_small_input_becomes_one_sorted_file(spark):
     df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(100)], "id int, day int").repartition(4)
     out = clustered(df, "day", partitions=1)
-    assert "exchange singlepartition" in out._jdf.queryExecution().executedPlan().toString().lower()
     (part,) = [p for p in _partitions(out) if p]
     assert part == sorted(part) and len(part) == 100
 

@@ -224,11 +224,10 @@ def test_sql_text_derived_columns_see_raw_and_earlier_target_columns(spark):
 
 
 def test_rebuild_partitions_follow_input_size():
-    from tidemark.operators.layout import SINGLE_TASK_BYTES, TARGET_FILE_BYTES, partitions_for
+    from tidemark.operators.layout import TARGET_FILE_BYTES, partitions_for
 
     assert partitions_for(None) is None and partitions_for(0) is None
-    assert partitions_for(1) == 0 and partitions_for(SINGLE_TASK_BYTES) == 0
-    assert partitions_for(SINGLE_TASK_BYTES + 1) == 1
+    assert partitions_for(1) == 1 and partitions_for(TARGET_FILE_BYTES) == 1
     assert partitions_for(TARGET_FILE_BYTES * 10 + 1) == 11
     assert partitions_for(100 * 1024 ** 4) == 409600
 

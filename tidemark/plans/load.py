@@ -32,7 +32,7 @@ from tidemark.operators.watermark import high_water_mark_value, watermark_filter
 from tidemark.sources.audit_log import AuditLog, LoadRecord, wall_clock
 from tidemark.sources.names import PublishedNames
 from tidemark.sources.purged_keys import PurgedKeys
-from tidemark.sources.raw import RawZone, dataframe_input_bytes
+from tidemark.sources.raw import RawZone, input_bytes
 from tidemark.sources.tables import SchemaMismatch, TableStore
 from tidemark.spec import RunContext, SpecError, TableSpec
 
@@ -104,7 +104,6 @@ def choose_path(spec: TableSpec, target_exists: bool) -> str:
 def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame | None = None,
                audit: bool = True) -> LoadResult:
     """Load one table by its spec and audit the load; see the module docstring."""
-    raw_given = raw
     raw = raw if raw is not None else wh.raw.table(spec.source)
     started = wall_clock()
     name = spec.table_name
@@ -122,9 +121,8 @@ def load_table(wh: Warehouse, spec: TableSpec, ctx: RunContext, raw: DataFrame |
             rows = wh.cleaned.append(name, clustered(wh.purged.leave_out(clean(delta, spec, ctx), spec), spec.cluster_by),
                                      tag=_tag(ctx))
         else:
-            size = wh.raw.size_bytes(spec.source) if raw_given is None else dataframe_input_bytes(raw)
             rows = wh.cleaned.replace(name, clustered(wh.purged.leave_out(clean(raw, spec, ctx), spec), spec.cluster_by,
-                                                      partitions=partitions_for(size)),
+                                                      partitions=partitions_for(input_bytes(raw))),
                                       tag=_tag(ctx))
     except Exception as exc:
         error = describe_error(exc)

@@ -11,27 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def input_bytes(spark: SparkSession, paths) -> int:
-    """Total bytes under ``paths`` (files or folders), from the file system's content summary."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        total += int(path.getFileSystem(conf).getContentSummary(path).getLength())
-    return total
-
-
-# Up to this many input files are sized one by one; beyond it, per parent folder (an upper bound).
-FILES_SIZED_ONE_BY_ONE = 1000
-
-
-def dataframe_input_bytes(df: DataFrame) -> int:
-    """Bytes of the files a file-based DataFrame reads."""
-    files = df.inputFiles()
-    if len(files) <= FILES_SIZED_ONE_BY_ONE:
-        return input_bytes(df.sparkSession, files)
-    return input_bytes(df.sparkSession, sorted({f.rsplit("/", 1)[0] for f in files}))
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the files that a DataFrame reads, from the listing its plan already holds; 0 where it reads no files."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [leaves.apply(k) for k in range(leaves.size())]
+    return sum(leaf.relation().sizeInBytes() for leaf in leaves if leaf.nodeName().startswith("LogicalRelation"))
 
 
 class RawZone:
@@ -48,10 +32,6 @@ class RawZone:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def size_bytes(self, table: str) -> int:
-        """Bytes stored for ``table`` (one file-system summary call, no listing on the driver)."""
-        return input_bytes(self.spark, [self.path(table)])
-
     def schema(self, table: str) -> StructType:
         return self.table(table).schema
 
