@@ -44,6 +44,15 @@ def test_a_column_of_one_value_is_dealt_over_all_ranges(spark, value):
     assert clustered(df.limit(0), "day", partitions=8).count() == 0
 
 
+def test_tables_of_very_many_files_deal_each_range_over_several(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.layout.MOST_RANGES", 4)
+    df = spark.range(4000).selectExpr("id", "cast(id % 400 as int) as day")
+    parts = _partitions(clustered(df, "day", partitions=10))
+    assert sum(map(len, parts)) == 4000 and len(parts) == 12 and max(map(len, parts)) < 500
+    ranges = [sum(parts[k:k + 3], []) for k in range(0, 12, 3)]
+    assert all(max(left) <= min(right) for left, right in zip(ranges, ranges[1:]))
+
+
 def test_ranges_are_found_from_the_cluster_column_alone(spark, scratch):
     from tidemark.sources.raw import input_bytes
 
