@@ -171,6 +171,16 @@ def test_personal_data_in_forms_that_strict_patterns_miss(spark):
     assert all(len(found[200 + k]) == 1 for k in range(40))
 
 
+def test_a_kind_in_few_of_very_many_texts_is_learnt_too(spark):
+    # Made-up addresses and numbers. All texts with a phone number come last in the order of their hashes.
+    servers = spark.range(8000).selectExpr("id doc_id", "concat('server 10.', id div 250, '.7.', id % 250, ' is up') text").where("xxhash64(text) < 0")
+    calls = spark.range(8000, 8400).selectExpr("id doc_id", "concat('call +1 (303) 555-', id, ' now') text").where("xxhash64(text) > 0")
+    assert servers.count() > 3000 and calls.count() > 100
+    asked = spark.createDataFrame([(9000, "our office has the number (303) 555-0100 since May")], "doc_id long, text string")
+    found = personal_data.find_personal_data(servers.unionAll(calls).unionAll(asked)).where("row.doc_id = 9000").first()
+    assert [s.value for s in found.spans] == ["(303) 555-0100"]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {"http://a.NET/x": ("net/", "block"), "http://w.example.net/en/1?q#t": ("example.net/en/", "allow"), "http://b.net": (None, "allow"),

@@ -5,7 +5,8 @@ a match runs on into neighbouring digits. Wider generators therefore propose spa
 overlap, and gradient-boosted trees judge each by its format and surroundings. The trees learn from
 the corpus itself: candidates that a strict pattern confirms are positive, also when written in forms that
 only the generators know, and spoilt copies are negative. What is valid but not confirmed teaches nothing,
-as it may well be right. A threshold per kind is calibrated on candidates that were held out.
+as it may well be right. A threshold per kind is calibrated on candidates that were held out. Both steps count the
+candidates of all texts: the trees tell candidates apart by their features alone, so those alike are one row with a weight.
 
 All work on texts is built-in expressions over one row; the trees become one, too.
 """
@@ -21,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import bind, distinct_draw, written
+from tidemark.llm.text import bind, written
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL, NAME = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -49,9 +50,8 @@ FEATURES = ("kind", "digits", "length", "marks", "plus", "luhn", "octets", "glue
 
 @dataclass(frozen=True)
 class Boosting:
-    """At most ``texts`` texts with candidates train the trees; a kept candidate is right with ``precision``."""
+    """Number and depth of the trees; a kept candidate is right with ``precision``."""
 
-    texts: int = 3000
     trees: int = 10
     depth: int = 3
     precision: float = 0.98
@@ -122,17 +122,21 @@ def _found(text: Column, patterns: dict[str, str], check: bool) -> Column:
     return F.sort_array(F.concat(*[of(k, kind) for k, kind in enumerate(KINDS)]))
 
 
-def _features(text: Column, s: Column, value: Column) -> Column:
-    """Format and context of a candidate as numbers."""
+def _context(text: Column, s: Column) -> Column:
+    """What surrounds a candidate."""
     before = F.substring(text, F.greatest(s.start - 15, F.lit(1)).cast("int"), F.least(s.start, F.lit(16)).cast("int"))
     beside = F.concat(F.when(s.start > 0, F.substring(text, s.start.cast("int"), F.lit(1))).otherwise(F.lit("")), F.lit(" "),
                       F.substring(text, (s.end + 1).cast("int"), F.lit(1)))
+    return F.struct(beside.rlike("[A-Za-z0-9]").alias("glued"), before.rlike(HINTS).alias("hint"), before.rlike(OTHERWISE).alias("otherwise"))
+
+
+def _features(kind: Column, value: Column, context: Column) -> Column:
+    """Format and context of a candidate as numbers."""
     digits = _digits(value)
     made = {
-        "kind": s.kind, "digits": F.char_length(digits), "length": F.char_length(value),
+        "kind": kind, "digits": F.char_length(digits), "length": F.char_length(value),
         "marks": F.regexp_count(value, F.lit("[^A-Za-z0-9]")), "plus": value.startswith("+"), "luhn": luhn(digits),
-        "octets": value.rlike(OCTETS), "glued": beside.rlike("[A-Za-z0-9]"),
-        "hint": before.rlike(HINTS), "otherwise": before.rlike(OTHERWISE)}
+        "octets": value.rlike(OCTETS), **{f: context[f] for f in ("glued", "hint", "otherwise")}}
     return F.struct(*[made[f].cast("double").alias(f) for f in FEATURES])
 
 
@@ -182,30 +186,37 @@ class Judge:
 
 
 def train_judge(docs: DataFrame, text: str = "text", how: Boosting = Boosting()) -> Judge | None:
-    """Fit the trees to candidates of a bounded draw of texts; none if no strict pattern confirms any."""
+    """Fit the trees to the candidates of all texts; none if no strict pattern confirms any."""
     t = F.col("t")
-    drawn = distinct_draw(docs.select(F.col(text).alias("t")).where(t.rlike(rf"@|{HIDDEN_AT}|[0-9][0-9.() -]{{6}}[0-9]")), "t", how.texts)
-    seen = drawn.select("t", _found(t, STRICT, True).alias("sure"), F.explode(_found(t, WIDE, False)).alias("s"))
-    right = F.exists("sure", lambda b: (b.start == F.col("s.start")) & (b.end == F.col("s.end")) & (b.kind == F.col("s.kind")))
-    s = F.col("s")
+    texts = docs.select(F.col(text).alias("t")).where(t.rlike(rf"@|{HIDDEN_AT}|[0-9][0-9.() -]{{6}}[0-9]"))
+
+    def compared(sure: Column) -> Column:
+        same = lambda s: lambda b: (b.start == s.start) & (b.end == s.end) & (b.kind == s.kind)
+        return F.transform(_found(t, WIDE, False), lambda s: F.struct(s.alias("s"), F.exists(sure, same(s)).alias("right")))
+    # What needs the text is found once per candidate, before its other forms are made.
+    seen = texts.select("t", F.explode(bind(_found(t, STRICT, True), compared)).alias("c")).select(
+        "c.s", "c.right", _context(t, F.col("c.s")).alias("context"), (F.pmod(F.xxhash64("t"), F.lit(4)) == 0).alias("held"))
+    s, right = F.col("s"), F.col("right")
     labelled = lambda value, label: F.struct(value.alias("value"), F.lit(label).alias("label"))
     valid = F.coalesce(*[F.when(s["kind"] == k, _valid(kind, s["value"])) for k, kind in enumerate(KINDS)])
     forms = F.concat(F.array(s["value"]), _other_forms(s["kind"], s["value"]))
     taught = (F.when(right, F.concat(F.transform(forms, lambda v: labelled(v, 1.0)),
                                      F.transform(forms, lambda v: labelled(_spoilt(s["kind"], v), 0.0))))
               .when(~valid, F.array(labelled(s["value"], 0.0))))
-    rows = seen.select("t", "s", F.explode(taught).alias("x")).select(
-        _features(t, s, F.col("x.value")).alias("f"), F.col("x.label").alias("label"),
-        (F.pmod(F.xxhash64("t"), F.lit(4)) == 0).alias("held"))
-    rows = written(docs.sparkSession, rows.select("f.*", "label", "held"), "candidates")
+    rows = seen.select("s", "context", "held", F.explode(taught).alias("x")).select(
+        _features(s["kind"], F.col("x.value"), F.col("context")).alias("f"), F.col("x.label").alias("label"), "held").select("f.*", "label", "held")
+    rows = written(docs.sparkSession, rows.groupBy(rows.columns).agg(F.count("*").cast("double").alias("times")), "candidates")
     if len(rows.where("not held").select("label").distinct().collect()) < 2:
         return None
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("not held")).coalesce(1)
-    model = GBTClassifier(maxIter=how.trees, maxDepth=how.depth, stepSize=0.3, seed=3).fit(ready)
+    # In one order, so that sums and with them the trees are the same each time.
+    ordered = rows.where("not held").coalesce(1).sortWithinPartitions(*FEATURES, "label")
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
+    model = GBTClassifier(maxIter=how.trees, maxDepth=how.depth, stepSize=0.3, seed=3, weightCol="times").fit(ready)
     trees = model.toDebugString
-    margins = rows.where("held").select("kind", "label", _margin(trees, F.struct(*FEATURES)).alias("margin"))
+    margins = rows.where("held").select("kind", "label", "times", _margin(trees, F.struct(*FEATURES)).alias("margin"))
     steps = [k / 10 for k in range(-10, 21)]
-    sums = margins.groupBy("kind").agg(*[F.avg(F.when(F.col("margin") >= m, F.col("label"))).alias(f"p{k}") for k, m in enumerate(steps)])
+    kept = lambda m, value: F.sum(F.when(F.col("margin") >= m, value))
+    sums = margins.groupBy("kind").agg(*[(kept(m, F.col("label") * F.col("times")) / kept(m, F.col("times"))).alias(f"p{k}") for k, m in enumerate(steps)])
     # A kind without a held-out candidate that is right keeps the middle of the scale.
     least = [0.0] * len(KINDS)
     for r in sums.collect():
@@ -232,7 +243,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", how: Boosting = Boos
 
     def added(base: Column) -> Column:
         open_ = F.filter(_found(F.col("t"), WIDE, False), lambda s: ~F.exists(base, lambda b: (s.start < b.end) & (b.start < s.end)))
-        taken = F.filter(open_, lambda s: judge.accepts(s.kind, _features(F.col("t"), s, s.value)))
+        taken = F.filter(open_, lambda s: judge.accepts(s.kind, _features(s.kind, s.value, _context(F.col("t"), s))))
         # Where two added spans overlap, the earlier one stays.
         return bind(taken, lambda all_: F.filter(all_, lambda s, i: ~F.exists(F.slice(all_, F.lit(1), i), lambda b: s.start < b.end)))
     more = F.when(F.col("worth"), bind(F.col("base"), added)).otherwise(empty)
