@@ -65,6 +65,19 @@ def test_ranges_are_found_from_the_cluster_column_alone(spark, scratch):
     assert "rangepartitioning" not in plan and plan.count("exchange") == 1
 
 
+def test_a_rebuild_splits_many_rows_that_take_few_bytes(spark, small, scratch, monkeypatch):
+    from tidemark.plans.domain import INSPECTION
+    from tidemark.plans.jobs import nightly
+    from tidemark.plans.load import Warehouse, load_table
+
+    monkeypatch.setattr("tidemark.operators.layout.MOST_FILE_ROWS", 300, raising=False)
+    wh = Warehouse.at(spark, small, scratch)
+    wh.audit.ensure()
+    rows = load_table(wh, INSPECTION, nightly()).rows_loaded
+    sizes = [r["count"] for r in wh.cleaned.read("INSPECTION").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == rows == wh.raw.table(INSPECTION.source).count() > 900 and max(sizes) < 600
+
+
 def test_append_layout_rebalances_and_sorts_each_file(spark):
     df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id int, day int").repartition(3)
     out = clustered(df, "day")

@@ -230,6 +230,7 @@ def test_rebuild_partitions_follow_input_size():
     assert partitions_for(1) == 1 and partitions_for(TARGET_FILE_BYTES) == 1
     assert partitions_for(TARGET_FILE_BYTES * 10 + 1) == 11
     assert partitions_for(100 * 1024 ** 4) == 409600
+    assert partitions_for(1, 1_000_000) == 1 and partitions_for(1, 3_000_001) == 4 and partitions_for(0, 5) is None
 
 
 @pytest.mark.parametrize("step", ["while writing", "before the rename"])
