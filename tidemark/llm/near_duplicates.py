@@ -300,7 +300,9 @@ def keep_one(spark: SparkSession, docs: DataFrame, rule: Similarity = Similarity
     found = written(spark, find_near_duplicates(spark, docs, rule, text, key), "near-duplicates")
     dropped = found.where("id <> component_id").select(F.col("id").alias(key)).distinct()
     repeated = found.where("id = component_id").groupBy(F.col("id").alias(key)).count().where("count > 1").select(key)
-    left = docs.join(dropped, key, "left_anti")
+    # Only rows that may be among the dropped ones are shuffled; all others stay where they are.
+    suspect = may_be_listed(F.col(key).cast("long"), bloom_blocks(dropped, key))
+    left = docs.where(~suspect).unionByName(docs.where(suspect).join(dropped, key, "left_anti"))
     if repeated.isEmpty():
         return left.select(docs.columns)
     again = left.join(repeated, key, "left_semi").dropDuplicates([key])
